@@ -1,0 +1,84 @@
+"""File-by-file replay of merges: the model the one-pass upsert must equal.
+
+Units are applied one at a time in ascending (source_yyyymm, source_file_id)
+and kind order; each is merged alone: a main row matching on (source,
+sheet_kind, typed key) takes the staged row if the hashes differ, an
+unmatched staged row inserts. Merges of different keys never interact, so
+the replay runs per key group (``applyInPandas``), replaying that key's
+versions in order against that key's main rows. Rows with a NULL typed key
+part never match anything: main ones stay, staged ones insert.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridmill.feed import KindSpec
+from gridmill.operators.keys import key_slots, match_slots, null_typed_part
+from gridmill.operators.merge import MAIN_COLUMNS, as_main_rows
+from gridmill.spec import DEFAULT_SPEC, FeedSpec
+
+_KEEP_ON_UPDATE = ("source", "sheet_kind", "ingested_at")
+
+
+def _replay_group(pdf: pd.DataFrame, run_ts) -> pd.DataFrame:
+    main = pdf[pdf["_side"] == 0].sort_values("_order")
+    staged = pdf[pdf["_side"] == 1].sort_values(["source_yyyymm", "_kind_rank", "source_file_id", "source_row_number"])
+    rows = [r for _, r in main[list(MAIN_COLUMNS)].iterrows()]
+    for _, v in staged.iterrows():
+        if not rows:
+            new = v[list(MAIN_COLUMNS)].copy()
+            new["ingested_at"] = run_ts
+            new["updated_ingestion_at"] = pd.NaT
+            rows.append(new)
+            continue
+        for i, r in enumerate(rows):
+            if r["row_hash"] != v["row_hash"]:
+                upd = v[list(MAIN_COLUMNS)].copy()
+                for c in _KEEP_ON_UPDATE:
+                    upd[c] = r[c]
+                upd["updated_ingestion_at"] = run_ts
+                rows[i] = upd
+    if not rows:
+        return pd.DataFrame(columns=list(MAIN_COLUMNS))
+    return pd.DataFrame(rows)[list(MAIN_COLUMNS)]
+
+
+def replay_units(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_ts: Column,
+                 spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
+    """Main after applying the staged units one at a time (see module docstring)."""
+    ts_value = main.sparkSession.range(1).select(run_ts.alias("t")).first().t
+    run_value = pd.Timestamp(ts_value)
+    if run_value.tzinfo is None:
+        run_value = run_value.tz_localize("UTC")
+    slots = [f"k_{s}" for s in key_slots(kinds)]
+    rank = F.create_map(*[x for i, k in enumerate(spec.kind_order) for x in (F.lit(k), F.lit(i))])
+
+    staged_keyed = as_main_rows(staged.filter(~null_typed_part(kinds))).select(
+        *MAIN_COLUMNS, *match_slots(kinds, spec)
+    )
+    staged_side = staged_keyed.select(
+        *MAIN_COLUMNS,
+        *slots,
+        F.lit(1).alias("_side"),
+        F.coalesce(F.try_element_at(rank, F.col("sheet_kind")), F.lit(99)).alias("_kind_rank"),
+        F.lit(0).cast("bigint").alias("_order"),
+    )
+    main_keyed = main.select(*MAIN_COLUMNS, *match_slots(kinds, spec))
+    has_null = F.greatest(*[F.col(s).isNull() for s in slots])
+    main_side = main_keyed.filter(~has_null).select(
+        *MAIN_COLUMNS, *slots, F.lit(0).alias("_side"), F.lit(0).alias("_kind_rank"),
+        F.monotonically_increasing_id().alias("_order"),
+    )
+    both = main_side.unionByName(staged_side)
+    schema = main.select(*MAIN_COLUMNS).schema
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _replay_group(pdf, run_value)
+
+    replayed = both.groupBy("source", "sheet_kind", *slots).applyInPandas(run, schema)
+    unkeyed_main = main_keyed.filter(has_null).select(*MAIN_COLUMNS)
+    inserts = as_main_rows(staged.filter(null_typed_part(kinds))).withColumn("ingested_at", run_ts)
+    return replayed.unionByName(unkeyed_main).unionByName(inserts.select(*MAIN_COLUMNS))
