@@ -67,7 +67,7 @@ def last_file_wins(staged: DataFrame, kinds: tuple[KindSpec, ...]) -> DataFrame:
     file the later sheet row wins. Returns the ``k_`` slots, ``versions`` and
     the winner's main-table columns.
     """
-    keyed = staged.filter(~null_typed_part(kinds)).select(
+    keyed = as_main_rows(staged.filter(~null_typed_part(kinds))).select(
         "source", "sheet_kind", *match_slots(kinds), *[c for c in MAIN_COLUMNS if c not in ("source", "sheet_kind")]
     )
     slots = [f"k_{s}" for s in key_slots(kinds)]

@@ -20,30 +20,39 @@ from gridmill.operators.keys import key_slots, match_slots, null_typed_part
 from gridmill.operators.merge import MAIN_COLUMNS, as_main_rows
 from gridmill.spec import DEFAULT_SPEC, FeedSpec
 
-_KEEP_ON_UPDATE = ("source", "sheet_kind", "ingested_at")
+def _make_replay(columns: tuple[str, ...], key_columns: tuple[str, ...], run_value):
+    """The replay of one bucket of keys; self-contained so executors need no import of this package."""
+    keep_on_update = ("source", "sheet_kind", "ingested_at")
 
+    def replay_key(main: list[dict], staged: list[dict]) -> list[dict]:
+        main.sort(key=lambda r: r["_order"])
+        staged.sort(key=lambda r: (r["source_yyyymm"], r["source_file_id"], r["_kind_rank"], r["source_row_number"]))
+        rows = main
+        for v in staged:
+            if not rows:
+                rows.append(dict(v, ingested_at=run_value, updated_ingestion_at=None))
+                continue
+            for i, r in enumerate(rows):
+                if r["row_hash"] != v["row_hash"]:
+                    upd = dict(v)
+                    for c in keep_on_update:
+                        upd[c] = r[c]
+                    upd["updated_ingestion_at"] = run_value
+                    rows[i] = upd
+        return rows
 
-def _replay_group(pdf: pd.DataFrame, run_ts) -> pd.DataFrame:
-    main = pdf[pdf["_side"] == 0].sort_values("_order")
-    staged = pdf[pdf["_side"] == 1].sort_values(["source_yyyymm", "_kind_rank", "source_file_id", "source_row_number"])
-    rows = [r for _, r in main[list(MAIN_COLUMNS)].iterrows()]
-    for _, v in staged.iterrows():
-        if not rows:
-            new = v[list(MAIN_COLUMNS)].copy()
-            new["ingested_at"] = run_ts
-            new["updated_ingestion_at"] = pd.NaT
-            rows.append(new)
-            continue
-        for i, r in enumerate(rows):
-            if r["row_hash"] != v["row_hash"]:
-                upd = v[list(MAIN_COLUMNS)].copy()
-                for c in _KEEP_ON_UPDATE:
-                    upd[c] = r[c]
-                upd["updated_ingestion_at"] = run_ts
-                rows[i] = upd
-    if not rows:
-        return pd.DataFrame(columns=list(MAIN_COLUMNS))
-    return pd.DataFrame(rows)[list(MAIN_COLUMNS)]
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        groups: dict[tuple, tuple[list, list]] = {}
+        for rec in pdf.to_dict("records"):
+            key = tuple(rec[c] for c in key_columns)
+            sides = groups.setdefault(key, ([], []))
+            sides[rec["_side"]].append(rec)
+        out: list[dict] = []
+        for main, staged in groups.values():
+            out.extend(replay_key(main, staged))
+        return pd.DataFrame(out, columns=list(columns))
+
+    return replay
 
 
 def replay_units(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_ts: Column,
@@ -75,10 +84,13 @@ def replay_units(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...]
     both = main_side.unionByName(staged_side)
     schema = main.select(*MAIN_COLUMNS).schema
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _replay_group(pdf, run_value)
-
-    replayed = both.groupBy("source", "sheet_kind", *slots).applyInPandas(run, schema)
+    key_columns = ("source", "sheet_kind", *slots)
+    replay = _make_replay(tuple(MAIN_COLUMNS), key_columns, run_value)
+    # Many keys per pandas call: bucket keys by hash so each call replays a
+    # whole bucket, key by key.
+    buckets = int(main.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = both.withColumn("_bucket", F.pmod(F.hash(*key_columns), F.lit(buckets)))
+    replayed = bucketed.groupBy("_bucket").applyInPandas(replay, schema)
     unkeyed_main = main_keyed.filter(has_null).select(*MAIN_COLUMNS)
     inserts = as_main_rows(staged.filter(null_typed_part(kinds))).withColumn("ingested_at", run_ts)
     return replayed.unionByName(unkeyed_main).unionByName(inserts.select(*MAIN_COLUMNS))
