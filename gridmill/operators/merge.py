@@ -94,8 +94,12 @@ def _updated(main: str, win: str, run_ts: Column) -> list[Column]:
 
 
 def upsert(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_ts: Column,
-           broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Main after merging ``staged`` (rows of units that passed the gate)."""
+           broadcast_limit: int = BROADCAST_ROW_LIMIT, staged_rows: int | None = None) -> DataFrame:
+    """Main after merging ``staged`` (rows of units that passed the gate).
+
+    ``staged_rows``, when known, bounds the number of winners (one per key at
+    most) and saves counting them.
+    """
     slots = [f"k_{s}" for s in key_slots(kinds)]
     inserts_null = as_main_rows(staged.filter(null_typed_part(kinds))).withColumn("ingested_at", run_ts)
     winners = last_file_wins(staged, kinds)
@@ -104,7 +108,10 @@ def upsert(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_
     bypass = F.greatest(*[F.col(s).isNull() for s in slots])
     join_keys = ["source", "sheet_kind", *slots]
 
-    small = winners.limit(broadcast_limit + 1).count() <= broadcast_limit
+    if staged_rows is not None and staged_rows <= broadcast_limit:
+        small = True
+    else:
+        small = winners.limit(broadcast_limit + 1).count() <= broadcast_limit
     w = winners.alias("w")
     if small:
         w = F.broadcast(winners).alias("w")

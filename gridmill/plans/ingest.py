@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +37,10 @@ from gridmill.operators.manifest import (
     outcome_records,
 )
 from gridmill.operators.merge import MAIN_COLUMNS, upsert
-from gridmill.operators.normalize import STAGING_COLUMNS, TAB_KEY, normalize, rows_of_tabs
+from gridmill.operators.normalize import STAGING_COLUMNS, normalize, rows_of_tabs
 from gridmill.operators.tabs import resolve_required_tabs
 from gridmill.operators.targets import select_target_files, source_month_filter
-from gridmill.runtime import checked_broadcast, run_timestamp, write_and_reload
-from gridmill.spec import DEFAULT_SPEC
+from gridmill.runtime import BROADCAST_ROW_LIMIT, run_timestamp, write_and_reload
 
 TIME_CELL_ERROR = "unsupported cell value: time of day"
 
@@ -127,9 +127,9 @@ def read_units(planned: DataFrame) -> DataFrame:
     return planned.filter(F.col("pending") & F.col("read_error").isNull())
 
 
-def stage(feed: Feed, units: DataFrame, run_ts: Column, sheet_rows: DataFrame | None = None) -> DataFrame:
-    """Normalised rows of the given units (not yet written), stamped with the run time."""
-    tabs = units.select(
+def unit_tabs(units: DataFrame) -> DataFrame:
+    """The tab versions of units, with the lineage to stamp on their rows."""
+    return units.select(
         F.col("source_file_id").alias("file_id"),
         F.col("drive_modified_time").alias("modified_time"),
         "tab_title",
@@ -138,7 +138,17 @@ def stage(feed: Feed, units: DataFrame, run_ts: Column, sheet_rows: DataFrame |
         "source_file_name",
         "source_yyyymm",
     )
-    rows = rows_of_tabs(sheet_rows if sheet_rows is not None else feed.sheet_rows, tabs)
+
+
+def stage(feed: Feed, units: DataFrame, run_ts: Column, rows: DataFrame | None = None) -> DataFrame:
+    """Normalised rows of the given units (not yet written), stamped with the run time.
+
+    ``rows`` are the distinct sheet rows of the units' tabs; by default they
+    are read from the feed. Callers that write the result pass them
+    persisted, so the header pass and the data pass share one scan.
+    """
+    tabs = unit_tabs(units)
+    rows = rows if rows is not None else rows_of_tabs(feed.sheet_rows, tabs)
     staged = normalize(rows, tabs, feed.spec)
     return staged.select(
         *[
@@ -151,6 +161,15 @@ def stage(feed: Feed, units: DataFrame, run_ts: Column, sheet_rows: DataFrame |
     )
 
 
+def write_staging(feed: Feed, units: DataFrame, run_ts: Column, path: str) -> DataFrame:
+    """Stage the units and write the staging set once; returns it read back."""
+    rows = rows_of_tabs(feed.sheet_rows, unit_tabs(units)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_and_reload(stage(feed, units, run_ts, rows), path)
+    finally:
+        rows.unpersist()
+
+
 def unit_stats(staging: DataFrame) -> DataFrame:
     """Staged row count and time-cell flag per unit."""
     return staging.groupBy(*UNIT_KEY).agg(
@@ -206,7 +225,7 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
 
     # The plan is small (files x 4 kinds); keep it for the steps that reuse it.
     planned = plan_units(feed, opts, targets, history).cache()
-    staging = write_and_reload(stage(feed, read_units(planned), run_ts), f"{out}/staging")
+    staging = write_staging(feed, read_units(planned), run_ts, f"{out}/staging")
 
     stats = unit_stats(staging)
     clean = staging.join(F.broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY)), list(UNIT_KEY), "left_semi")
@@ -214,11 +233,14 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
     gate = K.key_gate(groups).cache()
     result = outcomes(planned, stats, gate).cache()
 
-    ok_units = result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0)).select(*UNIT_KEY)
-    loadable = staging.join(checked_broadcast(ok_units), list(UNIT_KEY), "left_semi")
-    new_main = write_and_reload(
-        upsert(main.select(*MAIN_COLUMNS), loadable, kinds, run_ts), f"{out}/main", ("source", "sheet_kind")
-    )
+    ok = result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0))
+    counts = ok.agg(F.count(F.lit(1)).alias("units"), F.sum("staged_rows").alias("rows")).first()
+    ok_units = ok.select(*UNIT_KEY)
+    if counts.units <= BROADCAST_ROW_LIMIT:
+        ok_units = F.broadcast(ok_units)
+    loadable = staging.join(ok_units, list(UNIT_KEY), "left_semi")
+    merged = upsert(main.select(*MAIN_COLUMNS), loadable, kinds, run_ts, staged_rows=counts.rows or 0)
+    new_main = write_and_reload(merged, f"{out}/main", ("source", "sheet_kind"))
     written = outcome_records(result, run_ts)
     new_manifest = write_and_reload(
         apply_manifest_writes(latest_manifest_record(history), written), f"{out}/manifest"
@@ -237,7 +259,7 @@ def dry_run(feed: Feed, opts: RunOptions, out: str) -> DataFrame:
     run_ts = F.lit(run_timestamp(opts.run_ts))
     planned = plan_units(feed, opts).cache()
     units = read_units(planned)
-    staged = write_and_reload(stage(feed, units, run_ts), f"{out}/staged")
+    staged = write_staging(feed, units, run_ts, f"{out}/staged")
     stats = unit_stats(staged)
     ok = stats.filter(F.col("has_time") == 0).select(*UNIT_KEY)
     write_staging_jsonl(staged.join(F.broadcast(ok), list(UNIT_KEY), "left_semi"), f"{out}/jsonl")
@@ -278,9 +300,3 @@ def run_report(planned: DataFrame, result: DataFrame, staging: DataFrame, kinds)
         F.when(outcome == "ERROR", F.col("r_error")).alias("error_message"),
     )
 
-
-def spec_default():
-    return DEFAULT_SPEC
-
-
-__all__ = ["TAB_KEY", "default_run_ts", "ingest", "dry_run", "plan_units", "run_report", "stage"]

@@ -376,7 +376,7 @@ def _checks(spark: SparkSession, folder: str, mode: str = "full") -> _Checks:
     run = new_run_folder(spark, f"checks_{mode}")
     run_ts = F.lit(run_timestamp(opts.run_ts))
     planned = I.plan_units(feed, opts).cache()
-    staging = write_and_reload(I.stage(feed, I.read_units(planned), run_ts), f"{run}/staging")
+    staging = I.write_staging(feed, I.read_units(planned), run_ts, f"{run}/staging")
     stats = I.unit_stats(staging)
     clean = staging.join(F.broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY)), list(UNIT_KEY), "left_semi")
     groups = K.key_groups(clean, feed.kinds, feed.spec)
