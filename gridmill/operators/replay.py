@@ -11,6 +11,8 @@ part never match anything: main ones stay, staged ones insert.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ from gridmill.feed import KindSpec
 from gridmill.operators.keys import key_slots, match_slots, null_typed_part
 from gridmill.operators.merge import MAIN_COLUMNS, as_main_rows
 from gridmill.spec import DEFAULT_SPEC, FeedSpec
+from pyspark import cloudpickle
+
+# Functions of this module run inside tasks: ship them by value so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _make_replay(columns: tuple[str, ...], key_columns: tuple[str, ...], run_value):
     """The replay of one bucket of keys; self-contained so executors need no import of this package."""

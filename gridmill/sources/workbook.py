@@ -1,0 +1,301 @@
+"""Workbook files (XLSX) read in place on executors.
+
+A workbook cannot be split, so the file is the unit of parallelism: the work
+list is grouped per file (at most one row per requested tab), spread over
+tasks, and each task opens each of its workbooks once and streams the
+requested sheets row by row into Arrow batches of bounded size. Only the
+decoder runs in Python; everything after it is Spark.
+
+Cells come out as ``struct<type, value, raw>`` with the same vocabulary as
+decoded sheet rows: shared and inline strings, numbers (``int`` when written
+without a fraction or exponent, else ``float`` in Python's shortest form),
+booleans, errors, and date/time styled numbers as ``datetime``, ``date`` or
+``time`` (1900 and 1904 epochs). A date-styled number outside the calendar
+cannot be converted; it reads as the error ``#VALUE!`` with its stored digits
+in ``raw``. Trailing empty cells are not produced.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# Functions of this module run inside tasks: ship them by value so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+GRID_SCHEMA = (
+    "file_id string, modified_time timestamp, tab_title string, row_number bigint, "
+    "cells array<struct<type:string,value:string,raw:string>>, error string"
+)
+TABS_SCHEMA = (
+    "file_id string, modified_time timestamp, title string, sheet_id bigint, sheet_index bigint, "
+    "grid_rows bigint, grid_columns bigint, error string"
+)
+
+
+def _decoder():
+    """Executor-side XLSX decoding helpers, built inside the task (no package import needed)."""
+    import datetime as dt
+    import re
+    import xml.etree.ElementTree as ET
+    import zipfile
+
+    ns_main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    ns_rel = "http://schemas.openxmlformats.org/package/2006/relationships"
+    ns_office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    m = "{%s}" % ns_main
+    escape_re = re.compile(r"_x([0-9A-Fa-f]{4})_")
+    ref_re = re.compile(r"([A-Z]+)([0-9]+)")
+    builtin_dates = {14: "date", 15: "date", 16: "date", 17: "date", 18: "time", 19: "time", 20: "time",
+                     21: "time", 22: "datetime", 45: "time", 46: "time", 47: "time"}
+
+    def unescape(text):
+        return escape_re.sub(lambda mm: chr(int(mm.group(1), 16)), text) if "_x" in text else text
+
+    def text_of(node):
+        # Direct <t> and rich-text runs <r><t>; phonetic runs (<rPh>) are not text.
+        parts = []
+        for child in node:
+            if child.tag == m + "t":
+                parts.append(child.text or "")
+            elif child.tag == m + "r":
+                for t in child.findall(m + "t"):
+                    parts.append(t.text or "")
+        return unescape("".join(parts))
+
+    def classify(code):
+        body = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code).lower()
+        has_date = any(c in body for c in "yd") or ("m" in body and "h" not in body and "s" not in body)
+        has_time = any(c in body for c in "hs")
+        if has_date and has_time:
+            return "datetime"
+        if has_date:
+            return "date"
+        if has_time:
+            return "time"
+        return None
+
+    def column_index(letters):
+        n = 0
+        for ch in letters:
+            n = n * 26 + (ord(ch) - 64)
+        return n
+
+    class Workbook:
+        def __init__(self, path):
+            local = path[len("file:"):] if path.startswith("file:") else path
+            self.zf = zipfile.ZipFile(local)
+            names = set(self.zf.namelist())
+            wb = ET.fromstring(self.zf.read("xl/workbook.xml"))
+            pr = wb.find(m + "workbookPr")
+            date1904 = pr is not None and pr.get("date1904") in ("1", "true")
+            self.epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+            self.date1904 = date1904
+            rels = ET.fromstring(self.zf.read("xl/_rels/workbook.xml.rels"))
+            targets = {r.get("Id"): r.get("Target") for r in rels.findall("{%s}Relationship" % ns_rel)}
+            self.sheets = []
+            for i, s in enumerate(wb.findall(f"{m}sheets/{m}sheet")):
+                target = targets.get(s.get("{%s}id" % ns_office), "")
+                part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+                self.sheets.append((s.get("name"), int(s.get("sheetId") or 0), i, part))
+            self.strings = []
+            if "xl/sharedStrings.xml" in names:
+                sst = ET.fromstring(self.zf.read("xl/sharedStrings.xml"))
+                self.strings = [text_of(si) for si in sst.findall(m + "si")]
+            self.styles = []
+            if "xl/styles.xml" in names:
+                st = ET.fromstring(self.zf.read("xl/styles.xml"))
+                custom = {int(f.get("numFmtId")): f.get("formatCode") or "" for f in st.iter(m + "numFmt")}
+                xfs = st.find(m + "cellXfs")
+                for xf in (xfs if xfs is not None else []):
+                    fid = int(xf.get("numFmtId") or 0)
+                    self.styles.append(classify(custom[fid]) if fid in custom else builtin_dates.get(fid))
+
+        def to_datetime(self, serial):
+            if not self.date1904 and serial < 60:
+                serial += 1  # the 1900 system counts a day that never was
+            return self.epoch + dt.timedelta(days=serial)
+
+        def number_cell(self, text, style):
+            kind = self.styles[style] if 0 <= style < len(self.styles) else None
+            if kind is None:
+                if re.fullmatch(r"-?[0-9]+", text):
+                    return ("int", str(int(text)), None)
+                return ("float", repr(float(text)), None)
+            serial = float(text)
+            try:
+                when = self.to_datetime(serial)
+            except (OverflowError, ValueError):
+                return ("error", "#VALUE!", text)
+            if kind == "date":
+                return ("date", when.date().isoformat(), None)
+            if kind == "time" and serial < 1:
+                return ("time", when.time().isoformat(), None)
+            return ("datetime", when.isoformat(), None)
+
+        def cell(self, c):
+            t = c.get("t")
+            v = c.find(m + "v")
+            text = v.text if v is not None and v.text is not None else None
+            if t == "inlineStr":
+                node = c.find(m + "is")
+                return ("string", text_of(node) if node is not None else "", None)
+            if text is None:
+                return ("none", None, None)
+            if t == "s":
+                return ("string", self.strings[int(text)], None)
+            if t == "str":
+                return ("string", unescape(text), None)
+            if t == "b":
+                return ("bool", "true" if text.strip() in ("1", "true") else "false", None)
+            if t == "e":
+                return ("error", text, None)
+            return self.number_cell(text, int(c.get("s") or 0))
+
+        def rows(self, part):
+            """(row_number, cells) of one sheet, streamed; gaps in cells become none cells."""
+            with self.zf.open(part) as fh:
+                for _, el in ET.iterparse(fh, events=("end",)):
+                    if el.tag != m + "row":
+                        continue
+                    number = int(el.get("r"))
+                    cells = []
+                    for c in el.findall(m + "c"):
+                        mm = ref_re.match(c.get("r") or "")
+                        idx = column_index(mm.group(1)) if mm else len(cells) + 1
+                        while len(cells) < idx - 1:
+                            cells.append(("none", None, None))
+                        cells.append(self.cell(c))
+                    while cells and cells[-1][0] == "none":
+                        cells.pop()
+                    yield number, cells
+                    el.clear()
+
+        def dimension(self, part):
+            with self.zf.open(part) as fh:
+                for _, el in ET.iterparse(fh, events=("start",)):
+                    if el.tag == m + "dimension":
+                        ref = el.get("ref") or ""
+                        end = ref.split(":")[-1]
+                        mm = ref_re.match(end)
+                        if mm:
+                            return int(mm.group(2)), column_index(mm.group(1))
+                        return None, None
+                    if el.tag == m + "sheetData":
+                        return None, None
+            return None, None
+
+    return Workbook
+
+
+def _scan_batches(batch_rows: int):
+    def scan(batches):
+        import pyarrow as pa
+
+        workbook_cls = _decoder()
+        cell_type = pa.struct([("type", pa.string()), ("value", pa.string()), ("raw", pa.string())])
+        schema = pa.schema([
+            ("file_id", pa.string()), ("modified_time", pa.timestamp("us", tz="UTC")), ("tab_title", pa.string()),
+            ("row_number", pa.int64()), ("cells", pa.list_(cell_type)), ("error", pa.string()),
+        ])
+        buf = {name: [] for name in schema.names}
+
+        def flush():
+            out = pa.RecordBatch.from_pydict({k: buf[k] for k in schema.names}, schema=schema)
+            for v in buf.values():
+                v.clear()
+            return out
+
+        for batch in batches:
+            for path, file_id, modified, titles in zip(*[batch.column(i).to_pylist() for i in range(4)]):
+                try:
+                    wb = workbook_cls(path)
+                    parts = {name: part for name, _, _, part in wb.sheets}
+                except Exception as exc:  # an unreadable workbook fails all its tabs
+                    wb, parts, failure = None, {}, f"failed to open workbook: {exc}"
+                else:
+                    failure = None
+                for title in titles:
+                    rows = []
+                    if failure is None and title in parts:
+                        try:
+                            rows = list(wb.rows(parts[title]))
+                            error = None
+                        except Exception as exc:
+                            rows, error = [], f"failed to read sheet {title}: {exc}"
+                    else:
+                        error = failure or f"sheet not found: {title}"
+                    if error is not None:
+                        rows = [(None, None)]
+                    for number, cells in rows:
+                        buf["file_id"].append(file_id)
+                        buf["modified_time"].append(modified)
+                        buf["tab_title"].append(title)
+                        buf["row_number"].append(number)
+                        buf["cells"].append(None if cells is None else [dict(type=a, value=b, raw=c) for a, b, c in cells])
+                        buf["error"].append(error)
+                        if len(buf["file_id"]) >= batch_rows:
+                            yield flush()
+        if buf["file_id"]:
+            yield flush()
+
+    return scan
+
+
+def scan_workbooks(work: DataFrame, batch_rows: int = 4096) -> DataFrame:
+    """Read the requested tabs of workbook files.
+
+    ``work`` has ``path``, ``file_id``, ``modified_time`` and ``tab_title``
+    (one row per requested tab). Returns one row per sheet row read, plus one
+    row with ``error`` set (and NULL row and cells) for a requested tab that is
+    absent or unreadable.
+    """
+    per_file = (
+        work.groupBy("path", "file_id", "modified_time")
+        .agg(F.array_sort(F.collect_set("tab_title")).alias("titles"))
+        .repartition("path")
+    )
+    return per_file.select("path", "file_id", "modified_time", "titles").mapInArrow(_scan_batches(batch_rows), GRID_SCHEMA)
+
+
+def _tab_batches():
+    def tabs(batches):
+        import pyarrow as pa
+
+        workbook_cls = _decoder()
+        schema = pa.schema([
+            ("file_id", pa.string()), ("modified_time", pa.timestamp("us", tz="UTC")), ("title", pa.string()),
+            ("sheet_id", pa.int64()), ("sheet_index", pa.int64()), ("grid_rows", pa.int64()),
+            ("grid_columns", pa.int64()), ("error", pa.string()),
+        ])
+        for batch in batches:
+            out = {name: [] for name in schema.names}
+            for path, file_id, modified in zip(*[batch.column(i).to_pylist() for i in range(3)]):
+                try:
+                    wb = workbook_cls(path)
+                    entries = [(name, sid, idx) + wb.dimension(part) + (None,) for name, sid, idx, part in wb.sheets]
+                except Exception as exc:
+                    entries = [(None, None, None, None, None, f"failed to inspect spreadsheet: {exc}")]
+                for name, sid, idx, rows, cols, err in entries:
+                    for key, value in zip(schema.names, (file_id, modified, name, sid, idx, rows, cols, err)):
+                        out[key].append(value)
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    return tabs
+
+
+def scan_workbook_tabs(files: DataFrame) -> DataFrame:
+    """Tabs of workbook files (``path``, ``file_id``, ``modified_time``): title, ids and declared grid size.
+
+    Reads only the workbook part and each sheet's declared dimension, never
+    the cells. An unreadable workbook gives one row with ``error`` set.
+    """
+    return (
+        files.select("path", "file_id", "modified_time")
+        .repartition("path")
+        .mapInArrow(_tab_batches(), TABS_SCHEMA)
+    )
