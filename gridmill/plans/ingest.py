@@ -211,11 +211,14 @@ class LoadResult:
 
 
 def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None,
-           manifest_history: DataFrame | None = None, targets: DataFrame | None = None) -> LoadResult:
+           manifest_history: DataFrame | None = None, targets: DataFrame | None = None,
+           stop_after: str | None = None) -> LoadResult:
     """Run one load (``opts.mode`` delta or full) and write main, then the manifest, under ``out``.
 
     ``main`` and ``manifest_history`` default to the feed's tables; the
     manifest may be a history (several writes per key) or a current table.
+    ``stop_after="main"`` ends the run after the main write, as a crash
+    would (see ``plans.store``).
     """
     spark = feed.spark
     run_ts = F.lit(run_timestamp(opts.run_ts))
@@ -241,6 +244,10 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
     loadable = staging.join(ok_units, list(UNIT_KEY), "left_semi")
     merged = upsert(main.select(*MAIN_COLUMNS), loadable, kinds, run_ts, staged_rows=counts.rows or 0)
     new_main = write_and_reload(merged, f"{out}/main", ("source", "sheet_kind"))
+    if stop_after == "main":
+        from gridmill.plans.store import LoadStopped
+
+        raise LoadStopped(f"stopped after writing main under {out}")
     written = outcome_records(result, run_ts)
     new_manifest = write_and_reload(
         apply_manifest_writes(latest_manifest_record(history), written), f"{out}/manifest"
