@@ -512,14 +512,14 @@ def manifest_success(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest records a full run writes for units that loaded rows."""
     written, c = _written(spark, folder)
     ok = c.result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0)).select(*UNIT_KEY)
-    return written.join(ok, list(UNIT_KEY), "left_semi")
+    return written.join(ok, list(UNIT_KEY), "left_semi").select(*MANIFEST_COLUMNS)
 
 
 def manifest_zero_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest records a full run writes for found tabs without data rows."""
     written, c = _written(spark, folder)
     empty = c.result.filter((F.col("status") == "success") & (F.col("staged_rows") == 0)).select(*UNIT_KEY)
-    return written.join(empty, list(UNIT_KEY), "left_semi")
+    return written.join(empty, list(UNIT_KEY), "left_semi").select(*MANIFEST_COLUMNS)
 
 
 def manifest_error(spark: SparkSession, folder: str) -> DataFrame:
