@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmill.functions.text import blank_to_null
+from gridmill.functions.text import blank_to_null, py_strip
 
 ERROR_TEXT = "#VALUE!"
 
@@ -87,3 +87,20 @@ def canonical_of_recovered(rc: Column) -> Column:
         (t == "bool").alias("is_bool"),
         (t == "time").alias("unsupported"),
     )
+
+
+def nonblank_cell(cell: Column) -> Column:
+    """True when a cell's canonical text is not NULL, or it is a time cell.
+
+    The same test as ``canonical IS NOT NULL OR unsupported`` on
+    :func:`canonical_cell`, without rendering the value, so a row filter can
+    use it cheaply.
+    """
+    t = recovered_type(cell)
+    v = recovered_value(cell)
+    return (
+        F.when(t == "none", F.lit(False))
+        .when(t == "time", F.lit(True))
+        .when(t.isin("int", "float", "date", "bool", "datetime"), v.isNotNull())
+        .otherwise(F.coalesce(py_strip(v) != F.lit(""), F.lit(False)))
+    )

@@ -6,8 +6,9 @@ Every data row then maps its canonical cell values onto those names, drops
 blank rows (row numbers keep their gaps), gets the seven lineage values, a
 SHA-256 fingerprint and the JSON payload.
 
-All of it is built from higher-order array functions on one row at a time,
-so it stays in the JVM. The only shuffles are the de-duplication of repeated
+Cell values are built with higher-order array functions on one row at a
+time, header names with window functions over header cells, so all of it
+stays in the JVM. The only shuffles are the de-duplication of repeated
 deliveries (keyed by the full row key, so a huge tab spreads evenly) and the
 join of data rows to their tab's header and lineage (one small row per tab;
 broadcast when the count of tabs is checked small, otherwise a shuffle join
@@ -16,10 +17,10 @@ whose hot tabs adaptive execution splits).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmill.functions.cells import canonical_of_recovered, recovered_cells
+from gridmill.functions.cells import canonical_of_recovered, nonblank_cell, recovered_cells
 from gridmill.functions.jsonenc import json_object, json_string, json_value
 from gridmill.functions.text import snake_case
 from gridmill.functions.times import iso_z, parse_payload_time
@@ -72,69 +73,44 @@ def rows_of_tabs(sheet_rows: DataFrame, tabs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- headers
 
 
-def header_bases(cells: Column, spec: FeedSpec = DEFAULT_SPEC) -> Column:
-    """Snake-case name of every header cell."""
-    return F.transform(cells, lambda c: snake_case(c["value"], spec.known_headers))
-
-
-def header_finals(bases: Column) -> Column:
-    """The n-th repeat of a base name (n >= 2) gets ``_n``; counting is by base only."""
-
-    def final(b, i):
-        seen = F.size(F.filter(F.slice(bases, F.lit(1), i + 1), lambda x: x == b))
-        return F.when(seen == 1, b).otherwise(F.concat(b, F.lit("_"), seen.cast("string")))
-
-    return F.transform(bases, final)
-
-
-def header_struct(cells: Column, bases: Column, finals: Column) -> Column:
-    """``array<struct<position, header, base, final, shadowed>>`` of a header row.
+def header_cells(rows: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per header cell of each tab version: position, header, base, final, shadowed.
 
-    ``shadowed`` marks a position whose final name reappears further right
-    (the right one supplies the value). ``bases`` and ``finals`` must be
-    columns already computed, so each is evaluated once per header row.
+    ``base`` is the snake-case name; the n-th repeat of a base (n >= 2) gets
+    ``_n`` (counting by base only, so suffixes may collide); ``shadowed``
+    marks a position whose final name reappears further right (the right one
+    supplies the value). Header rows are exploded to one row per cell and
+    numbered with window functions: small data, each name computed once.
     """
-    return F.transform(
-        cells,
-        lambda c, i: F.struct(
-            (i + 1).alias("position"),
-            c["value"].alias("header"),
-            F.get(bases, i).alias("base"),
-            F.get(finals, i).alias("final"),
-            # the last position holding this final name lies further right
-            (
-                F.size(finals) - F.array_position(F.reverse(finals), F.get(finals, i)) + F.lit(1) > i + 1
-            ).alias("shadowed"),
-        ),
+    cells = rows.filter(F.col("row_number") == 1).select(
+        *TAB_KEY, F.posexplode("cells").alias("p", "c")
+    ).select(
+        *TAB_KEY,
+        (F.col("p") + 1).cast("int").alias("position"),
+        F.col("c.value").alias("header"),
+        snake_case(F.col("c.value"), spec.known_headers).alias("base"),
     )
-
-
-def header_rows(rows: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per tab version: ``TAB_KEY`` plus its ``headers`` array."""
-    return (
-        rows.filter(F.col("row_number") == 1)
-        .select(*TAB_KEY, "cells", header_bases(F.col("cells"), spec).alias("bases"))
-        .select(*TAB_KEY, "cells", "bases", header_finals(F.col("bases")).alias("finals"))
-        .select(*TAB_KEY, header_struct(F.col("cells"), F.col("bases"), F.col("finals")).alias("headers"))
+    by_base = Window.partitionBy(*TAB_KEY, "base").orderBy("position")
+    n = F.row_number().over(by_base)
+    named = cells.withColumn(
+        "final", F.when(n == 1, F.col("base")).otherwise(F.concat(F.col("base"), F.lit("_"), n.cast("string")))
     )
+    by_final = Window.partitionBy(*TAB_KEY, "final")
+    return named.withColumn("shadowed", F.col("position") < F.max("position").over(by_final))
 
 
-def header_cells(rows: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per header cell: position, header, base, final, shadowed."""
-    return header_rows(rows, spec).select(*TAB_KEY, F.explode("headers").alias("h")).select(*TAB_KEY, "h.*")
-
+def header_fields(cells: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per tab version: sorted ``array<struct<name, pos>>`` of positions that supply a value.
 
-def header_fields(headers: Column, spec: FeedSpec = DEFAULT_SPEC, payload_only: bool = True) -> Column:
-    """Sorted ``array<struct<name, pos>>`` of the positions that supply a value.
-
-    Shadowed positions are dropped; with ``payload_only`` so are envelope names.
+    ``fields`` leaves out shadowed positions and envelope names (they never
+    reach the payload); ``all_fields`` keeps envelope names.
     """
-    reserved = F.array(*[F.lit(n) for n in spec.envelope])
-    kept = F.filter(
-        headers,
-        lambda h: ~h["shadowed"] & (F.lit(not payload_only) | ~F.array_contains(reserved, h["final"])),
+    reserved = F.col("final").isin(*spec.envelope)
+    entry = F.struct(F.col("final").alias("name"), F.col("position").alias("pos"))
+    return cells.groupBy(*TAB_KEY).agg(
+        F.sort_array(F.collect_list(F.when(~F.col("shadowed") & ~reserved, entry))).alias("fields"),
+        F.sort_array(F.collect_list(F.when(~F.col("shadowed"), entry))).alias("all_fields"),
     )
-    return F.sort_array(F.transform(kept, lambda h: F.struct(h["final"].alias("name"), h["position"].alias("pos"))))
 
 
 # ---------------------------------------------------------------- values
@@ -150,6 +126,11 @@ def is_kept(canon: Column) -> Column:
     return F.exists(canon, lambda x: x["canonical"].isNotNull() | x["unsupported"])
 
 
+def has_content(cells: Column) -> Column:
+    """:func:`is_kept` computed from the raw cells (cheap enough for a filter)."""
+    return F.exists(cells, nonblank_cell)
+
+
 def has_time_cell(canon: Column) -> Column:
     return F.exists(canon, lambda x: x["unsupported"])
 
@@ -182,17 +163,13 @@ def tab_info(rows: DataFrame, tabs: DataFrame, spec: FeedSpec = DEFAULT_SPEC, wi
     the tab lacks it); with ``with_all``, ``all_fields`` keeps envelope names
     too. A tab without a header row gets no fields.
     """
-    fields = header_fields(F.col("headers"), spec, payload_only=True)
-    cols = [fields.alias("fields")]
-    if with_all:
-        cols.append(header_fields(F.col("headers"), spec, payload_only=False).alias("all_fields"))
-    headers = header_rows(rows, spec).select(*TAB_KEY, *cols)
-    positions = [_field_position(n).alias(f"pos_{n}") for n in spec.text_fields + spec.time_fields]
+    fields = header_fields(header_cells(rows, spec), spec)
     empty = F.array().cast("array<struct<name:string,pos:int>>")
     out = [F.coalesce("fields", empty).alias("fields")]
     if with_all:
         out.append(F.coalesce("all_fields", empty).alias("all_fields"))
-    joined = tabs.join(headers, list(TAB_KEY), "left").select(*tabs.columns, *out)
+    joined = tabs.join(fields, list(TAB_KEY), "left").select(*tabs.columns, *out)
+    positions = [_field_position(n).alias(f"pos_{n}") for n in spec.text_fields + spec.time_fields]
     return joined.select("*", *positions)
 
 
@@ -206,9 +183,8 @@ def kept_rows(rows: DataFrame, tabs: DataFrame, spec: FeedSpec = DEFAULT_SPEC, w
     # tab_info has at most one row per wanted tab, so the tab list bounds it.
     info = checked_broadcast(tab_info(rows, tabs, spec, with_all), bound=tabs)
     data = (
-        rows.filter(F.col("row_number") >= 2)
+        rows.filter((F.col("row_number") >= 2) & has_content(F.col("cells")))
         .select(*ROW_KEY, canonical_cells(F.col("cells")).alias("canon"))
-        .filter(is_kept(F.col("canon")))
     )
     promoted = [
         F.get(F.col("canon"), F.col(f"pos_{n}") - 1)["canonical"].alias(f"{n}_text")

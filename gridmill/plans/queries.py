@@ -204,7 +204,7 @@ def drop_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Non-blank data rows of every tab version (row numbers keep their gaps)."""
     feed = _feed(spark, folder)
     rows = _all_rows(feed).filter(F.col("row_number") >= 2)
-    return rows.filter(N.is_kept(N.canonical_cells(F.col("cells")))).select(*N.ROW_KEY)
+    return rows.filter(N.has_content(F.col("cells"))).select(*N.ROW_KEY)
 
 
 def align_ragged_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,3 +101,14 @@ def test_strip_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r.s for r in df.select(py_strip(F.col("s")).alias("s")).collect()]
     assert got == [t.strip() for t in texts]
+
+
+def test_nonblank_test_agrees_with_canonical(spark):
+    from gridmill.functions.cells import nonblank_cell
+
+    cells = [("string", " ", None), ("string", "x", None), ("none", None, None), ("time", "01:00:00", None),
+             ("float", "0.0", None), ("bool", "false", None), ("error", "#VALUE!", " "), ("error", "#VALUE!", None),
+             ("int", None, None), ("date", "2026-01-01", None), ("string", "　", None), ("weird", " y ", None)]
+    df = spark.createDataFrame(cells, "type string, value string, raw string").select(F.struct("type", "value", "raw").alias("c"))
+    rows = df.select(canonical_cell(F.col("c")).alias("k"), nonblank_cell(F.col("c")).alias("n")).collect()
+    assert [r.n for r in rows] == [r.k.canonical is not None or r.k.unsupported for r in rows]
