@@ -125,8 +125,14 @@ def upsert(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_
         fresh = winners.join(matched_keys, join_keys, "left_anti").alias("w")
         untouched = None
     else:
-        untouched = main_keyed.filter(bypass).select(*MAIN_COLUMNS)
-        joined = main_keyed.filter(~bypass).alias("m").join(w, join_keys, "full")
+        # Only (source, kind) slices that receive rows take part in the
+        # shuffle; the rest of main (and rows whose key has a NULL part) is
+        # copied through untouched.
+        slices = F.broadcast(staged.select("source", "sheet_kind").distinct())
+        touched = main_keyed.join(slices, ["source", "sheet_kind"], "left_semi")
+        elsewhere = main_keyed.join(slices, ["source", "sheet_kind"], "left_anti")
+        untouched = elsewhere.select(*MAIN_COLUMNS).unionByName(touched.filter(bypass).select(*MAIN_COLUMNS))
+        joined = touched.filter(~bypass).alias("m").join(w, join_keys, "full")
         fresh = None
 
     matched = F.col("w.row_hash").isNotNull()

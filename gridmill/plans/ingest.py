@@ -228,6 +228,10 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
 
     # The plan is small (files x 4 kinds); keep it for the steps that reuse it.
     planned = plan_units(feed, opts, targets, history).cache()
+    if planned.filter(F.col("recorded")).limit(1).count() == 0:
+        # Nothing to load or record: the current tables stay as they are.
+        empty = planned.limit(0)
+        return LoadResult(main.select(*MAIN_COLUMNS), latest_manifest_record(history), empty, empty, planned, empty, empty)
     staging = write_staging(feed, read_units(planned), run_ts, f"{out}/staging")
 
     stats = unit_stats(staging)
