@@ -128,6 +128,7 @@ def upsert(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_
         # Only (source, kind) slices that receive rows take part in the
         # shuffle; the rest of main (and rows whose key has a NULL part) is
         # copied through untouched.
+        # At most (configured sources x kinds) rows: a fixed bound.
         slices = F.broadcast(staged.select("source", "sheet_kind").distinct())
         touched = main_keyed.join(slices, ["source", "sheet_kind"], "left_semi")
         elsewhere = main_keyed.join(slices, ["source", "sheet_kind"], "left_anti")

@@ -40,7 +40,7 @@ from gridmill.operators.merge import MAIN_COLUMNS, upsert
 from gridmill.operators.normalize import STAGING_COLUMNS, normalize, rows_of_tabs
 from gridmill.operators.tabs import resolve_required_tabs
 from gridmill.operators.targets import select_target_files, source_month_filter
-from gridmill.runtime import BROADCAST_ROW_LIMIT, run_timestamp, write_and_reload
+from gridmill.runtime import BROADCAST_ROW_LIMIT, checked_broadcast, run_timestamp, write_and_reload
 
 TIME_CELL_ERROR = "unsupported cell value: time of day"
 
@@ -235,7 +235,11 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
     staging = write_staging(feed, read_units(planned), run_ts, f"{out}/staging")
 
     stats = unit_stats(staging)
-    clean = staging.join(F.broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY)), list(UNIT_KEY), "left_semi")
+    # Per-unit frames have at most one row per planned unit: the cached plan bounds them.
+    clean = staging.join(
+        checked_broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY), bound=planned),
+        list(UNIT_KEY), "left_semi",
+    )
     groups = K.key_groups(clean, kinds, feed.spec)
     gate = K.key_gate(groups).cache()
     result = outcomes(planned, stats, gate).cache()
@@ -273,7 +277,7 @@ def dry_run(feed: Feed, opts: RunOptions, out: str) -> DataFrame:
     staged = write_staging(feed, units, run_ts, f"{out}/staged")
     stats = unit_stats(staged)
     ok = stats.filter(F.col("has_time") == 0).select(*UNIT_KEY)
-    write_staging_jsonl(staged.join(F.broadcast(ok), list(UNIT_KEY), "left_semi"), f"{out}/jsonl")
+    write_staging_jsonl(staged.join(checked_broadcast(ok, bound=planned), list(UNIT_KEY), "left_semi"), f"{out}/jsonl")
     with_counts = units.join(stats, list(UNIT_KEY), "left").filter(F.coalesce(F.col("has_time"), F.lit(0)) == 0)
     return with_counts.select(
         "source", "sheet_kind", "source_file_id", "source_yyyymm", "decision",

@@ -42,9 +42,9 @@ from gridmill.operators.targets import (
     target_versions,
 )
 from gridmill.plans import ingest as I
-from gridmill.runtime import new_run_folder, run_timestamp, write_and_reload
+from gridmill.runtime import checked_broadcast, new_run_folder, run_timestamp, write_and_reload
 from gridmill.sources.catalog import file_catalog_scan as _file_catalog_scan
-from gridmill.sources.jsonl import load_staging_jsonl, read_staging_jsonl, write_staging_jsonl
+from gridmill.sources.jsonl import load_staging_jsonl, write_staging_jsonl
 
 
 def _feed(spark: SparkSession, folder: str) -> Feed:
@@ -321,8 +321,8 @@ def _convertible(feed: Feed) -> DataFrame:
     unit = ["source_file_id", "drive_modified_time", "sheet_kind"]
     timed = staged.filter("has_time").select(*unit).distinct()
     return (
-        staged.join(F.broadcast(whole), ["source_file_id", "drive_modified_time"], "left_anti")
-        .join(F.broadcast(tab_kinds), unit, "left_anti")
+        staged.join(checked_broadcast(whole), ["source_file_id", "drive_modified_time"], "left_anti")
+        .join(checked_broadcast(tab_kinds), unit, "left_anti")
         .join(timed, unit, "left_anti")
     )
 
@@ -378,7 +378,10 @@ def _checks(spark: SparkSession, folder: str, mode: str = "full") -> _Checks:
     planned = I.plan_units(feed, opts).cache()
     staging = I.write_staging(feed, I.read_units(planned), run_ts, f"{run}/staging")
     stats = I.unit_stats(staging)
-    clean = staging.join(F.broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY)), list(UNIT_KEY), "left_semi")
+    clean = staging.join(
+        checked_broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY), bound=planned),
+        list(UNIT_KEY), "left_semi",
+    )
     groups = K.key_groups(clean, feed.kinds, feed.spec)
     gate = K.key_gate(groups)
     result = I.outcomes(planned, stats, gate)
@@ -459,7 +462,7 @@ def content_only_row_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 def _passing(c: _Checks) -> DataFrame:
     ok = c.result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0)).select(*UNIT_KEY)
-    return c.staging.join(F.broadcast(ok), list(UNIT_KEY), "left_semi")
+    return c.staging.join(checked_broadcast(ok, bound=c.planned), list(UNIT_KEY), "left_semi")
 
 
 def last_file_wins(spark: SparkSession, folder: str) -> DataFrame:
