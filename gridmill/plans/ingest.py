@@ -212,13 +212,17 @@ class LoadResult:
 
 def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None,
            manifest_history: DataFrame | None = None, targets: DataFrame | None = None,
-           stop_after: str | None = None) -> LoadResult:
+           stop_after: str | None = None, on_main_written=None) -> LoadResult:
     """Run one load (``opts.mode`` delta or full) and write main, then the manifest, under ``out``.
 
     ``main`` and ``manifest_history`` default to the feed's tables; the
     manifest may be a history (several writes per key) or a current table.
-    ``stop_after="main"`` ends the run after the main write, as a crash
-    would (see ``plans.store``).
+    Only the (source, kind) slices of main that receive rows are merged and
+    written (``out/main``, partitioned by source and kind); the returned main
+    is those slices plus the untouched rest of the input. ``on_main_written``
+    is called with the touched slices after main is written and before the
+    manifest. ``stop_after="main"`` ends the run after the main write, as a
+    crash would (see ``plans.store``).
     """
     spark = feed.spark
     run_ts = F.lit(run_timestamp(opts.run_ts))
@@ -250,8 +254,18 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
     if counts.units <= BROADCAST_ROW_LIMIT:
         ok_units = F.broadcast(ok_units)
     loadable = staging.join(ok_units, list(UNIT_KEY), "left_semi")
-    merged = upsert(main.select(*MAIN_COLUMNS), loadable, kinds, run_ts, staged_rows=counts.rows or 0)
-    new_main = write_and_reload(merged, f"{out}/main", ("source", "sheet_kind"))
+    # The touched slices number at most (sources x kinds): a fixed, tiny list.
+    touched = [(r.source, r.sheet_kind) for r in loadable.select("source", "sheet_kind").distinct().collect()]
+    in_touched = F.lit(False)
+    for source, kind in touched:
+        in_touched = in_touched | ((F.col("source") == F.lit(source)) & (F.col("sheet_kind") == F.lit(kind)))
+    in_touched = F.coalesce(in_touched, F.lit(False))
+    main = main.select(*MAIN_COLUMNS)
+    merged = upsert(main.filter(in_touched), loadable, kinds, run_ts, staged_rows=counts.rows or 0)
+    written_main = write_and_reload(merged, f"{out}/main", ("source", "sheet_kind"))
+    new_main = written_main.unionByName(main.filter(~in_touched))
+    if on_main_written is not None:
+        on_main_written(touched)
     if stop_after == "main":
         from gridmill.plans.store import LoadStopped
 

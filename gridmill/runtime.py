@@ -79,7 +79,8 @@ def write_and_reload(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    reloaded = df.sparkSession.read.parquet(path)
+    # Read with the written schema: an empty result leaves no data file to infer it from.
+    reloaded = df.sparkSession.read.schema(df.schema).parquet(path)
     # Partition columns come back last; restore the written column order.
     return reloaded.select(*df.columns)
 

@@ -4,17 +4,18 @@ Listing observations (rows shaped like ``drive_files``) arrive as a stream.
 Each micro-batch:
 
 1. folds the batch into the newest observation per file seen so far (an
-   older version listed late never rolls a file back);
-2. runs an incremental (delta) load for the files observed so far against
-   the current main table and manifest;
-3. writes the new main table, then the new manifest, as a new state version.
+   older version listed late never rolls a file back) and writes that state;
+2. runs an incremental (delta) load for the files observed so far, from the
+   current state of a :class:`~gridmill.plans.store.LoadStore` (main written
+   before the manifest, only touched slices rewritten);
+3. writes a commit marker for the batch.
 
 There is no watermark: a late edit of an old month is just a newer version of
-its file and is loaded like any other change. Progress is checkpointed by
-Spark in ``<state>/_stream``; state versions live in
-``<state>/batch=<id>/<attempt>``, and a version counts once its manifest is
-complete, so a retried or interrupted batch is simply redone in a new
-attempt folder and the next batch starts from the last complete version.
+its file and is loaded like any other change. Spark checkpoints the stream's
+progress in ``<state>/_stream``. A batch that Spark re-executes after a
+failure finds its own commit marker (nothing to do) or the load run it
+already completed (only the marker is written), so committed work is never
+redone.
 """
 
 from __future__ import annotations
@@ -25,50 +26,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.feed import Feed, RunOptions
-from gridmill.operators.manifest import MANIFEST_SCHEMA
-from gridmill.operators.merge import MAIN_COLUMNS
-from gridmill.plans.ingest import ingest, targets_for
+from gridmill.plans.ingest import targets_for
+from gridmill.plans.store import LoadStore
 from gridmill.runtime import run_timestamp
 
 LISTING_COLUMNS = ("file_id", "folder_id", "name", "mime_type", "modified_time", "trashed", "size_bytes",
                    "md5_checksum", "sha256_checksum", "web_url", "listed_at")
 
 
-def _complete_versions(spark: SparkSession, state: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of every state version whose manifest was written completely."""
+def _complete_folders(spark: SparkSession, parent: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of every ``batch=<id>-<attempt>`` folder under ``parent`` with a _SUCCESS marker."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(state)
-    fs = root.getFileSystem(conf)
+    root = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
     out = []
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        for attempt in fs.listStatus(batch.getPath()):
-            marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "manifest/_SUCCESS")
-            if fs.exists(marker):
-                out.append((int(name.split("=", 1)[1]), attempt.getPath().toString()))
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append((int(name[len("batch="):].split("-", 1)[0]), st.getPath().toString()))
     return sorted(out)
 
 
-def current_state(feed: Feed, state: str) -> tuple[DataFrame, DataFrame, DataFrame | None, int]:
-    """(main, manifest, observed listings, last batch id) of the newest complete version.
-
-    Before the first batch the feed's own main table and manifest history
-    are the start state.
-    """
-    versions = _complete_versions(feed.spark, state)
-    if not versions:
-        return feed.main_rows.select(*MAIN_COLUMNS), feed.manifest_history, None, -1
-    batch_id, folder = versions[-1]
-    spark = feed.spark
-    main = spark.read.parquet(f"{folder}/main").select(*MAIN_COLUMNS)
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
-    observed = spark.read.parquet(f"{folder}/observed")
-    return main, manifest, observed, batch_id
+def committed_batches(spark: SparkSession, state: str) -> list[int]:
+    return sorted({b for b, _ in _complete_folders(spark, f"{state}/commits")})
 
 
 def newest_per_file(observations: DataFrame) -> DataFrame:
@@ -86,22 +68,27 @@ def newest_per_file(observations: DataFrame) -> DataFrame:
 def apply_batch(feed: Feed, state: str, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of observations into the state and run a delta load."""
     spark = feed.spark
-    main, manifest, observed, last_id = current_state(feed, state)
-    if batch_id <= last_id:
-        return  # already committed by an earlier attempt
+    if batch_id in committed_batches(spark, state):
+        return
+    earlier = [f for b, f in _complete_folders(spark, f"{state}/observed") if b < batch_id]
     incoming = batch.select(*LISTING_COLUMNS)
-    seen = incoming if observed is None else observed.select(*LISTING_COLUMNS).unionByName(incoming)
-    folder = f"{state}/batch={batch_id}/{uuid.uuid4().hex[:12]}"
-    newest = newest_per_file(seen)
-    newest.write.parquet(f"{folder}/observed")
-    newest = spark.read.parquet(f"{folder}/observed")
+    seen = incoming if not earlier else spark.read.parquet(earlier[-1]).select(*LISTING_COLUMNS).unionByName(incoming)
+    attempt = uuid.uuid4().hex[:8]
+    observed_path = f"{state}/observed/batch={batch_id}-{attempt}"
+    newest_per_file(seen).write.parquet(observed_path)
+    newest = spark.read.parquet(observed_path)
     latest = newest.agg(F.max("listed_at").alias("t")).first().t
-    if latest is None:
-        return
-    # The run time of a batch is the latest listing it has seen: replaying
-    # the same batch gives the same stamps.
-    opts = RunOptions(run_ts=run_timestamp(latest), mode="delta")
-    ingest(feed, opts, folder, main=main, manifest_history=manifest, targets=targets_for(feed, opts, newest))
+    store = LoadStore(feed, f"{state}/store")
+    tag = f"b{batch_id}"
+    done = any(r[2] and r[3] == tag for r in store.runs())
+    if latest is not None and not done:
+        # The run time of a batch is the latest listing it has seen: replaying
+        # the same batch gives the same stamps.
+        opts = RunOptions(run_ts=run_timestamp(latest), mode="delta")
+        store.run(opts, tag=tag, targets=targets_for(feed, opts, newest))
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(
+        f"{state}/commits/batch={batch_id}-{attempt}"
+    )
 
 
 def start_refresh(feed: Feed, listings: DataFrame, state: str, available_now: bool = True):
@@ -124,5 +111,5 @@ def listing_stream(spark: SparkSession, landing: str, schema, files_per_batch: i
 
 
 def refreshed_main(feed: Feed, state: str) -> DataFrame:
-    """The main table of the newest complete state version."""
-    return current_state(feed, state)[0]
+    """The main table of the refresh's newest complete load."""
+    return LoadStore(feed, f"{state}/store").current()[0]
