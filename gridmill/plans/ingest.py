@@ -262,7 +262,11 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
     in_touched = F.coalesce(in_touched, F.lit(False))
     main = main.select(*MAIN_COLUMNS)
     merged = upsert(main.filter(in_touched), loadable, kinds, run_ts, staged_rows=counts.rows or 0)
-    written_main = write_and_reload(merged, f"{out}/main", ("source", "sheet_kind"))
+    # Cluster by slice before the partitioned write, so each task writes one
+    # or two slices (few, large files) while range bounds on the order key
+    # still split a very large slice across tasks.
+    clustered = merged.repartitionByRange("source", "sheet_kind", "source_yyyymm", "order_name")
+    written_main = write_and_reload(clustered, f"{out}/main", ("source", "sheet_kind"))
     new_main = written_main.unionByName(main.filter(~in_touched))
     if on_main_written is not None:
         on_main_written(touched)
