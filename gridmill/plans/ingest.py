@@ -37,7 +37,7 @@ from gridmill.operators.manifest import (
     outcome_records,
 )
 from gridmill.operators.merge import MAIN_COLUMNS, upsert
-from gridmill.operators.normalize import STAGING_COLUMNS, normalize, rows_of_tabs
+from gridmill.operators.normalize import STAGING_COLUMNS, STAGING_SCHEMA, normalize, rows_of_tabs
 from gridmill.operators.tabs import resolve_required_tabs
 from gridmill.operators.targets import select_target_files, source_month_filter
 from gridmill.runtime import BROADCAST_ROW_LIMIT, checked_broadcast, run_timestamp, write_and_reload
@@ -48,6 +48,14 @@ TIME_CELL_ERROR = "unsupported cell value: time of day"
 _STAGED_EXTRA = ("order_name", "lineitem_id", "lineitem_sku", "shipping_lines_ids",
                  "created_at", "updated_at", "cancelled_at",
                  "created_at_text", "updated_at_text", "cancelled_at_text", "has_time")
+_STAGED_SCHEMA = (
+    STAGING_SCHEMA + ", order_name string, lineitem_id string, lineitem_sku string, shipping_lines_ids string, "
+    "created_at timestamp, updated_at timestamp, cancelled_at timestamp, created_at_text string, "
+    "updated_at_text string, cancelled_at_text string, has_time boolean"
+)
+_STATS_SCHEMA = "source_file_id string, sheet_kind string, staged_rows bigint, has_time int"
+_GROUPS_SCHEMA = "source_file_id string, sheet_kind string, key_text array<string>, row_count bigint"
+_GATE_SCHEMA = "source_file_id string, sheet_kind string, issue_rows bigint, passed boolean, error_message string"
 
 
 def default_run_ts(feed: Feed) -> dt.datetime:
@@ -236,44 +244,57 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
         # Nothing to load or record: the current tables stay as they are.
         empty = planned.limit(0)
         return LoadResult(main.select(*MAIN_COLUMNS), latest_manifest_record(history), empty, empty, planned, empty, empty)
-    staging = write_staging(feed, read_units(planned), run_ts, f"{out}/staging")
 
-    stats = unit_stats(staging)
-    # Per-unit frames have at most one row per planned unit: the cached plan bounds them.
-    clean = staging.join(
-        checked_broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY), bound=planned),
-        list(UNIT_KEY), "left_semi",
-    )
-    groups = K.key_groups(clean, kinds, feed.spec)
-    gate = K.key_gate(groups).cache()
-    result = outcomes(planned, stats, gate).cache()
-
-    ok = result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0))
-    counts = ok.agg(F.count(F.lit(1)).alias("units"), F.sum("staged_rows").alias("rows")).first()
-    ok_units = ok.select(*UNIT_KEY)
-    if counts.units <= BROADCAST_ROW_LIMIT:
-        ok_units = F.broadcast(ok_units)
-    loadable = staging.join(ok_units, list(UNIT_KEY), "left_semi")
-    # The touched slices number at most (sources x kinds): a fixed, tiny list.
-    touched = [(r.source, r.sheet_kind) for r in loadable.select("source", "sheet_kind").distinct().collect()]
-    in_touched = F.lit(False)
-    for source, kind in touched:
-        in_touched = in_touched | ((F.col("source") == F.lit(source)) & (F.col("sheet_kind") == F.lit(kind)))
-    in_touched = F.coalesce(in_touched, F.lit(False))
-    main = main.select(*MAIN_COLUMNS)
-    merged = upsert(main.filter(in_touched), loadable, kinds, run_ts, staged_rows=counts.rows or 0)
-    # Cluster by slice before the partitioned write, so each task writes one
-    # or two slices (few, large files) while range bounds on the order key
-    # still split a very large slice across tasks.
-    clustered = merged.repartitionByRange("source", "sheet_kind", "source_yyyymm", "order_name")
-    written_main = write_and_reload(clustered, f"{out}/main", ("source", "sheet_kind"))
-    new_main = written_main.unionByName(main.filter(~in_touched))
-    if on_main_written is not None:
-        on_main_written(touched)
-    if stop_after == "main":
-        from gridmill.plans.store import LoadStopped
-
-        raise LoadStopped(f"stopped after writing main under {out}")
+    def spark_empty(schema: str) -> DataFrame:
+        return spark.createDataFrame([], schema)
+
+    if read_units(planned).limit(1).count() == 0:
+        # No tab to read (only unreadable workbooks to record): no staging, no merge, main unchanged.
+        staging = spark_empty(_STAGED_SCHEMA)
+        groups, gate = spark_empty(_GROUPS_SCHEMA), spark_empty(_GATE_SCHEMA)
+        result = outcomes(planned, spark_empty(_STATS_SCHEMA), gate).cache()
+        new_main = main.select(*MAIN_COLUMNS)
+        if on_main_written is not None:
+            on_main_written([])
+    else:
+        staging = write_staging(feed, read_units(planned), run_ts, f"{out}/staging")
+
+        stats = unit_stats(staging)
+        # Per-unit frames have at most one row per planned unit: the cached plan bounds them.
+        clean = staging.join(
+            checked_broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY), bound=planned),
+            list(UNIT_KEY), "left_semi",
+        )
+        groups = K.key_groups(clean, kinds, feed.spec)
+        gate = K.key_gate(groups).cache()
+        result = outcomes(planned, stats, gate).cache()
+
+        ok = result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0))
+        counts = ok.agg(F.count(F.lit(1)).alias("units"), F.sum("staged_rows").alias("rows")).first()
+        ok_units = ok.select(*UNIT_KEY)
+        if counts.units <= BROADCAST_ROW_LIMIT:
+            ok_units = F.broadcast(ok_units)
+        loadable = staging.join(ok_units, list(UNIT_KEY), "left_semi")
+        # The touched slices number at most (sources x kinds): a fixed, tiny list.
+        touched = [(r.source, r.sheet_kind) for r in loadable.select("source", "sheet_kind").distinct().collect()]
+        in_touched = F.lit(False)
+        for source, kind in touched:
+            in_touched = in_touched | ((F.col("source") == F.lit(source)) & (F.col("sheet_kind") == F.lit(kind)))
+        in_touched = F.coalesce(in_touched, F.lit(False))
+        main = main.select(*MAIN_COLUMNS)
+        merged = upsert(main.filter(in_touched), loadable, kinds, run_ts, staged_rows=counts.rows or 0)
+        # Cluster by slice before the partitioned write, so each task writes one
+        # or two slices (few, large files) while range bounds on the order key
+        # still split a very large slice across tasks.
+        clustered = merged.repartitionByRange("source", "sheet_kind", "source_yyyymm", "order_name")
+        written_main = write_and_reload(clustered, f"{out}/main", ("source", "sheet_kind"))
+        new_main = written_main.unionByName(main.filter(~in_touched))
+        if on_main_written is not None:
+            on_main_written(touched)
+        if stop_after == "main":
+            from gridmill.plans.store import LoadStopped
+
+            raise LoadStopped(f"stopped after writing main under {out}")
     written = outcome_records(result, run_ts)
     new_manifest = write_and_reload(
         apply_manifest_writes(latest_manifest_record(history), written), f"{out}/manifest"
