@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each ``sql/<query>.sql`` file computes the same result as the query of that
 name over the input tables registered as views under their table names. The

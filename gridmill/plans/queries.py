@@ -641,7 +641,7 @@ def partitioned_clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     return A.partition_report(written)
 
 
-# ------------------------------------------------------------------ file-by-file reference model
+# ------------------------------------------------------------------ file-by-file model of the merge
 
 
 def sequential_file_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,10 +88,10 @@ def test_failures_are_isolated(spark, tmp_path):
     fb = FeedBuilder()
     good = {"注文": [HEADER, [s("A"), s("1"), s("x")]], "出荷": [HEADER, [s("A"), s("1"), s("x")]]}
     fb.version("good", "monthly_order_202605", _t(2), good)
-    # A workbook that cannot be opened: no tabs, an inspect failure.
+    # Made-up failures for the test: a workbook that cannot be opened (no tabs, an inspect failure).
     fb.version("corrupt", "monthly_order_202606", _t(2), {})
     fb.error("corrupt", _t(2), "inspect", "workbook could not be opened: bad zip")
-    # A tab that cannot be read, and a tab with a time-of-day cell.
+    # Made-up failures: a tab that cannot be read, and a tab with a time-of-day cell.
     fb.version("partly", "monthly_order_202604", _t(2), {
         "注文": [HEADER, [s("P"), s("1"), s("x")]],
         "出荷": [HEADER, [s("P"), s("1"), cell("time", "12:00:00")]],

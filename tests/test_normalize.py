@@ -1,4 +1,4 @@
-"""Normalisation of grids into staged rows: the reference's examples and the edge cases."""
+"""Normalisation of grids into staged rows: documented examples and the edge cases."""
 
 import datetime as dt
 import hashlib

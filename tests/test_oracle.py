@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Each query with expected-result SQL equals that SQL run by DuckDB over the same tables."""
 
 import datetime as dt
 import decimal
@@ -42,7 +42,7 @@ def spark_rows(df):
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, data_dir, name, sample):
+def test_query_matches_expected_sql(spark, data_dir, name, sample):
     folder = str(data_dir / sample)
     got = spark_rows(getattr(q, name)(spark, folder))
     want = duckdb_rows(folder, ORACLE_SQL[name])
