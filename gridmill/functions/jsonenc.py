@@ -47,8 +47,3 @@ def json_object(entries: Column) -> Column:
     """
     parts = F.transform(entries, lambda e: F.concat(F.lit('"'), e["name"], F.lit('":'), e["json"]))
     return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
-
-
-def sorted_entries(entries: Column) -> Column:
-    """Sort ``struct(name, json)`` entries by name (code point order)."""
-    return F.sort_array(entries)

@@ -107,8 +107,3 @@ def run_timestamp(value) -> dt.datetime:
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     return value.astimezone(dt.timezone.utc)
-
-
-def ts_literal(value: dt.datetime):
-    """A TIMESTAMP literal column for an aware datetime."""
-    return F.lit(run_timestamp(value)).cast("timestamp")

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from gridmill.feed import KindSpec
 
@@ -39,15 +38,3 @@ def grid(spark, rows, file_id="file-1", modified=dt.datetime(2026, 6, 2, tzinfo=
 def tab(spark, file_id="file-1", modified=dt.datetime(2026, 6, 2, tzinfo=UTC), title="注文", source="pta",
         kind="order", name="monthly_order_202606", month="202606"):
     return spark.createDataFrame([(file_id, modified, title, source, kind, name, month)], TABS_SCHEMA)
-
-
-def collect_sorted(df, *cols):
-    return [r.asDict() for r in df.orderBy(*cols).collect()]
-
-
-def as_rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def lit_ts(value):
-    return F.lit(value)
