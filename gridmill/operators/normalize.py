@@ -27,6 +27,24 @@ from gridmill.functions.times import iso_z, parse_payload_time
 from gridmill.runtime import checked_broadcast
 from gridmill.spec import DEFAULT_SPEC, FeedSpec
 
+_EXPRESSIONS: dict[tuple, Column] = {}
+
+
+def _memo(key: tuple, build) -> Column:
+    """Reuse a column expression built from fixed column names.
+
+    Building the larger expressions costs hundreds of calls into the JVM;
+    they only depend on column names and the spec, so each is built once per
+    JVM gateway.
+    """
+    from pyspark import SparkContext
+
+    full = (id(SparkContext._gateway),) + key
+    if full not in _EXPRESSIONS:
+        _EXPRESSIONS[full] = build()
+    return _EXPRESSIONS[full]
+
+
 TAB_KEY = ("file_id", "modified_time", "tab_title")
 ROW_KEY = TAB_KEY + ("row_number",)
 
@@ -183,8 +201,8 @@ def kept_rows(rows: DataFrame, tabs: DataFrame, spec: FeedSpec = DEFAULT_SPEC, w
     # tab_info has at most one row per wanted tab, so the tab list bounds it.
     info = checked_broadcast(tab_info(rows, tabs, spec, with_all), bound=tabs)
     data = (
-        rows.filter((F.col("row_number") >= 2) & has_content(F.col("cells")))
-        .select(*ROW_KEY, canonical_cells(F.col("cells")).alias("canon"))
+        rows.filter((F.col("row_number") >= 2) & _memo(("has_content",), lambda: has_content(F.col("cells"))))
+        .select(*ROW_KEY, _memo(("canonical_cells",), lambda: canonical_cells(F.col("cells"))).alias("canon"))
     )
     promoted = [
         F.get(F.col("canon"), F.col(f"pos_{n}") - 1)["canonical"].alias(f"{n}_text")
@@ -209,6 +227,10 @@ def value_entries(values: Column) -> Column:
 
 def lineage_entries(spec: FeedSpec = DEFAULT_SPEC) -> Column:
     """The seven lineage values as JSON entries (row number as text, file time as ISO ``Z`` text)."""
+    return _memo(("lineage", id(spec)), lambda: _lineage_entries(spec))
+
+
+def _lineage_entries(spec: FeedSpec) -> Column:
     texts = {
         "source": F.col("source"),
         "sheet_kind": F.col("sheet_kind"),
@@ -241,7 +263,8 @@ def normalize(rows: DataFrame, tabs: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -
         F.col("row_number").alias("source_row_number"),
         F.col("modified_time").alias("drive_modified_time"),
     )
-    with_entries = kept.select("*", value_entries(F.col("values")).alias("entries"))
+    entries = _memo(("value_entries",), lambda: value_entries(F.col("values")))
+    with_entries = kept.select("*", entries.alias("entries"))
     staged = with_entries.select(
         json_object(F.col("entries")).alias("raw_payload"),
         "source",
