@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridmill.runtime import pin_utc, tune_for_skew
@@ -29,6 +30,21 @@ TABLES = (
     "main_rows",
 )
 
+MAIN_SCHEMA = (
+    "raw_payload string, source string, sheet_kind string, source_file_id string, source_file_name string, "
+    "source_yyyymm string, source_row_number bigint, drive_modified_time timestamp, row_hash string, "
+    "ingested_at timestamp, updated_ingestion_at timestamp, order_name string, lineitem_id string, "
+    "lineitem_sku string, created_at timestamp, updated_at timestamp, cancelled_at timestamp, shipping_lines_ids string"
+)
+MANIFEST_SCHEMA = (
+    "source string, sheet_kind string, source_file_id string, source_file_name string, "
+    "source_yyyymm string, drive_modified_time timestamp, last_ingested_at timestamp, "
+    "row_count bigint, status string, error_message string, md5_checksum string, "
+    "sha1_checksum string, sha256_checksum string, sheet_title string, sheet_id bigint, "
+    "created_manifest_at timestamp, updated_manifest_at timestamp"
+)
+STATE_SCHEMAS = {"main_rows": MAIN_SCHEMA, "manifest_history": MANIFEST_SCHEMA}
+
 
 @dataclass(frozen=True)
 class KindSpec:
@@ -48,7 +64,18 @@ class Feed:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
+    def state(self, name: str) -> DataFrame:
+        """A table that earlier loads left, or an empty one before the first load."""
+        try:
+            return self.table(name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], STATE_SCHEMAS[name])
+
     def __getattr__(self, name: str) -> DataFrame:
+        if name in STATE_SCHEMAS:
+            return self.state(name)
         if name in TABLES:
             return self.table(name)
         raise AttributeError(name)

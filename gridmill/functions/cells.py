@@ -32,16 +32,19 @@ def float_text(value: Column) -> Column:
     ``value`` is Python's shortest float text (``16729635193057.0``, ``0.1``,
     ``1e-05``, ``1e+16``). Below 1e16 an integral float is written with a
     trailing ``.0`` and no exponent; from 1e16 Python writes an exponent, and
-    the digits are recovered exactly within the 64-bit range (beyond it, to 38
-    significant digits).
+    the digits are recovered exactly up to 8.5e37; beyond that the text stays as it is.
     """
     dot_zero = value.endswith(".0") & ~value.contains("e")
     stripped = F.substr(value, F.lit(1), F.length(value) - F.lit(2))
     as_double = value.try_cast("double")
-    big_digits = F.when(
-        F.abs(as_double) < F.lit(9.2e18), as_double.cast("bigint").cast("string")
-    ).otherwise(as_double.try_cast("decimal(38,0)").cast("string"))
-    big_integral = as_double.isNotNull() & ~F.isnan(as_double) & (as_double == F.floor(as_double))
+    # Two whole numbers below 2^63 hold any integral double up to 8.5e37 exactly.
+    size, half = F.abs(as_double), F.lit(2.0**63)
+    high = F.floor(size / half)
+    digits = (high.try_cast("bigint").cast("decimal(19,0)") * F.lit(str(2**63)).cast("decimal(19,0)")
+              + (size - high * half).try_cast("bigint").cast("decimal(19,0)")).try_cast("decimal(38,0)").cast("string")
+    big_digits = F.when(as_double < 0, F.concat(F.lit("-"), digits)).otherwise(digits)
+    # Python writes an exponent from 1e16 on, and every double of that size is a whole number.
+    big_integral = F.abs(as_double) < F.lit(2.0**126)
     return (
         F.when(dot_zero, F.when(stripped == F.lit("-0"), F.lit("0")).otherwise(stripped))
         .when(value.contains("e+") & big_integral, F.coalesce(big_digits, value))

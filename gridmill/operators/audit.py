@@ -121,8 +121,8 @@ def source_mixing_check(main: DataFrame, targets_all: DataFrame) -> DataFrame:
     per_file = main.groupBy("source_file_id", "source").agg(F.count(F.lit(1)).alias("row_count"))
     folders = targets_all.select("source_file_id", F.col("source").alias("folder_source"))
     return (
-        per_file.join(folders, "source_file_id", "left")
-        .filter(F.col("folder_source").isNull() | (F.col("folder_source") != F.col("source")))
+        per_file.join(folders, "source_file_id")
+        .filter(F.col("folder_source") != F.col("source"))
         .select("source_file_id", F.col("source").alias("row_source"), "folder_source", "row_count")
     )
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmill.feed import MANIFEST_SCHEMA
+
 MANIFEST_COLUMNS = (
     "source",
     "sheet_kind",
@@ -29,14 +31,6 @@ MANIFEST_COLUMNS = (
     "updated_manifest_at",
 )
 
-MANIFEST_SCHEMA = (
-    "source string, sheet_kind string, source_file_id string, source_file_name string, "
-    "source_yyyymm string, drive_modified_time timestamp, last_ingested_at timestamp, "
-    "row_count bigint, status string, error_message string, md5_checksum string, "
-    "sha1_checksum string, sha256_checksum string, sheet_title string, sheet_id bigint, "
-    "created_manifest_at timestamp, updated_manifest_at timestamp"
-)
-
 UNIT_KEY = ("source_file_id", "sheet_kind")
 
 

@@ -14,10 +14,9 @@ deleting. The one-pass merge here gives the same table:
    ``updated_ingestion_at``; an unmatched winner inserts, stamped as updated
    too when it had several versions.
 
-When the winners are few (checked), main is left-joined to a broadcast of
-them and never shuffled; otherwise both sides shuffle on the key, with main
-rows whose key has a NULL part kept out of the join so they cannot pile up
-in one partition.
+Main rows whose key has a NULL part stay out of the join, so they cannot pile
+up in one partition. :func:`touched_slices` tells which months of main a load
+can change at all; only those need to be merged and written.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ from pyspark.sql import functions as F
 
 from gridmill.feed import KindSpec
 from gridmill.operators.keys import key_slots, match_slots, null_typed_part
-from gridmill.runtime import BROADCAST_ROW_LIMIT
+
+SLICE_COLUMNS = ("source", "sheet_kind", "source_yyyymm")
 
 MAIN_COLUMNS = (
     "raw_payload",
@@ -50,14 +50,6 @@ MAIN_COLUMNS = (
     "shipping_lines_ids",
 )
 
-MAIN_SCHEMA = (
-    "raw_payload string, source string, sheet_kind string, source_file_id string, source_file_name string, "
-    "source_yyyymm string, source_row_number bigint, drive_modified_time timestamp, row_hash string, "
-    "ingested_at timestamp, updated_ingestion_at timestamp, order_name string, lineitem_id string, "
-    "lineitem_sku string, created_at timestamp, updated_at timestamp, cancelled_at timestamp, shipping_lines_ids string"
-)
-
-
 def as_main_rows(staged: DataFrame) -> DataFrame:
     """Staged rows in the main table's shape (load times left NULL)."""
     return staged.select(
@@ -101,66 +93,39 @@ def _updated(main: str, win: str, run_ts: Column) -> list[Column]:
     return out
 
 
-def upsert(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_ts: Column,
-           broadcast_limit: int = BROADCAST_ROW_LIMIT, staged_rows: int | None = None) -> DataFrame:
-    """Main after merging ``staged`` (rows of units that passed the gate).
+def touched_slices(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...]) -> DataFrame:
+    """(source, sheet_kind, source_yyyymm) slices of main that merging ``staged`` can change.
 
-    ``staged_rows``, when known, bounds the number of winners (one per key at
-    most) and saves counting them.
+    These are the months of the staged rows, and the months where their keys sit in
+    main now: a row whose key comes in with another month's file moves there.
+    Only key columns are read.
     """
     slots = [f"k_{s}" for s in key_slots(kinds)]
-    inserts_null = as_main_rows(staged.filter(null_typed_part(kinds))).withColumn("ingested_at", run_ts)
-    winners = last_file_wins(staged, kinds)
+    keys = staged.filter(~null_typed_part(kinds)).select("source", "sheet_kind", *match_slots(kinds)).distinct()
+    held = main.select(*SLICE_COLUMNS, *match_slots(kinds)).join(keys, ["source", "sheet_kind", *slots], "left_semi")
+    return held.select(*SLICE_COLUMNS).unionByName(staged.select(*SLICE_COLUMNS)).distinct()
 
+
+def upsert(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_ts: Column) -> DataFrame:
+    """Main after merging ``staged`` (rows of units that passed the gate)."""
+    slots = [f"k_{s}" for s in key_slots(kinds)]
+    inserts_null = as_main_rows(staged.filter(null_typed_part(kinds))).withColumn("ingested_at", run_ts)
     main_keyed = main.select(*MAIN_COLUMNS, *match_slots(kinds))
-    bypass = F.greatest(*[F.col(s).isNull() for s in slots])
-    join_keys = ["source", "sheet_kind", *slots]
-
-    if staged_rows is not None and staged_rows <= broadcast_limit:
-        small = True
-    else:
-        small = winners.limit(broadcast_limit + 1).count() <= broadcast_limit
-    w = winners.alias("w")
-    if small:
-        w = F.broadcast(winners).alias("w")
-        joined = main_keyed.alias("m").join(w, join_keys, "left")
-        # Keys already in main: a scan of main's key columns against the
-        # broadcast winners, then a small anti join leaves the new keys.
-        matched_keys = (
-            main_keyed.filter(~bypass).select(*join_keys)
-            .join(F.broadcast(winners.select(*join_keys)), join_keys, "left_semi").distinct()
-        )
-        fresh = winners.join(matched_keys, join_keys, "left_anti").alias("w")
-        untouched = None
-    else:
-        # Only (source, kind) slices that receive rows take part in the
-        # shuffle; the rest of main (and rows whose key has a NULL part) is
-        # copied through untouched.
-        # At most (configured sources x kinds) rows: a fixed bound.
-        slices = F.broadcast(staged.select("source", "sheet_kind").distinct())
-        touched = main_keyed.join(slices, ["source", "sheet_kind"], "left_semi")
-        elsewhere = main_keyed.join(slices, ["source", "sheet_kind"], "left_anti")
-        untouched = elsewhere.select(*MAIN_COLUMNS).unionByName(touched.filter(bypass).select(*MAIN_COLUMNS))
-        joined = touched.filter(~bypass).alias("m").join(w, join_keys, "full")
-        fresh = None
-
-    matched = F.col("w.row_hash").isNotNull()
-    take = matched & F.col("m.row_hash").isNotNull() & ((F.col("w.versions") > 1) | (F.col("m.row_hash") != F.col("w.row_hash")))
-    main_side = F.col("m.row_hash").isNotNull()
-    merged_cols = []
-    for c, upd in zip(MAIN_COLUMNS, _updated("m", "w", run_ts)):
-        keep = F.col(f"m.{c}") if c not in ("source", "sheet_kind") else F.col(c)
-        merged_cols.append(F.when(take, upd).otherwise(keep).alias(c))
-
-    if small:
-        result = joined.select(*merged_cols)
-        inserts = fresh.select(*_inserted("w", run_ts))
-        out = result.unionByName(inserts)
-    else:
-        kept_or_updated = joined.filter(main_side).select(*merged_cols)
-        inserts = joined.filter(~main_side).select(*_inserted("w", run_ts))
-        out = untouched.unionByName(kept_or_updated).unionByName(inserts)
-    return out.unionByName(inserts_null.select(*MAIN_COLUMNS))
+    unmatchable = F.greatest(*[F.col(s).isNull() for s in slots])
+    joined = main_keyed.filter(~unmatchable).alias("m").join(
+        last_file_wins(staged, kinds).alias("w"), ["source", "sheet_kind", *slots], "full")
+
+    held = F.col("m.row_hash").isNotNull()
+    take = held & F.col("w.row_hash").isNotNull() & ((F.col("w.versions") > 1) | (F.col("m.row_hash") != F.col("w.row_hash")))
+    merged = []
+    for c, updated, inserted in zip(MAIN_COLUMNS, _updated("m", "w", run_ts), _inserted("w", run_ts)):
+        if c in ("source", "sheet_kind"):
+            merged.append(F.col(c))
+        else:
+            merged.append(F.when(~held, inserted).when(take, updated).otherwise(F.col(f"m.{c}")).alias(c))
+    return (joined.select(*merged)
+            .unionByName(main_keyed.filter(unmatchable).select(*MAIN_COLUMNS))
+            .unionByName(inserts_null.select(*MAIN_COLUMNS)))
 
 
 def _inserted(win: str, run_ts: Column) -> list[Column]:

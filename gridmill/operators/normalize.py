@@ -24,7 +24,6 @@ from gridmill.functions.cells import canonical_of_recovered, nonblank_cell, reco
 from gridmill.functions.jsonenc import json_object, json_string, json_value
 from gridmill.functions.text import snake_case
 from gridmill.functions.times import iso_z, parse_payload_time
-from gridmill.runtime import checked_broadcast
 from gridmill.spec import DEFAULT_SPEC, FeedSpec
 
 _EXPRESSIONS: dict[tuple, Column] = {}
@@ -84,7 +83,7 @@ def rows_of_tabs(sheet_rows: DataFrame, tabs: DataFrame) -> DataFrame:
     Only the wanted tabs are read past the filter, so cells of tabs that are
     not pending never reach the shuffle.
     """
-    wanted = checked_broadcast(tabs.select(*TAB_KEY).distinct())
+    wanted = tabs.select(*TAB_KEY).distinct()
     return distinct_rows(sheet_rows.join(wanted, list(TAB_KEY), "left_semi"))
 
 
@@ -199,7 +198,7 @@ def kept_rows(rows: DataFrame, tabs: DataFrame, spec: FeedSpec = DEFAULT_SPEC, w
     ``all_values`` (every non-shadowed name, envelope names included).
     """
     # tab_info has at most one row per wanted tab, so the tab list bounds it.
-    info = checked_broadcast(tab_info(rows, tabs, spec, with_all), bound=tabs)
+    info = tab_info(rows, tabs, spec, with_all)
     data = (
         rows.filter((F.col("row_number") >= 2) & _memo(("has_content",), lambda: has_content(F.col("cells"))))
         .select(*ROW_KEY, _memo(("canonical_cells",), lambda: canonical_cells(F.col("cells"))).alias("canon"))

@@ -20,9 +20,9 @@ error records while the other units load.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +36,11 @@ from gridmill.operators.manifest import (
     manifest_lookup,
     outcome_records,
 )
-from gridmill.operators.merge import MAIN_COLUMNS, upsert
+from gridmill.operators.merge import MAIN_COLUMNS, SLICE_COLUMNS, touched_slices, upsert
 from gridmill.operators.normalize import STAGING_COLUMNS, STAGING_SCHEMA, normalize, rows_of_tabs
 from gridmill.operators.tabs import resolve_required_tabs
 from gridmill.operators.targets import select_target_files, source_month_filter
-from gridmill.runtime import BROADCAST_ROW_LIMIT, checked_broadcast, run_timestamp, write_and_reload
+from gridmill.runtime import run_timestamp, write_and_reload
 
 TIME_CELL_ERROR = "unsupported cell value: time of day"
 
@@ -171,11 +171,7 @@ def stage(feed: Feed, units: DataFrame, run_ts: Column, rows: DataFrame | None =
 
 def write_staging(feed: Feed, units: DataFrame, run_ts: Column, path: str) -> DataFrame:
     """Stage the units and write the staging set once; returns it read back."""
-    rows = rows_of_tabs(feed.sheet_rows, unit_tabs(units)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return write_and_reload(stage(feed, units, run_ts, rows), path)
-    finally:
-        rows.unpersist()
+    return write_and_reload(stage(feed, units, run_ts), path)
 
 
 def unit_stats(staging: DataFrame) -> DataFrame:
@@ -207,6 +203,10 @@ def outcomes(planned: DataFrame, stats: DataFrame, gate: DataFrame) -> DataFrame
     )
 
 
+class LoadStopped(RuntimeError):
+    """Raised when a run is asked to stop part-way (to rehearse recovery)."""
+
+
 @dataclass
 class LoadResult:
     main: DataFrame
@@ -216,89 +216,75 @@ class LoadResult:
     planned: DataFrame
     gate: DataFrame
     groups: DataFrame
+    recorded: bool = True
+
+
+def in_slices(slices: list[tuple[str, str, str]]) -> Column:
+    """Whether a main row lies in one of the (source, sheet_kind, source_yyyymm) slices.
+
+    On a table partitioned by these columns the test prunes partitions.
+    """
+    name = F.to_json(F.array(*[F.col(c) for c in SLICE_COLUMNS]))
+    return F.coalesce(name.isin([json.dumps(s, ensure_ascii=False, separators=(",", ":")) for s in slices]), F.lit(False))
 
 
 def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None,
            manifest_history: DataFrame | None = None, targets: DataFrame | None = None,
-           stop_after: str | None = None, on_main_written=None) -> LoadResult:
+           stop_after: str | None = None, on_main_written=None, main_out: str | None = None) -> LoadResult:
     """Run one load (``opts.mode`` delta or full) and write main, then the manifest, under ``out``.
 
-    ``main`` and ``manifest_history`` default to the feed's tables; the
-    manifest may be a history (several writes per key) or a current table.
-    Only the (source, kind) slices of main that receive rows are merged and
-    written (``out/main``, partitioned by source and kind); the returned main
-    is those slices plus the untouched rest of the input. ``on_main_written``
-    is called with the touched slices after main is written and before the
-    manifest. ``stop_after="main"`` ends the run after the main write, as a
-    crash would (see ``plans.store``).
+    ``main`` and ``manifest_history`` default to the feed's tables, or to empty
+    ones where a first load finds none; the manifest may be a history (several
+    writes per key) or a current table. Only the months of main that the load
+    can change are merged and written (to ``main_out``, by default
+    ``out/main``); the returned main is those plus the untouched rest of the
+    input. ``on_main_written`` is called with the touched slices after main is
+    written and before the manifest. ``stop_after`` ("staging", "main" or
+    "record", after ``on_main_written``) ends the run there, as a crash would.
     """
     spark = feed.spark
     run_ts = F.lit(run_timestamp(opts.run_ts))
     history = manifest_history if manifest_history is not None else feed.manifest_history
-    main = main if main is not None else feed.main_rows
+    main = (main if main is not None else feed.main_rows).select(*MAIN_COLUMNS)
     kinds = feed.kinds
 
-    # The plan is small (files x 4 kinds); keep it for the steps that reuse it.
-    planned = plan_units(feed, opts, targets, history).cache()
-    if planned.filter(F.col("recorded")).limit(1).count() == 0:
+    def stopped(point: str) -> None:
+        if stop_after == point:
+            raise LoadStopped(f"stopped after {point} under {out}")
+
+    # Steps that several others read are written once; nothing stays cached.
+    planned = write_and_reload(plan_units(feed, opts, targets, history), f"{out}/plan")
+    staging, gate, groups, stats = (spark.createDataFrame([], s) for s in (_STAGED_SCHEMA, _GATE_SCHEMA, _GROUPS_SCHEMA, _STATS_SCHEMA))
+    if planned.filter(F.col("recorded")).isEmpty():
         # Nothing to load or record: the current tables stay as they are.
-        empty = planned.limit(0)
-        return LoadResult(main.select(*MAIN_COLUMNS), latest_manifest_record(history), empty, empty, planned, empty, empty)
-
-    def spark_empty(schema: str) -> DataFrame:
-        return spark.createDataFrame([], schema)
-
-    if read_units(planned).limit(1).count() == 0:
-        # No tab to read (only unreadable workbooks to record): no staging, no merge, main unchanged.
-        staging = spark_empty(_STAGED_SCHEMA)
-        groups, gate = spark_empty(_GROUPS_SCHEMA), spark_empty(_GATE_SCHEMA)
-        result = outcomes(planned, spark_empty(_STATS_SCHEMA), gate).cache()
-        new_main = main.select(*MAIN_COLUMNS)
-        if on_main_written is not None:
-            on_main_written([])
-    else:
-        staging = write_staging(feed, read_units(planned), run_ts, f"{out}/staging")
+        return LoadResult(main, latest_manifest_record(history), outcomes(planned, stats, gate), staging, planned, gate, groups, recorded=False)
 
+    if not read_units(planned).isEmpty():
+        staging = write_staging(feed, read_units(planned), run_ts, f"{out}/staging")
+        stopped("staging")
         stats = unit_stats(staging)
-        # Per-unit frames have at most one row per planned unit: the cached plan bounds them.
-        clean = staging.join(
-            checked_broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY), bound=planned),
-            list(UNIT_KEY), "left_semi",
-        )
+        clean = staging.join(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY), list(UNIT_KEY), "left_semi")
         groups = K.key_groups(clean, kinds, feed.spec)
-        gate = K.key_gate(groups).cache()
-        result = outcomes(planned, stats, gate).cache()
-
-        ok = result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0))
-        counts = ok.agg(F.count(F.lit(1)).alias("units"), F.sum("staged_rows").alias("rows")).first()
-        ok_units = ok.select(*UNIT_KEY)
-        if counts.units <= BROADCAST_ROW_LIMIT:
-            ok_units = F.broadcast(ok_units)
-        loadable = staging.join(ok_units, list(UNIT_KEY), "left_semi")
-        # The touched slices number at most (sources x kinds): a fixed, tiny list.
-        touched = [(r.source, r.sheet_kind) for r in loadable.select("source", "sheet_kind").distinct().collect()]
-        in_touched = F.lit(False)
-        for source, kind in touched:
-            in_touched = in_touched | ((F.col("source") == F.lit(source)) & (F.col("sheet_kind") == F.lit(kind)))
-        in_touched = F.coalesce(in_touched, F.lit(False))
-        main = main.select(*MAIN_COLUMNS)
-        merged = upsert(main.filter(in_touched), loadable, kinds, run_ts, staged_rows=counts.rows or 0)
-        # Cluster by slice before the partitioned write, so each task writes one
-        # or two slices (few, large files) while range bounds on the order key
-        # still split a very large slice across tasks.
-        clustered = merged.repartitionByRange("source", "sheet_kind", "source_yyyymm", "order_name")
-        written_main = write_and_reload(clustered, f"{out}/main", ("source", "sheet_kind"))
-        new_main = written_main.unionByName(main.filter(~in_touched))
-        if on_main_written is not None:
-            on_main_written(touched)
-        if stop_after == "main":
-            from gridmill.plans.store import LoadStopped
-
-            raise LoadStopped(f"stopped after writing main under {out}")
-    written = outcome_records(result, run_ts)
+        gate = write_and_reload(K.key_gate(groups), f"{out}/gate")
+    result = write_and_reload(outcomes(planned, stats, gate), f"{out}/outcomes")
+
+    ok = result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0))
+    loadable = staging.join(ok.select(*UNIT_KEY), list(UNIT_KEY), "left_semi")
+    # At most one slice per source, kind and month: a list that doesn't grow with the rows.
+    touched = [tuple(r) for r in touched_slices(main, loadable, kinds).collect()]
+    new_main = main
+    if touched:
+        merged = upsert(main.filter(in_slices(touched)), loadable, kinds, run_ts)
+        # Gathered by slice, each task writes few, large files; a very large slice is split by order.
+        merged = merged.repartitionByRange(*SLICE_COLUMNS, "order_name")
+        written_main = write_and_reload(merged, main_out or f"{out}/main", SLICE_COLUMNS)
+        new_main = written_main.unionByName(main.filter(~in_slices(touched)))
+    stopped("main")
+    if on_main_written is not None:
+        on_main_written(touched)
+    stopped("record")
     new_manifest = write_and_reload(
-        apply_manifest_writes(latest_manifest_record(history), written), f"{out}/manifest"
-    )
+        apply_manifest_writes(latest_manifest_record(history), outcome_records(result, run_ts)), f"{out}/manifest")
     return LoadResult(new_main, new_manifest, result, staging, planned, gate, groups)
 
 
@@ -311,12 +297,12 @@ def dry_run(feed: Feed, opts: RunOptions, out: str) -> DataFrame:
     from gridmill.sources.jsonl import write_staging_jsonl
 
     run_ts = F.lit(run_timestamp(opts.run_ts))
-    planned = plan_units(feed, opts).cache()
+    planned = write_and_reload(plan_units(feed, opts), f"{out}/plan")
     units = read_units(planned)
     staged = write_staging(feed, units, run_ts, f"{out}/staged")
     stats = unit_stats(staged)
     ok = stats.filter(F.col("has_time") == 0).select(*UNIT_KEY)
-    write_staging_jsonl(staged.join(checked_broadcast(ok, bound=planned), list(UNIT_KEY), "left_semi"), f"{out}/jsonl")
+    write_staging_jsonl(staged.join(ok, list(UNIT_KEY), "left_semi"), f"{out}/jsonl")
     with_counts = units.join(stats, list(UNIT_KEY), "left").filter(F.coalesce(F.col("has_time"), F.lit(0)) == 0)
     return with_counts.select(
         "source", "sheet_kind", "source_file_id", "source_yyyymm", "decision",

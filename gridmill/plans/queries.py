@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.feed import Feed, RunOptions, open_feed
+from gridmill.feed import STATE_SCHEMAS, Feed, RunOptions, open_feed
 from gridmill.operators import audit as A
 from gridmill.operators import keys as K
 from gridmill.operators import normalize as N
@@ -42,9 +42,10 @@ from gridmill.operators.targets import (
     target_versions,
 )
 from gridmill.plans import ingest as I
-from gridmill.runtime import checked_broadcast, new_run_folder, run_timestamp, write_and_reload
+from gridmill.runtime import new_run_folder, run_timestamp, write_and_reload
 from gridmill.sources.catalog import file_catalog_scan as _file_catalog_scan
 from gridmill.sources.jsonl import load_staging_jsonl, write_staging_jsonl
+from gridmill.sources.textgrid import text_grid
 
 
 def _feed(spark: SparkSession, folder: str) -> Feed:
@@ -308,9 +309,9 @@ def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ staging JSON lines
 
 
-def _convertible(feed: Feed) -> DataFrame:
-    """Staged rows of every version's tabs, less versions/tabs with read errors or time cells."""
-    staged = _version_staging(feed)
+def _convertible(feed: Feed, run: str) -> DataFrame:
+    """Staged rows of every version's tabs, written once under ``run``, less versions/tabs with read errors or time cells."""
+    staged = write_and_reload(_version_staging(feed), f"{run}/staged")
     errors = feed.read_errors.select(
         F.col("file_id").alias("source_file_id"), F.col("modified_time").alias("drive_modified_time"), "stage", "tab_title"
     )
@@ -321,8 +322,8 @@ def _convertible(feed: Feed) -> DataFrame:
     unit = ["source_file_id", "drive_modified_time", "sheet_kind"]
     timed = staged.filter("has_time").select(*unit).distinct()
     return (
-        staged.join(checked_broadcast(whole), ["source_file_id", "drive_modified_time"], "left_anti")
-        .join(checked_broadcast(tab_kinds), unit, "left_anti")
+        staged.join(whole, ["source_file_id", "drive_modified_time"], "left_anti")
+        .join(tab_kinds, unit, "left_anti")
         .join(timed, unit, "left_anti")
     )
 
@@ -331,7 +332,7 @@ def workbooks_to_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every version's tabs to staging JSON lines (no manifest); returns the records."""
     feed = _feed(spark, folder)
     run = new_run_folder(spark, "workbooks_to_jsonl")
-    records = write_and_reload(_envelope(_convertible(feed), F.lit(I.default_run_ts(feed))), f"{run}/records")
+    records = _envelope(_convertible(feed, run), F.lit(I.default_run_ts(feed)))
     write_staging_jsonl(records, f"{run}/jsonl")
     return records
 
@@ -340,7 +341,7 @@ def staging_jsonl_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write staging JSON lines per tab and report the rows written per tab."""
     feed = _feed(spark, folder)
     run = new_run_folder(spark, "staging_jsonl_sink")
-    records = write_and_reload(_envelope(_convertible(feed), F.lit(I.default_run_ts(feed))), f"{run}/records")
+    records = _envelope(_convertible(feed, run), F.lit(I.default_run_ts(feed)))
     write_staging_jsonl(records, f"{run}/jsonl")
     return records.groupBy("source_file_id", "drive_modified_time", "sheet_kind").agg(
         F.count(F.lit(1)).alias("rows_written")
@@ -351,7 +352,7 @@ def staging_jsonl_load(spark: SparkSession, folder: str) -> DataFrame:
     """Write staging JSON lines, then load them back under the staging schema (validated)."""
     feed = _feed(spark, folder)
     run = new_run_folder(spark, "staging_jsonl_load")
-    records = _envelope(_convertible(feed), F.lit(I.default_run_ts(feed)))
+    records = _envelope(_convertible(feed, run), F.lit(I.default_run_ts(feed)))
     write_staging_jsonl(records, f"{run}/jsonl")
     return load_staging_jsonl(spark, f"{run}/jsonl", f"{run}/staging")
 
@@ -375,11 +376,11 @@ def _checks(spark: SparkSession, folder: str, mode: str = "full") -> _Checks:
     opts = _opts(feed, mode)
     run = new_run_folder(spark, f"checks_{mode}")
     run_ts = F.lit(run_timestamp(opts.run_ts))
-    planned = I.plan_units(feed, opts).cache()
+    planned = write_and_reload(I.plan_units(feed, opts), f"{run}/plan")
     staging = I.write_staging(feed, I.read_units(planned), run_ts, f"{run}/staging")
     stats = I.unit_stats(staging)
     clean = staging.join(
-        checked_broadcast(stats.filter(F.col("has_time") == 0).select(*UNIT_KEY), bound=planned),
+        stats.filter(F.col("has_time") == 0).select(*UNIT_KEY),
         list(UNIT_KEY), "left_semi",
     )
     groups = K.key_groups(clean, feed.kinds, feed.spec)
@@ -462,7 +463,7 @@ def content_only_row_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 def _passing(c: _Checks) -> DataFrame:
     ok = c.result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0)).select(*UNIT_KEY)
-    return c.staging.join(checked_broadcast(ok, bound=c.planned), list(UNIT_KEY), "left_semi")
+    return c.staging.join(ok, list(UNIT_KEY), "left_semi")
 
 
 def last_file_wins(spark: SparkSession, folder: str) -> DataFrame:
@@ -641,16 +642,35 @@ def partitioned_clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     return A.partition_report(written)
 
 
-# ------------------------------------------------------------------ file-by-file model of the merge
+def first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Main after loading every target workbook where neither main nor a manifest exists."""
+    feed = _feed(spark, folder)
+    run = new_run_folder(spark, "first_load")
+    main, manifest = (spark.createDataFrame([], STATE_SCHEMAS[t]) for t in ("main_rows", "manifest_history"))
+    result = I.ingest(feed, _opts(feed, "delta"), run, main=main, manifest_history=manifest)
+    if not result.recorded:
+        # Nothing to load: both tables are created all the same.
+        write_and_reload(manifest, f"{run}/manifest")
+        return write_and_reload(main, f"{run}/main")
+    return result.main
 
 
-def sequential_file_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Main after applying units one at a time in file order (the model the one-pass merge equals)."""
-    from gridmill.operators.replay import replay_units
+def order_line_status(spark: SparkSession, folder: str) -> DataFrame:
+    """What the four kinds of tables know of each order line; lines that lack an order have ``ordered`` false."""
+    main = _feed(spark, folder).main_rows.dropna(subset=["source", "order_name", "lineitem_id"])
+    states = {"ordered": "order", "shipped": "shipping", "cancelled": "cancel", "expired": "expired"}
+    main = main.filter(F.col("sheet_kind").isin(list(states.values())))
+    latest = lambda kind, column: F.max(F.when(F.col("sheet_kind") == kind, F.col(column)))
+    return main.groupBy("source", "order_name", "lineitem_id").agg(
+        *[F.bool_or(F.col("sheet_kind") == kind).alias(name) for name, kind in states.items()],
+        latest("order", "created_at").alias("created_at"),
+        latest("cancel", "cancelled_at").alias("cancelled_at"),
+        latest("expired", "updated_at").alias("expired_at"))
 
-    c = _checks(spark, folder)
-    return replay_units(c.feed.main_rows.select(*MAIN_COLUMNS), _passing(c), c.feed.kinds,
-                        F.lit(I.default_run_ts(c.feed)), c.feed.spec)
+
+def text_grid_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and cells, as displayed, of every tab that was delivered as text."""
+    return text_grid(_feed(spark, folder).table("text_exports"))
 
 
 def staging_replace(spark: SparkSession, folder: str) -> DataFrame:

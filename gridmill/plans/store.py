@@ -1,66 +1,29 @@
 """A folder of load runs: the current main table and manifest, and restart after a stop.
 
-Each run writes into its own folder ``<root>/runs/<n>-<tag>-<id>/``: staging,
-then the (source, kind) slices of main it touched, then ``main_sources`` (which
-folder holds every slice now), then the manifest. A run counts only once
-its manifest is complete, so the current state is the main table and
-manifest of the newest complete run (or the feed's own tables before the
-first one). A daily delta therefore writes only the slices it changed; the
-rest of main stays where an earlier run (or the original table) put it.
-
-A run stopped at any point leaves an incomplete folder that nothing reads;
-running again starts from the last complete state and, with the same run
-time, leaves exactly what the stopped run would have left. Nothing is ever
-overwritten or deleted.
+Every run writes its staging, manifest and other small tables to a folder of its
+own, and the months of main that it changed to ``<root>/main/run=<name>``. Its
+``main_sources`` says which run holds each month now. A marker file, written last,
+makes the run count. So a daily load writes only what it changed, and main is
+read in a single scan that prunes to the newest copy of each month.
+
+A run stopped at any point has no marker and nothing reads it; running again
+starts from the last complete state and, with the same run time, leaves exactly
+what the stopped run would have left. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.feed import Feed, RunOptions
-from gridmill.operators.manifest import MANIFEST_SCHEMA
-from gridmill.operators.merge import MAIN_COLUMNS, MAIN_SCHEMA
-from gridmill.plans.ingest import LoadResult, ingest
+from gridmill.feed import MAIN_SCHEMA, MANIFEST_SCHEMA, Feed, RunOptions
+from gridmill.operators.merge import MAIN_COLUMNS
+from gridmill.plans.ingest import LoadResult, in_slices, ingest
+from gridmill.runtime import folders, mark, marked
 
-SOURCES_SCHEMA = "source string, sheet_kind string, folder string"
-
-
-class LoadStopped(RuntimeError):
-    """Raised when a run is asked to stop part-way (to rehearse recovery)."""
-
-
-def _slice_filter(slices: list[tuple[str, str]]):
-    cond = F.lit(False)
-    for source, kind in slices:
-        cond = cond | ((F.col("source") == F.lit(source)) & (F.col("sheet_kind") == F.lit(kind)))
-    return F.coalesce(cond, F.lit(False))
-
-
-def read_main(spark: SparkSession, sources: list[tuple]) -> DataFrame:
-    """Main assembled from ``(source, sheet_kind, folder)`` entries.
-
-    An entry with NULL source and kind names a folder that holds every slice
-    not listed explicitly (the original table). Filters on source and kind
-    prune partitions of partitioned folders.
-    """
-    explicit = [(s, k, f) for s, k, f in sources if s is not None]
-    listed = [(s, k) for s, k, _ in explicit]
-    parts = []
-    for _, _, folder in [e for e in sources if e[0] is None]:
-        parts.append(spark.read.parquet(folder).select(*MAIN_COLUMNS).filter(~_slice_filter(listed)))
-    by_folder: dict[str, list[tuple[str, str]]] = {}
-    for s, k, f in explicit:
-        by_folder.setdefault(f, []).append((s, k))
-    for folder, slices in sorted(by_folder.items()):
-        parts.append(spark.read.schema(MAIN_SCHEMA).parquet(folder).select(*MAIN_COLUMNS).filter(_slice_filter(slices)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+SOURCES_SCHEMA = "run string, source string, sheet_kind string, source_yyyymm string"
 
 
 class LoadStore:
@@ -68,63 +31,60 @@ class LoadStore:
         self.feed = feed
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        spark = self.feed.spark
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/runs")
-        return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def runs(self) -> list[tuple[int, str, bool, str]]:
-        """(sequence, folder, complete, tag) of every run folder, oldest first."""
-        jvm, path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            seq, tag, _ = name.split("-", 2)
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "manifest/_SUCCESS"))
-            out.append((int(seq), st.getPath().toString(), done, tag))
-        return sorted(out)
-
-    def last_complete(self):
-        complete = [r for r in self.runs() if r[2]]
-        return complete[-1] if complete else None
-
-    def sources(self) -> list[tuple]:
+    def runs(self) -> list[str]:
+        """Names of all runs, oldest first, complete or not."""
+        return folders(self.feed.spark, f"{self.root}/runs")
+
+    def last_complete(self) -> str | None:
+        """The newest run that wrote all it had to; a stopped one before it is passed over."""
+        return next((r for r in reversed(self.runs()) if marked(self.feed.spark, f"{self.root}/runs/{r}/complete")), None)
+
+    def sources(self) -> list[tuple[str, str, str, str]]:
+        """(run, source, sheet_kind, source_yyyymm) of every month that some run has written."""
         last = self.last_complete()
         if last is None:
-            return [(None, None, f"{self.feed.folder.rstrip('/')}/main_rows.parquet")]
-        rows = self.feed.spark.read.schema(SOURCES_SCHEMA).parquet(f"{last[1]}/main_sources").collect()
-        return [(r.source, r.sheet_kind, r.folder) for r in rows]
+            return []
+        rows = self.feed.spark.read.schema(SOURCES_SCHEMA).parquet(f"{self.root}/runs/{last}/main_sources").collect()
+        return [tuple(r) for r in rows]
 
     def current(self) -> tuple[DataFrame, DataFrame]:
         """Main table and manifest of the newest complete run (the feed's tables before any)."""
-        last = self.last_complete()
-        main = read_main(self.feed.spark, self.sources())
+        spark, last, sources = self.feed.spark, self.last_complete(), self.sources()
+        main = self.feed.main_rows.select(*MAIN_COLUMNS)
+        if sources:
+            runs: dict[str, list[tuple[str, str, str]]] = {}
+            for run, *part in sources:
+                runs.setdefault(run, []).append(tuple(part))
+            newest = F.lit(False)
+            for run, parts in runs.items():
+                newest = newest | ((F.col("run") == run) & in_slices(parts))
+            written = spark.read.schema(f"{MAIN_SCHEMA}, run string").parquet(f"{self.root}/main").filter(newest)
+            main = main.filter(~in_slices([tuple(s[1:]) for s in sources])).unionByName(written.select(*MAIN_COLUMNS))
         if last is None:
             return main, self.feed.manifest_history
-        return main, self.feed.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{last[1]}/manifest")
+        return main, spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/runs/{last}/manifest")
 
     def run(self, opts: RunOptions, stop_after: str | None = None, tag: str = "run",
             targets: DataFrame | None = None) -> LoadResult:
         """Run one load from the current state into a new run folder.
 
-        ``stop_after`` ("main") ends the run right after that write, as a
-        crash would, leaving an incomplete run behind. ``tag`` labels the
-        folder (letters and digits only).
+        ``stop_after`` is passed on to :func:`~gridmill.plans.ingest.ingest` and
+        leaves an incomplete run behind. ``tag`` labels the run (letters and digits only).
         """
         spark = self.feed.spark
         sources = self.sources()
         main, manifest = self.current()
         runs = self.runs()
-        seq = runs[-1][0] + 1 if runs else 0
-        folder = f"{self.root}/runs/{seq:06d}-{tag}-{uuid.uuid4().hex[:8]}"
+        name = f"{int(runs[-1].split('-')[0]) + 1 if runs else 0:06d}-{tag}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/runs/{name}"
 
-        def record(touched: list[tuple[str, str]]) -> None:
-            kept = [e for e in sources if (e[0], e[1]) not in set(touched)]
-            entries = kept + [(s, k, f"{folder}/main") for s, k in touched]
+        def record(touched: list[tuple[str, str, str]]) -> None:
+            kept = [s for s in sources if tuple(s[1:]) not in set(touched)]
+            entries = kept + [(name, *part) for part in touched]
             spark.createDataFrame(entries, SOURCES_SCHEMA).coalesce(1).write.parquet(f"{folder}/main_sources")
 
-        return ingest(self.feed, opts, folder, main=main, manifest_history=manifest, targets=targets,
-                      stop_after=stop_after, on_main_written=record)
+        result = ingest(self.feed, opts, folder, main=main, manifest_history=manifest, targets=targets,
+                        stop_after=stop_after, on_main_written=record, main_out=f"{self.root}/main/run={name}")
+        if result.recorded:
+            mark(spark, f"{folder}/complete")
+        return result

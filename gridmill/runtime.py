@@ -1,4 +1,4 @@
-"""Session settings, work folders and size-checked broadcasts.
+"""Session settings and work folders.
 
 The library works in UTC: file versions, load times and payload times are all
 instants, and their text forms end in ``Z``. Jobs pin the session time zone
@@ -14,12 +14,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Broadcast a derived side only when it has at most this many rows; beyond it
-# the join shuffles (and adaptive execution may still pick a broadcast from
-# runtime statistics).
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -42,24 +36,11 @@ def tune_for_skew(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate results.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without that setting gets a fresh temporary
-    folder; on a cluster the setting is required.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder; one of them must be set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running gridmill jobs")
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="gridmill-")
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
@@ -85,20 +66,6 @@ def write_and_reload(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     return reloaded.select(*df.columns)
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if its row count is proven at most ``limit``.
-
-    The count is taken on ``bound`` when given: a cheap frame with at least as
-    many rows as ``df`` (for example the list of tabs a per-tab frame is built
-    from). Otherwise ``df`` itself is counted, so it should be small, cached or
-    freshly written.
-    """
-    probe = df if bound is None else bound
-    if probe.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def run_timestamp(value) -> dt.datetime:
     """Normalise a run time (datetime or ISO text) to an aware UTC datetime."""
     if isinstance(value, str):
@@ -107,3 +74,26 @@ def run_timestamp(value) -> dt.datetime:
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     return value.astimezone(dt.timezone.utc)
+
+
+def _path(spark: SparkSession, path: str):
+    """A path and its filesystem, whichever store it names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, written last to say that a folder is complete."""
+    where, files = _path(spark, path)
+    files.create(where, False).close()
+
+
+def marked(spark: SparkSession, path: str) -> bool:
+    where, files = _path(spark, path)
+    return files.exists(where)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, sorted; none if it doesn't exist."""
+    where, files = _path(spark, path)
+    return sorted(st.getPath().getName() for st in files.listStatus(where)) if files.exists(where) else []

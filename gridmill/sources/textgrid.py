@@ -1,83 +1,30 @@
-"""Tabs exported as text (CSV of displayed values), read into the same grid shape as workbooks.
-
-Each export file holds one tab; its records are the sheet rows in order,
-starting at row 1. Cells come out as ``string`` cells holding the displayed
-text (an empty field is a ``none`` cell, and trailing empty fields are
-dropped), so the normal normalisation applies unchanged. A file is parsed
-whole by one task (CSV records may span lines), many files per task.
-"""
+"""Tabs delivered as displayed text: comma-separated exports, cut into rows and cells by Spark."""
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-GRID_SCHEMA = (
-    "file_id string, modified_time timestamp, tab_title string, row_number bigint, "
-    "cells array<struct<type:string,value:string,raw:string>>, error string"
-)
-
-
-def _read_exports(batch_rows: int):
-    def read(batches):
-        import csv
-        import io
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-        import pyarrow as pa
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
-        cell_type = pa.struct([("type", pa.string()), ("value", pa.string()), ("raw", pa.string())])
-        schema = pa.schema([
-            ("file_id", pa.string()), ("modified_time", pa.timestamp("us", tz="UTC")), ("tab_title", pa.string()),
-            ("row_number", pa.int64()), ("cells", pa.list_(cell_type)), ("error", pa.string()),
-        ])
-        buf = {n: [] for n in schema.names}
 
-        def flush():
-            out = pa.RecordBatch.from_pydict(dict(buf), schema=schema)
-            for v in buf.values():
-                v.clear()
-            return out
+def export_rows(content: Column) -> Column:
+    """The lines of an export; line breaks inside quotes don't end one."""
+    content = F.regexp_replace(content, "^﻿", "")
+    lines = F.regexp_extract_all(content, F.lit(rf'(?:{QUOTED}|[^"\r\n]++)*+(?:\r?\n|$)'), F.lit(0))
+    return F.transform(F.filter(lines, lambda line: F.length(line) > 0), lambda line: F.regexp_replace(line, r"\r?\n\z", ""))
 
-        for batch in batches:
-            for path, file_id, modified, title in zip(*[batch.column(i).to_pylist() for i in range(4)]):
-                local = path[len("file:"):] if path.startswith("file:") else path
-                try:
-                    with open(local, encoding="utf-8", newline="") as fh:
-                        records = list(csv.reader(io.StringIO(fh.read())))
-                    error = None
-                except Exception as exc:
-                    records, error = [], f"failed to read text export: {exc}"
-                if error is not None:
-                    records = [None]
-                for number, fields in enumerate(records, start=1):
-                    cells = None
-                    if fields is not None:
-                        while fields and fields[-1] == "":
-                            fields.pop()
-                        cells = [{"type": "string", "value": f, "raw": None} if f != "" else
-                                 {"type": "none", "value": None, "raw": None} for f in fields]
-                    buf["file_id"].append(file_id)
-                    buf["modified_time"].append(modified)
-                    buf["tab_title"].append(title)
-                    buf["row_number"].append(None if fields is None else number)
-                    buf["cells"].append(cells)
-                    buf["error"].append(error)
-                    if len(buf["file_id"]) >= batch_rows:
-                        yield flush()
-        if buf["file_id"]:
-            yield flush()
 
-    return read
+def row_cells(line: Column) -> Column:
+    """The cells of a line, without their quotes."""
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({QUOTED}|[^,]*+),"), F.lit(1))
+    return F.transform(cells, lambda c: F.when(
+        c.startswith('"'), F.replace(F.substring(c, 2, F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
 
 
-def scan_text_exports(exports: DataFrame, batch_rows: int = 4096) -> DataFrame:
-    """Grid rows of text exports (``path``, ``file_id``, ``modified_time``, ``tab_title`` per file)."""
-    return (
-        exports.select("path", "file_id", "modified_time", "tab_title")
-        .repartition("path")
-        .mapInArrow(_read_exports(batch_rows), GRID_SCHEMA)
-    )
+def text_grid(exports: DataFrame) -> DataFrame:
+    """(file_id, modified_time, tab_title, row_number, values) of every line of each export; repeated deliveries count once."""
+    once = exports.select("file_id", "modified_time", "tab_title", "content").dropDuplicates(["file_id", "modified_time", "tab_title"])
+    lines = once.select("file_id", "modified_time", "tab_title", F.posexplode(export_rows(F.col("content"))).alias("at", "line"))
+    return lines.select("file_id", "modified_time", "tab_title", (F.col("at") + 1).cast("long").alias("row_number"),
+                        row_cells(F.col("line")).alias("values"))

@@ -28,29 +28,14 @@ from pyspark.sql import functions as F
 from gridmill.feed import Feed, RunOptions
 from gridmill.plans.ingest import targets_for
 from gridmill.plans.store import LoadStore
-from gridmill.runtime import run_timestamp
+from gridmill.runtime import folders, mark, run_timestamp
 
 LISTING_COLUMNS = ("file_id", "folder_id", "name", "mime_type", "modified_time", "trashed", "size_bytes",
                    "md5_checksum", "sha256_checksum", "web_url", "listed_at")
 
 
-def _complete_folders(spark: SparkSession, parent: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of every ``batch=<id>-<attempt>`` folder under ``parent`` with a _SUCCESS marker."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(parent)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append((int(name[len("batch="):].split("-", 1)[0]), st.getPath().toString()))
-    return sorted(out)
-
-
 def committed_batches(spark: SparkSession, state: str) -> list[int]:
-    return sorted({b for b, _ in _complete_folders(spark, f"{state}/commits")})
+    return [int(name.split("-")[0]) for name in folders(spark, f"{state}/commits")]
 
 
 def newest_per_file(observations: DataFrame) -> DataFrame:
@@ -70,25 +55,25 @@ def apply_batch(feed: Feed, state: str, batch: DataFrame, batch_id: int) -> None
     spark = feed.spark
     if batch_id in committed_batches(spark, state):
         return
-    earlier = [f for b, f in _complete_folders(spark, f"{state}/observed") if b < batch_id]
     incoming = batch.select(*LISTING_COLUMNS)
-    seen = incoming if not earlier else spark.read.parquet(earlier[-1]).select(*LISTING_COLUMNS).unionByName(incoming)
-    attempt = uuid.uuid4().hex[:8]
-    observed_path = f"{state}/observed/batch={batch_id}-{attempt}"
-    newest_per_file(seen).write.parquet(observed_path)
-    newest = spark.read.parquet(observed_path)
+    earlier = [name for name in folders(spark, f"{state}/commits") if int(name.split("-")[0]) < batch_id]
+    if earlier:
+        # Every committed batch has its state, so only the newest is read.
+        incoming = spark.read.parquet(f"{state}/observed/{earlier[-1]}").select(*LISTING_COLUMNS).unionByName(incoming)
+    # A batch that runs again after a failure writes its state under a new name.
+    attempt = f"{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+    observed = f"{state}/observed/{attempt}"
+    newest_per_file(incoming).write.parquet(observed)
+    newest = spark.read.parquet(observed)
     latest = newest.agg(F.max("listed_at").alias("t")).first().t
     store = LoadStore(feed, f"{state}/store")
-    tag = f"b{batch_id}"
-    done = any(r[2] and r[3] == tag for r in store.runs())
-    if latest is not None and not done:
+    last, tag = store.last_complete(), f"b{batch_id}"
+    if latest is not None and (last is None or last.split("-")[1] != tag):
         # The run time of a batch is the latest listing it has seen: replaying
         # the same batch gives the same stamps.
         opts = RunOptions(run_ts=run_timestamp(latest), mode="delta")
         store.run(opts, tag=tag, targets=targets_for(feed, opts, newest))
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(
-        f"{state}/commits/batch={batch_id}-{attempt}"
-    )
+    mark(spark, f"{state}/commits/{attempt}")
 
 
 def start_refresh(feed: Feed, listings: DataFrame, state: str, available_now: bool = True):
@@ -101,13 +86,9 @@ def start_refresh(feed: Feed, listings: DataFrame, state: str, available_now: bo
     return writer.start()
 
 
-def listing_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Listing observations landing as Parquet files, read in file order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def listing_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
+    """Listing observations landing as Parquet files; all that are there at the start form one micro-batch."""
+    return spark.readStream.schema(schema).parquet(landing)
 
 
 def refreshed_main(feed: Feed, state: str) -> DataFrame:

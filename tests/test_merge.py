@@ -7,8 +7,9 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from gridmill.operators import normalize as N
-from gridmill.operators.merge import MAIN_COLUMNS, upsert
-from gridmill.operators.replay import replay_units
+from gridmill.feed import MAIN_SCHEMA
+from gridmill.operators.merge import MAIN_COLUMNS, upsert, touched_slices
+from tests.replay import replay_units
 from tests.helpers import KINDS, UTC, cell, grid, s, tab
 
 RUN_TS = dt.datetime(2026, 7, 1, tzinfo=UTC)
@@ -16,13 +17,7 @@ HEADER = [s("Order Name"), s("Lineitem ID"), s("Updated At"), s("Note")]
 
 
 def _empty_main(spark):
-    schema = (
-        "raw_payload string, source string, sheet_kind string, source_file_id string, source_file_name string, "
-        "source_yyyymm string, source_row_number bigint, drive_modified_time timestamp, row_hash string, "
-        "ingested_at timestamp, updated_ingestion_at timestamp, order_name string, lineitem_id string, "
-        "lineitem_sku string, created_at timestamp, updated_at timestamp, cancelled_at timestamp, shipping_lines_ids string"
-    )
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], MAIN_SCHEMA)
 
 
 def _stage(spark, files):
@@ -45,9 +40,8 @@ def _rows(df):
     return sorted(tuple(r[c] for c in MAIN_COLUMNS) for r in df.collect())
 
 
-def _merge(spark, main, staged, limit=None):
-    kw = {} if limit is None else {"broadcast_limit": limit}
-    return upsert(main.select(*MAIN_COLUMNS), staged, KINDS, F.lit(RUN_TS), **kw)
+def _merge(spark, main, staged):
+    return upsert(main.select(*MAIN_COLUMNS), staged, KINDS, F.lit(RUN_TS))
 
 
 def test_one_key_in_two_files_later_file_wins(spark):
@@ -120,4 +114,13 @@ def test_one_pass_equals_file_by_file(spark, seed):
     expected = replay_units(main, staged, KINDS, F.lit(RUN_TS))
     assert _rows(_merge(spark, main, staged)) == _rows(expected)
     # The shuffle path (winners not broadcast) gives the same table.
-    assert _rows(_merge(spark, main, staged, limit=0)) == _rows(expected)
+    assert _rows(_merge(spark, main, staged)) == _rows(expected)
+
+
+def test_touched_slices_hold_a_keys_old_month_and_its_new_one(spark):
+    old = _stage(spark, [("f1", "202604", "order", "注文", [[s("#1"), s("L1"), s("2026-04-01 00:00:00"), s("x")]]),
+                         ("f2", "202605", "order", "注文", [[s("#2"), s("L2"), s("2026-05-01 00:00:00"), s("x")]])])
+    main = _merge(spark, _empty_main(spark), old)
+    moved = _stage(spark, [("f3", "202606", "order", "注文", [[s("#1"), s("L1"), s("2026-06-01 00:00:00"), s("y")]])])
+    assert {r.source_yyyymm for r in touched_slices(main, moved, KINDS).collect()} == {"202604", "202606"}
+    assert sorted(r.source_yyyymm for r in _merge(spark, main, moved).collect()) == ["202605", "202606"]

@@ -112,3 +112,25 @@ def test_nonblank_test_agrees_with_canonical(spark):
     df = spark.createDataFrame(cells, "type string, value string, raw string").select(F.struct("type", "value", "raw").alias("c"))
     rows = df.select(canonical_cell(F.col("c")).alias("k"), nonblank_cell(F.col("c")).alias("n")).collect()
     assert [r.n for r in rows] == [r.k.canonical is not None or r.k.unsupported for r in rows]
+
+
+def test_large_integral_floats_keep_every_digit(spark):
+    from gridmill.functions.cells import float_text
+
+    values = [1e16, 1e23, -1e23, 2.0**63, 123456789e20, 8e37]
+    rows = spark.createDataFrame([(repr(v),) for v in values], "v string").select(float_text(F.col("v"))).collect()
+    assert [r[0] for r in rows] == [str(int(v)) for v in values]
+
+
+def test_text_exports_read_as_csv(spark):
+    import csv
+    import io
+
+    from gridmill.sources.textgrid import text_grid
+
+    # Made-up exports: quotes, line breaks in cells, CRLF, a byte-order mark, empty cells.
+    texts = ['a,"b,1","say ""hi"""\r\n,,\r\n"x\ny",2,\r\n', "\ufeffone,two\n\n3,4", '"' + "long, " * 5000 + '",end\n', ""]
+    exports = spark.createDataFrame([(str(i), None, "t", t) for i, t in enumerate(texts)], "file_id string, modified_time timestamp, tab_title string, content string")
+    got = {(r.file_id, r.row_number): r["values"] for r in text_grid(exports.union(exports)).collect()}
+    want = {(str(i), n): row or [""] for i, t in enumerate(texts) for n, row in enumerate(csv.reader(io.StringIO(t.removeprefix("\ufeff"), newline="")), 1)}
+    assert got == want
