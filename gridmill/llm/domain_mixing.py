@@ -12,18 +12,20 @@ chances and that history. Everything runs in Spark's own expressions.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.llm.tables import table
 from gridmill.runtime import new_run_folder, write_and_reload
 
-# The classifier learns from at most this many labelled documents, chosen by a hash of the id.
-SAMPLE_ROWS = 5_000
+# The classifier learns from about this many documents of each domain, chosen by a hash of the id; from all of a smaller one.
+DOMAIN_ROWS = 1_000
+# A domain's letter shares start from the common ones, which weigh as much as this many characters of its own.
+COMMON_WEIGHT = 1_000.0
 # Characters whose frequency tells the domains apart.
 MARKERS = 8
 # A text speaks for a domain like this many independent characters at most.
@@ -66,33 +68,59 @@ class DomainModel:
         return F.transform(F.transform(F.array(counts), scores), shares)[0]
 
 
+def choose_markers(share: np.ndarray, prior: np.ndarray, markers: int) -> list[int]:
+    """Columns of ``share`` (domains x letters) that together tell the domains apart best.
+
+    Two domains are mixed up in at most sqrt(prior * prior) * exp(-TRUST / 2 * distance)
+    of the texts, where each marker adds the squared difference of its shares'
+    roots to the distance. Each choice lowers the sum over all pairs the most, so
+    no domain's letters take every place while others are still mixed up.
+    """
+    roots = np.sqrt(share)
+    mixed_up = np.sqrt(np.outer(prior, prior))
+    np.fill_diagonal(mixed_up, 0.0)
+    left = lambda c: mixed_up * np.exp(-TRUST / 2 * np.subtract.outer(roots[:, c], roots[:, c]) ** 2)
+    chosen: list[int] = []
+    while len(chosen) < min(markers, share.shape[1]):
+        best = min((c for c in range(share.shape[1]) if c not in chosen), key=lambda c: left(c).sum())
+        mixed_up = left(best)
+        chosen.append(best)
+    return chosen
+
+
 def learn_domains(docs: DataFrame, domain: str, id_column: str = "doc_id", text_column: str = "text",
-                  sample_rows: int = SAMPLE_ROWS, markers: int = MARKERS) -> DomainModel:
+                  domain_rows: int = DOMAIN_ROWS, markers: int = MARKERS) -> DomainModel:
     """Learn from documents whose ``domain`` is known. Without any, all documents form one domain named ''."""
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
     labelled = docs.select(F.col(id_column).alias("id"), F.col(domain).cast("string").alias("domain"), F.col(text_column).alias("text")).filter(
         "domain is not null and id is not null")
-    rows = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
-    if not rows:
+    found = sorted(labelled.groupBy("domain").agg(F.count("*"), F.min(place)).collect())
+    if not found:
         return DomainModel(("",), (), (0.0,), ((),), (0.0,))
-    names = tuple(sorted(rows))
-    drawn = labelled.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    letters = labelled.join(F.broadcast(drawn), "id").select("domain", F.explode(F.split("text", "")).alias("letter"))
-    seen: dict[str, dict[str, int]] = {}
-    for name, letter, n in letters.filter("letter <> ''").groupBy("domain", "letter").count().filter("count >= 20").collect():
-        seen.setdefault(letter, {})[name] = n
-    total = {name: 1 + sum(of.get(name, 0) for of in seen.values()) for name in names}
-    share = {c: [(of.get(name, 0) + 0.5) / total[name] for name in names] for c, of in seen.items()}
-
-    def spread(c: str) -> float:
-        mean = sum(share[c]) / len(names)
-        return sum((s - mean) ** 2 for s in share[c]) / mean
-
-    chosen = tuple(sorted(share, key=lambda c: (-spread(c), c))[:markers])
-    log = lambda x: math.log(max(x, 1e-6))
+    names = [name for name, _, _ in found]
+    prior = np.array([rows for _, rows, _ in found], float)
+    prior /= prior.sum()
+    # The first place of a domain is always drawn, so that none is without a document.
+    drawn = F.map_from_arrays(F.lit(names), F.lit([max(first, (domain_rows << 40) // rows) for _, rows, first in found]))
+    letters = labelled.filter(place <= drawn[F.col("domain")]).select("domain", F.explode(F.split("text", "")).alias("letter"))
+    counts = letters.filter("letter <> ''").groupBy("domain", "letter").count().collect()
+    alphabet = sorted({letter for _, letter, _ in counts})
+    row, column = {name: i for i, name in enumerate(names)}, {letter: i for i, letter in enumerate(alphabet)}
+    seen = np.zeros((len(names), len(alphabet)))
+    for name, letter, n in counts:
+        seen[row[name], column[letter]] = n
+    # Shares of each domain sum to 1 over the alphabet; one with little text has nearly the common shares.
+    own = seen.sum(axis=1, keepdims=True)
+    common = (seen / np.maximum(own, 1)).T @ prior
+    common /= common.sum() or 1.0
+    share = (seen + COMMON_WEIGHT * common) / (own + COMMON_WEIGHT)
+    # Letters too rare to stand in a text's trusted part tell nothing.
+    usual = np.flatnonzero(share.max(axis=0, initial=0.0) * TRUST > 0.01)
+    chosen = usual[choose_markers(share[:, usual], prior, markers)] if len(usual) else usual
+    log = lambda x: np.log(np.maximum(x, 1e-6)).tolist()
     return DomainModel(
-        names, chosen, tuple(log(rows[n] / sum(rows.values())) for n in names),
-        tuple(tuple(log(share[c][i]) for c in chosen) for i in range(len(names))),
-        tuple(log(1 - sum(share[c][i] for c in chosen)) for i in range(len(names))))
+        tuple(names), tuple(alphabet[c] for c in chosen), tuple(log(prior)), tuple(tuple(log(of[chosen])) for of in share),
+        tuple(log(1 - share[:, chosen].sum(axis=1))))
 
 
 def tokens(text: Column) -> Column:

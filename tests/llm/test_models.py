@@ -76,3 +76,14 @@ def test_mixture_meets_its_targets(spark):
     assert all(r.rate >= 0 and abs(r.repeats - r.rate) < 1 for r in got) and len(got) == len(rows) + 6
     mixed = domain_mixing.apply_mixture(docs, targets=targets)
     assert all(r.repeats > 0 for r in mixed.collect()) and domain_mixing.mix_documents(corpus(spark, [])).count() == 0
+
+
+def test_rare_domains_leave_the_others_apart(spark):
+    rows, langs = _documents(600)
+    # Made-up texts: one language of a single document, one of two.
+    rare = {10: ("pl", "zażółć gęślą jaźń " * 5), 11: ("th", "ภาษาไทย " * 9), 12: ("th", "x")}
+    docs = corpus(spark, rows + [(i, t) for i, (_, t) in rare.items()], langs | {i: lang for i, (lang, _) in rare.items()})
+    got = domain_mixing.mix_documents(docs, targets={"en": 0.5, "de": 0.3, "fr": 0.2}).collect()
+    assert sum(r.domain == langs.get(r.doc_id) for r in got) > 0.95 * len(rows)
+    total = sum(r.tokens * r.rate for r in got)
+    assert abs(sum(r.tokens * r.rate for r in got if langs.get(r.doc_id) == "en") / total - 0.5) < 0.05
