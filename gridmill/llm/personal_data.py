@@ -11,7 +11,8 @@ Kinds of spans:
   ``phone`` (international, 9 to 15 digits);
 - ``url``: an address after ``http://``, ``https://`` or ``ftp://``;
 - ``account``: an identifier of 6 to 34 letters and digits, four digits at
-  least, that follows a cue such as ``IBAN`` or ``account number``.
+  least, that follows a cue such as ``IBAN`` or ``account number``. An IBAN with
+  right check digits has exactly its country's length.
 
 Spans count code points from 0, the end excluded. Spans of one kind never
 overlap; spans of different kinds may.
@@ -41,6 +42,12 @@ PHONE = DIGITS | frozenset(" ().-")
 URL_ENDS = frozenset(" \t\r\n\v\f\"'<>`")
 SCHEMES = ("http://", "https://", "ftp://")
 ACCOUNT_CUES = ("iban", "account number", "account no", "acct", "passport no", "passport number", "ssn", "tax id")
+# Letters and digits of an IBAN, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 Span = tuple[int, int]
 
@@ -124,20 +131,48 @@ def _cards(text: str, runs: list[Span]) -> Iterator[Span]:
             yield chain[0][0], chain[-1][1]
 
 
+def _iban(text: str, at: int) -> int | None:
+    """End of the IBAN that starts at ``at``, printed in groups or not; none if its check digits are wrong."""
+    left = IBAN_LENGTHS.get(text[at : at + 2].upper(), 0)
+    body, end = "", at
+    while left and end < len(text):
+        if text[end] in ALNUM:
+            body, left = body + text[end], left - 1
+        elif text[end] not in " -" or text[end - 1] not in ALNUM:
+            return None
+        end += 1
+    if not body or left or (end < len(text) and text[end] in ALNUM) or not DIGITS.issuperset(body[2:4]):
+        return None
+    return end if int("".join(str(int(c, 36)) for c in body[4:] + body[:4])) % 97 == 1 else None
+
+
 def _account(text: str, at: int) -> Span | None:
-    """The identifier after a cue that ends at ``at``: letters and digits, with further groups if they hold a digit."""
+    """The identifier after a cue that ends at ``at``: an IBAN, or else letters and digits with further groups.
+
+    Groups count while they hold a digit and the whole is no longer than an
+    identifier can be. The bank's letters may follow the first four characters.
+    """
     if at < len(text) and text[at] in ALNUM:
         return None
     while at < len(text) and text[at] in " .:#":
         at += 1
-    end = after = _run(text, at, ALNUM)
-    while after < len(text) and text[after] in " -":
-        after = _run(text, after + 1, ALNUM)
-        if DIGITS.isdisjoint(text[end:after]):
-            break
+    if end := _iban(text, at):
+        return at, end
+    found, after = None, _run(text, at, ALNUM)
+    end, size, digits = at, 0, 0
+    while True:
+        group = text[end:after].lstrip(" -")
+        more = sum(c in DIGITS for c in group)
+        bank = end == at + 4 and text[at : at + 2].isalpha() and len(group) == 4 and group.isupper()
+        size, digits = size + len(group), digits + more
+        if size > 34 or not (more or bank or end == at):
+            return found
         end = after
-    body = [c for c in text[at:end] if c in ALNUM]
-    return (at, end) if 6 <= len(body) <= 34 and sum(c in DIGITS for c in body) >= 4 else None
+        if size >= 6 and digits >= 4 and more:
+            found = at, end
+        if after >= len(text) or text[after] not in " -":
+            return found
+        after = _run(text, after + 1, ALNUM)
 
 
 def find(text: str) -> list[tuple[int, int, str]]:

@@ -48,6 +48,19 @@ def test_personal_data_is_masked_and_the_rest_kept(spark):
     assert found[10].spans == "email:7:22,phone:26:43,url:49:69" and found[1].spans == "" and found[10].n_phone == 1
 
 
+def test_account_numbers_are_found_whole():
+    # Made-up texts; the IBANs are the examples printed in their countries' descriptions, or have wrong check digits.
+    for before, account, after in [
+            ("IBAN ", "GB82 WEST 1234 5698 7654 32", ""), ("IBAN: ", "NL91 ABNA 0417 1643 00", " 250 EUR"),
+            ("iban ", "IE29AIBK93115212345678", ", thanks"), ("IBAN ", "DE89 3704 0044 0532 0130 00", " 17 18 19 20 21 22 23 24 25"),
+            ("IBAN ", "GB83 WEST 1234 5698 7654 32", " is mistyped"),
+            ("account number ", "12345678 1000 2000 3000 4000 5000 6000", " 7000 8000 9000"), ("passport no ", "AB 1234567", " and so on")]:
+        spans = [s for s in personal_data.find(before + account + after) if s[2] == "account"]
+        assert spans == [(len(before), len(before + account), "account")], account
+    for text in ("IBAN 1234 PLUS more", "account number " + "1" * 35, "IBAN", "IBAN GB82 WEST", "IBAN NL"):
+        assert "account" not in {s[2] for s in personal_data.find(text)}, text
+
+
 def _measured(text):
     words = re.findall("[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search("[^\x20\x09-\x0D]", x)]
