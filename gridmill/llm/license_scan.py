@@ -6,8 +6,9 @@ that lie inside a longer one are dropped, and of equal stretches the rule that
 comes first wins, so ``gnu lesser general public license`` isn't also reported
 as the general public license.
 
-Rules come from the licenses in ``LICENSES``, each in the four ways of
-``FORMS``, from the surest to the vaguest.
+Rules come from the names in ``LICENSES``, each in all ways of ``FORMS``, from
+the surest to the vaguest. The short names in ``IDENTIFIERS`` are also common
+words or letters, so they count in all ways but the last, which is a name alone.
 """
 
 from __future__ import annotations
@@ -22,30 +23,46 @@ from gridmill.llm.tables import table
 # How a license is stated: words around its name, and how sure a match is.
 FORMS = (
     ("spdx license identifier {}", 1.0),
+    # A further license of the same SPDX expression.
+    ("(?<=spdx license identifier .{{1,80}} )(?:or|and) {}", 1.0),
     ("(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}", 0.95),
     ("(?:licenses|licences|licence|license|legalcode) {}", 0.8),
     ("{}", 0.6),
 )
 
+# What stands between a license's name and its number, as in "version 2", "v2" or the notice that the GNU licenses ask for.
+VERSION = "(?: as published by the free software foundation(?: either)?)?(?: version| v)? v?"
+
 # Label, keyword and name of each license. Names are patterns over lower-case words; the keyword is a word of every match.
 LICENSES = (
     ("mit", "mit", "mit(?: license| licence)"),
     ("mit-0", "mit", "mit (?:no attribution|0)"),
     ("apache-1.1", "apache", "apache (?:software )?(?:license |licence )?(?:version )?1 1"),
     ("apache-2", "apache", "apache (?:software )?(?:license |licence )?(?:version |v)?2(?: 0)?"),
-    ("agpl-3", "affero", "(?:gnu )?affero general public licen[sc]e(?: version| v)? ?3?(?: 0)?"),
-    ("agpl-3", "agpl", "agpl (?:v)?3(?: 0)?(?: only| or later)?"),
-    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[sc]e(?: version| v)? 2(?: 1)?"),
-    ("lgpl-3", "lesser", "(?:gnu )?lesser general public licen[sc]e(?: version| v)? 3(?: 0)?"),
+    ("agpl-3", "affero", f"(?:gnu )?affero general public licen[sc]e{VERSION}3(?: 0)?"),
+    ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e"),
+    ("agpl-3", "agpl", "agpl (?:version )?v?3(?: 0)?(?: only| or later)?"),
+    ("agpl", "agpl", "agpl"),
+    ("agpl-3", "agplv3", "agplv3(?: only| or later)?"),
+    ("lgpl-2.1", "lesser", f"(?:gnu )?lesser general public licen[sc]e{VERSION}2(?: 1)?"),
+    ("lgpl-3", "lesser", f"(?:gnu )?lesser general public licen[sc]e{VERSION}3(?: 0)?"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e"),
-    ("lgpl-2", "library", "(?:gnu )?library general public licen[sc]e(?: version| v)?(?: 2)?"),
-    ("lgpl-2.1", "lgpl", "lgpl (?:v)?2(?: 1)?(?: only| or later)?"),
-    ("lgpl-3", "lgpl", "lgpl (?:v)?3(?: 0)?(?: only| or later)?"),
-    ("gpl-2", "general", "(?:gnu )?general public licen[sc]e(?: version| v)? 2(?: 0)?"),
-    ("gpl-3", "general", "(?:gnu )?general public licen[sc]e(?: version| v)? 3(?: 0)?"),
+    ("lgpl-2", "library", f"(?:gnu )?library general public licen[sc]e(?:{VERSION}2(?: 0)?)?"),
+    ("lgpl-2.1", "lgpl", "lgpl (?:version )?v?2 1(?: only| or later)?"),
+    ("lgpl-2", "lgpl", "lgpl (?:version )?v?2(?: 0)?(?: only| or later)?"),
+    ("lgpl-3", "lgpl", "lgpl (?:version )?v?3(?: 0)?(?: only| or later)?"),
+    ("lgpl", "lgpl", "lgpl"),
+    ("lgpl-2.1", "lgplv2", "lgplv2 1(?: only| or later)?"),
+    ("lgpl-2", "lgplv2", "lgplv2(?: only| or later)?"),
+    ("lgpl-3", "lgplv3", "lgplv3(?: only| or later)?"),
+    ("gpl-2", "general", f"(?:gnu )?general public licen[sc]e{VERSION}2(?: 0)?"),
+    ("gpl-3", "general", f"(?:gnu )?general public licen[sc]e{VERSION}3(?: 0)?"),
     ("gpl", "general", "(?:gnu )?general public licen[sc]e"),
     ("gpl-2", "gpl", "gpl (?:version )?(?:v)?2(?: 0)?(?: only| or later)?"),
     ("gpl-3", "gpl", "gpl (?:version )?(?:v)?3(?: 0)?(?: only| or later)?"),
+    ("gpl", "gpl", "gpl"),
+    ("gpl-2", "gplv2", "gplv2(?: only| or later)?"),
+    ("gpl-3", "gplv3", "gplv3(?: only| or later)?"),
     ("gfdl", "documentation", "(?:gnu )?free documentation licen[sc]e"),
     ("bsd-2", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)(?: licen[sc]e)?"),
     ("bsd-3", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?"),
@@ -53,29 +70,29 @@ LICENSES = (
     ("bsd", "bsd", "bsd licen[sc]e"),
     ("0bsd", "0bsd", "0bsd(?: licen[sc]e)?"),
     ("isc", "isc", "isc licen[sc]e"),
-    ("mpl-1.1", "mozilla", "mozilla public licen[sc]e(?: version| v)? 1(?: 1)?"),
-    ("mpl-2", "mozilla", "mozilla public licen[sc]e(?: version| v)? 2(?: 0)?"),
+    ("mpl-1.1", "mozilla", f"mozilla public licen[sc]e{VERSION}1(?: 1)?"),
+    ("mpl-2", "mozilla", f"mozilla public licen[sc]e{VERSION}2(?: 0)?"),
     ("mpl-2", "mpl", "mpl (?:v)?2(?: 0)?"),
-    ("epl-1", "eclipse", "eclipse public licen[sc]e(?: version| v)? 1(?: 0)?"),
-    ("epl-2", "eclipse", "eclipse public licen[sc]e(?: version| v)? 2(?: 0)?"),
+    ("epl-1", "eclipse", f"eclipse public licen[sc]e{VERSION}1(?: 0)?"),
+    ("epl-2", "eclipse", f"eclipse public licen[sc]e{VERSION}2(?: 0)?"),
     ("edl-1", "eclipse", "eclipse distribution licen[sc]e"),
-    ("cddl-1", "distribution", "common development and distribution licen[sc]e(?: version)?(?: 1 0)?"),
-    ("cpl-1", "common", "common public licen[sc]e(?: version)?(?: 1 0)?"),
+    ("cddl-1", "distribution", f"common development and distribution licen[sc]e(?:{VERSION}1 0)?"),
+    ("cpl-1", "common", f"common public licen[sc]e(?:{VERSION}1 0)?"),
     ("ms-pl", "microsoft", "microsoft public licen[sc]e"),
     ("ms-rl", "microsoft", "microsoft reciprocal licen[sc]e"),
-    ("artistic-1", "artistic", "artistic licen[sc]e(?: version)? 1(?: 0)?"),
-    ("artistic-2", "artistic", "artistic licen[sc]e(?: version)? 2(?: 0)?"),
-    ("boost-1", "boost", "boost software licen[sc]e(?: version)?(?: 1 0)?"),
+    ("artistic-1", "artistic", f"artistic licen[sc]e{VERSION}1(?: 0)?"),
+    ("artistic-2", "artistic", f"artistic licen[sc]e{VERSION}2(?: 0)?"),
+    ("boost-1", "boost", f"boost software licen[sc]e(?:{VERSION}1 0)?"),
     ("zlib", "zlib", "zlib(?: libpng)? licen[sc]e"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("postgresql", "postgresql", "postgresql licen[sc]e"),
-    ("python-2", "python", "python software foundation licen[sc]e(?: version)?(?: 2)?"),
-    ("php-3", "php", "php licen[sc]e(?: version)?(?: 3(?: 0[01]?)?)?"),
+    ("python-2", "python", f"python software foundation licen[sc]e(?:{VERSION}2)?"),
+    ("php-3", "php", f"php licen[sc]e(?:{VERSION}3(?: 0[01]?)?)?"),
     ("ruby", "ruby", "ruby licen[sc]e"),
     ("openssl", "openssl", "openssl licen[sc]e"),
-    ("ofl-1.1", "font", "(?:sil )?open font licen[sc]e(?: version)?(?: 1 1)?"),
-    ("eupl-1.2", "european", "european union public licen[sc]e(?: version| v)?(?: 1 2)?"),
+    ("ofl-1.1", "font", f"(?:sil )?open font licen[sc]e(?:{VERSION}1 1)?"),
+    ("eupl-1.2", "european", f"european union public licen[sc]e(?:{VERSION}1 2)?"),
     ("cecill", "cecill", "cecill(?: b| c)?(?: licen[sc]e)?"),
     ("odbl", "odbl", "odbl(?: 1 0)?"),
     ("odbl", "database", "open (?:data commons open )?database licen[sc]e"),
@@ -98,6 +115,38 @@ LICENSES = (
     ("all-rights-reserved", "reserved", "all rights reserved"),
 )
 
+# The same for names that only count where a license is announced. German "mit" means "with", often before an article.
+IDENTIFIERS = (
+    ("mit", "mit", "mit(?! (?:de[mnr]|eine[mnr]?|0|no attribution) )"),
+    ("bsd", "bsd", "bsd"),
+    ("isc", "isc", "isc"),
+    ("mpl-1.1", "mpl", "mpl v?1 1"),
+    ("epl-1", "epl", "epl v?1(?: 0)?"),
+    ("epl-2", "epl", "epl v?2(?: 0)?"),
+    ("edl-1", "edl", "edl v?1(?: 0)?"),
+    ("cddl-1", "cddl", "cddl(?: v?1 0)?"),
+    ("cpl-1", "cpl", "cpl(?: v?1 0)?"),
+    ("ms-pl", "ms", "ms pl"),
+    ("ms-rl", "ms", "ms rl"),
+    ("artistic-1", "artistic", "artistic 1(?: 0)?"),
+    ("artistic-2", "artistic", "artistic 2(?: 0)?"),
+    ("boost-1", "bsl", "bsl 1 0"),
+    ("zlib", "zlib", "zlib"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("python-2", "python", "python 2(?: 0)?"),
+    ("python-2", "psf", "psf(?: 2 0)?"),
+    ("php-3", "php", "php 3 0[01]?"),
+    ("ruby", "ruby", "ruby"),
+    ("openssl", "openssl", "openssl"),
+    ("ofl-1.1", "ofl", "ofl(?: 1 1)?"),
+    ("eupl-1.2", "eupl", "eupl(?: v?1 2)?"),
+    ("gfdl", "gfdl", "gfdl(?: v?1 [1-3])?"),
+    ("odc-by", "odc", "odc by(?: 1 0)?"),
+    ("pddl", "pddl", "pddl(?: 1 0)?"),
+)
+# What stands before an identifier that counts.
+ANNOUNCED = "(?:identifier|under|the|of|or|and|licenses|licences|licence|license|legalcode)"
+
 # Phrases that are always counted, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -113,15 +162,16 @@ def pattern(words: str) -> str:
 
 def signatures() -> list[tuple[str, str, str, list[tuple[int, float, str]]]]:
     """(label, keyword, name's pattern, rules) of each license; a rule is (rank, sureness, pattern), low ranks winning ties."""
+    known = [(*of, f"(?:{of[2]})", FORMS) for of in LICENSES] + [(*of, f"{ANNOUNCED} (?:{of[2]})", FORMS[:-1]) for of in IDENTIFIERS]
     return [
-        (label, f" {keyword} ", pattern(f"(?:{name})"),
-         [(form * len(LICENSES) + i, sure, pattern(text.format(f"(?:{name})"))) for form, (text, sure) in enumerate(FORMS)])
-        for i, (label, keyword, name) in enumerate(LICENSES)]
+        (label, f" {keyword} ", pattern(place),
+         [(form * len(known) + i, sure, pattern(text.format(f"(?:{name})"))) for form, (text, sure) in enumerate(forms)])
+        for i, (label, keyword, name, place, forms) in enumerate(known)]
 
 
 def mentions(words: Column) -> Column:
     """Whether a text holds any license's keyword, in any case; keywords are told apart by their first letter first."""
-    keywords = sorted({keyword for _, keyword, _ in LICENSES})
+    keywords = sorted({keyword for _, keyword, _ in LICENSES + IDENTIFIERS})
     branches = [f"{first}(?:{'|'.join(k[1:] for k in group)})" for first, group in groupby(keywords, lambda k: k[0])]
     return words.rlike(f" (?i:{'|'.join(branches)}) ")
 
@@ -212,7 +262,7 @@ def scan_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return found.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", listed(F.col("base")).alias("base_labels"),
         listed(F.concat("base", own)).alias("labels"),
-        F.greatest(F.when(F.col("n_base") > 0, F.lit(FORMS[1][1])).otherwise(F.lit(0.0)),
+        F.greatest(F.when(F.col("n_base") > 0, F.lit(FORMS[2][1])).otherwise(F.lit(0.0)),
                    F.coalesce(F.array_max(F.transform("kept", lambda k: k.sure)), F.lit(0.0))).alias("score"))
 
 

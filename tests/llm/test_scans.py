@@ -104,3 +104,38 @@ def test_licenses(spark):
     assert (got[13].labels, got[13].score) == ("gpl-3", 1.0)
     assert [(got[i].labels, got[i].n_base, got[i].score) for i in (14, 1, 2)] == [("", 0, 0.0)] * 3
     assert (got[1].n_words, got[5].n_words, got[6].n_words) == (0, 2, 40_000)
+
+
+STATEMENTS = {
+    "mit": "SPDX-License-Identifier: MIT|License: MIT|Licensed under MIT|Released under the MIT License.", "mit-0": "SPDX-License-Identifier: MIT-0",
+    "apache-1.1": "SPDX-License-Identifier: Apache-1.1", "apache-2": "Licensed under the Apache License, Version 2.0|License: Apache-2.0",
+    "agpl-3": "AGPLv3|SPDX-License-Identifier: AGPL-3.0-only|GNU Affero General Public License v3.0", "agpl": "GNU Affero General Public License",
+    "lgpl-2": "SPDX-License-Identifier: LGPL-2.0-only|GNU Library General Public License", "lgpl-2.1": "LGPL-2.1-or-later|LGPLv2.1+",
+    "lgpl-3": "LGPLv3|GNU Lesser General Public License v3", "lgpl": "Licensed under the LGPL",
+    "gpl-2": "GPLv2|License: GPL-2.0|the GNU General Public License as published by the Free Software Foundation; version 2",
+    "gpl-3": "GPLv3+|the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License",
+    "gpl": "Distributed under the terms of the GPL", "gfdl": "SPDX-License-Identifier: GFDL-1.3|GNU Free Documentation License",
+    "bsd-2": "License: BSD-2-Clause", "bsd-3": "SPDX-License-Identifier: BSD-3-Clause|3-Clause BSD License", "bsd-4": "License: BSD-4-Clause",
+    "bsd": "License: BSD|BSD license", "0bsd": "SPDX-License-Identifier: 0BSD", "isc": "SPDX-License-Identifier: ISC|the ISC License",
+    "mpl-1.1": "SPDX-License-Identifier: MPL-1.1", "mpl-2": "Mozilla Public License, v. 2.0|License: MPL-2.0",
+    "epl-1": "SPDX-License-Identifier: EPL-1.0|Eclipse Public License v1.0", "epl-2": "SPDX-License-Identifier: EPL-2.0|Eclipse Public License v2.0",
+    "edl-1": "Eclipse Distribution License v1.0", "cddl-1": "License: CDDL-1.0", "cpl-1": "License: CPL-1.0", "ms-pl": "License: MS-PL",
+    "ms-rl": "License: MS-RL", "artistic-1": "License: Artistic-1.0", "artistic-2": "SPDX-License-Identifier: Artistic-2.0|Artistic License 2.0",
+    "boost-1": "SPDX-License-Identifier: BSL-1.0|Boost Software License, Version 1.0", "zlib": "SPDX-License-Identifier: Zlib|zlib License",
+    "unlicense": "SPDX-License-Identifier: Unlicense", "wtfpl": "License: WTFPL", "postgresql": "License: PostgreSQL",
+    "python-2": "SPDX-License-Identifier: Python-2.0|License: PSF-2.0", "php-3": "SPDX-License-Identifier: PHP-3.01|PHP License v3.01",
+    "ruby": "SPDX-License-Identifier: Ruby", "openssl": "SPDX-License-Identifier: OpenSSL", "ofl-1.1": "SIL Open Font License, Version 1.1|License: OFL-1.1",
+    "eupl-1.2": "Licensed under the EUPL-1.2", "cecill": "License: CECILL-B", "odbl": "SPDX-License-Identifier: ODbL-1.0|Open Database License",
+    "odc-by": "License: ODC-By-1.0", "pddl": "License: PDDL-1.0", "cc0": "SPDX-License-Identifier: CC0-1.0", "cc-by": "CC BY 4.0",
+    "cc-by-sa": "Creative Commons Attribution-ShareAlike 4.0", "cc-by-nd": "License: CC-BY-ND-4.0", "cc-by-nc-sa": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
+    "public-domain": "released into the public domain", "all-rights-reserved": "All rights reserved.",
+    "apache-2,mit": "SPDX-License-Identifier: Apache-2.0 OR MIT|SPDX-License-Identifier: MIT OR Apache-2.0",
+    "": "Eine License mit der Option|a mit commit|zlib and python 2 under openssl|the isc",
+}
+
+
+def test_each_license_is_found_as_it_is_stated(spark):
+    rows = [(labels, text) for labels, texts in STATEMENTS.items() for text in texts.split("|")]
+    got = license_scan.scan_documents(corpus(spark, [(i, f"# x\n# {text}\n\nimport y") for i, (_, text) in enumerate(rows)])).collect()
+    wrong = {rows[r.doc_id][1]: r.labels for r in got if r.labels != rows[r.doc_id][0]}
+    assert not wrong and len(got) == len(rows)
