@@ -674,7 +674,7 @@ def text_grid_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging after loading the full run's units one at a time, replacing it each time."""
+    """What staging holds after the full run's last unit: that unit's rows, picked from the staging of all units."""
     c = _checks(spark, folder, "full")
     order = {k: i for i, k in enumerate(c.feed.spec.kind_order)}
     rank = F.create_map(*[x for k, i in order.items() for x in (F.lit(k), F.lit(i))])
