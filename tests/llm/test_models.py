@@ -80,6 +80,8 @@ def test_mixture_meets_its_targets(spark):
 
 def test_rare_domains_leave_the_others_apart(spark):
     rows, langs = _documents(600)
+    # Signs that all languages share, each rarely, tell nothing.
+    rows = [(i, f'{t} ()+-@="9') for i, t in rows]
     # Made-up texts: one language of a single document, one of two.
     rare = {10: ("pl", "zażółć gęślą jaźń " * 5), 11: ("th", "ภาษาไทย " * 9), 12: ("th", "x")}
     docs = corpus(spark, rows + [(i, t) for i, (_, t) in rare.items()], langs | {i: lang for i, (lang, _) in rare.items()})
