@@ -1,7 +1,8 @@
 """Normalisation of decoded sheet rows into staged rows.
 
-Per tab version the header row (row 1) becomes column names: snake case,
-repeats suffixed ``_2``, ``_3``..., the rightmost of equal names winning.
+Per tab version the header row (row 1, up to its last non-empty cell) becomes
+column names: snake case, repeats suffixed ``_2``, ``_3``..., the rightmost of
+equal names winning.
 Every data row then maps its canonical cell values onto those names, drops
 blank rows (row numbers keep their gaps), gets the seven lineage values, a
 SHA-256 fingerprint and the JSON payload.
@@ -90,9 +91,17 @@ def rows_of_tabs(sheet_rows: DataFrame, tabs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- headers
 
 
+def header_width(cells: Column) -> Column:
+    """Number of header cells: empty cells at the end of the row are not part of the header."""
+    filled = F.transform(cells, lambda c, i: F.when((c["type"] != "none") & c["value"].isNotNull(), i + 1))
+    return F.coalesce(F.array_max(filled), F.lit(0))
+
+
 def header_cells(rows: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per header cell of each tab version: position, header, base, final, shadowed.
 
+    Empty cells at the end of the row get no name; those further left do.
+
     ``base`` is the snake-case name; the n-th repeat of a base (n >= 2) gets
     ``_n`` (counting by base only, so suffixes may collide); ``shadowed``
     marks a position whose final name reappears further right (the right one
@@ -100,7 +109,7 @@ def header_cells(rows: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
     numbered with window functions: small data, each name computed once.
     """
     cells = rows.filter(F.col("row_number") == 1).select(
-        *TAB_KEY, F.posexplode("cells").alias("p", "c")
+        *TAB_KEY, F.posexplode(F.slice("cells", F.lit(1), header_width(F.col("cells")))).alias("p", "c")
     ).select(
         *TAB_KEY,
         (F.col("p") + 1).cast("int").alias("position"),

@@ -203,9 +203,9 @@ def _all_tabs(feed: Feed) -> DataFrame:
 
 def drop_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Non-blank data rows of every tab version (row numbers keep their gaps)."""
-    feed = _feed(spark, folder)
-    rows = _all_rows(feed).filter(F.col("row_number") >= 2)
-    return rows.filter(N.has_content(F.col("cells"))).select(*N.ROW_KEY)
+    rows = _feed(spark, folder).sheet_rows.filter(F.col("row_number") >= 2)
+    # Copies have equal cells, so the cells are judged first and only the keys are shuffled.
+    return rows.filter(N.has_content(F.col("cells"))).select(*N.ROW_KEY).distinct()
 
 
 def align_ragged_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ WITH headers AS (
 ), header_cells AS (
   SELECT file_id, modified_time, tab_title, i AS position, cells[i].value AS header
   FROM headers, generate_series(1, len(cells)) AS g(i)
+  -- Empty cells at the end of the row are no header cells.
+  WHERE len(list_filter(cells[i:], lambda c: c.type <> 'none' AND c.value IS NOT NULL)) > 0
 ), based AS (
   SELECT *, coalesce(
       nullif(trim(regexp_replace(lower(trim(coalesce(header, ''),

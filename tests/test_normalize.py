@@ -132,6 +132,27 @@ def test_header_dedupe_cells(spark):
     assert [c.shadowed for c in cells2] == [False, True, False]
 
 
+def test_empty_cells_end_the_header(spark):
+    none = cell("none", None)
+    rows = [
+        [s("Order Name"), none, s("Lineitem ID"), s("Lineitem SKU"), none, cell("string", None)],
+        [s("pTa-1"), s("mid"), s("100"), s("SKU-1"), s("past"), none],
+        [none, none, none, none, s("only past the header")],
+    ]
+    out = _staged(spark, rows)
+    assert [json.loads(r.raw_payload) for r in out] == [
+        {"order_name": "pTa-1", "unnamed": "mid", "lineitem_id": "100", "lineitem_sku": "SKU-1"},
+        {"order_name": None, "unnamed": None, "lineitem_id": None, "lineitem_sku": None},
+    ]
+    names = N.header_cells(grid(spark, rows)).orderBy("position").collect()
+    assert [n.final for n in names] == ["order_name", "unnamed", "lineitem_id", "lineitem_sku"]
+    # The fingerprint covers named columns only: the documented example keeps its hash with empty cells behind its header.
+    golden = [[s("Order Name"), s("Lineitem ID"), s("Lineitem SKU"), none, none], [s("pTa-1"), s("100"), s("SKU-1"), s("x")]]
+    assert _staged(spark, golden)[0].row_hash == GOLDEN_HASH
+    # A header row of empty cells names nothing; its rows still count.
+    assert [r.raw_payload for r in _staged(spark, [[none, none], [s("x")]])] == ["{}"]
+
+
 def test_session_time_zone_is_utc(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert spark.range(1).select(F.lit(1)).count() == 1
