@@ -7,6 +7,7 @@ tests compare the two.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,7 +17,8 @@ def _load() -> dict[str, str]:
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return out
+    # A query's name in braces, alone on its line, stands for that query.
+    return {name: re.sub(r"(?m)^  \{(\w+)\}$", lambda m: out[m[1]], sql) for name, sql in out.items()}
 
 
 ORACLE_SQL: dict[str, str] = _load()

@@ -21,6 +21,7 @@ from gridmill.feed import STATE_SCHEMAS, Feed, RunOptions, open_feed
 from gridmill.operators import audit as A
 from gridmill.operators import keys as K
 from gridmill.operators import normalize as N
+from gridmill.operators import versions as V
 from gridmill.operators.manifest import (
     MANIFEST_COLUMNS,
     UNIT_KEY,
@@ -306,6 +307,26 @@ def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ workbook versions
+
+
+def workbook_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that each re-save of a workbook added, removed or edited, with the columns that differ."""
+    feed = _feed(spark, folder)
+    run = new_run_folder(spark, "workbook_version_changes")
+    return V.version_changes(feed.sheet_rows, feed.kinds_df(), lambda df, name: write_and_reload(df, f"{run}/{name}"), feed.spec)
+
+
+def vanished_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Main rows whose order line is gone from the newest version of their workbook; loads never delete them."""
+    feed = _feed(spark, folder)
+    planned = write_and_reload(I.plan_units(feed, _opts(feed, "full")), f"{new_run_folder(spark, 'vanished_rows')}/plan")
+    units = I.read_units(planned)
+    tabs = I.unit_tabs(units)
+    lines = V.order_lines(N.rows_of_tabs(feed.sheet_rows, tabs), tabs, feed.spec)
+    return V.vanished_rows(feed.main_rows, units, lines)
+
+
 # ------------------------------------------------------------------ staging JSON lines
 
 
