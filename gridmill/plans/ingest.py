@@ -148,16 +148,8 @@ def unit_tabs(units: DataFrame) -> DataFrame:
     )
 
 
-def stage(feed: Feed, units: DataFrame, run_ts: Column, rows: DataFrame | None = None) -> DataFrame:
-    """Normalised rows of the given units (not yet written), stamped with the run time.
-
-    ``rows`` are the distinct sheet rows of the units' tabs; by default they
-    are read from the feed. Callers that write the result pass them
-    persisted, so the header pass and the data pass share one scan.
-    """
-    tabs = unit_tabs(units)
-    rows = rows if rows is not None else rows_of_tabs(feed.sheet_rows, tabs)
-    staged = normalize(rows, tabs, feed.spec)
+def stamped(staged: DataFrame, run_ts: Column, *others: str) -> DataFrame:
+    """Staging records of normalised rows, stamped with the run time, plus any ``others`` of their columns."""
     return staged.select(
         *[
             run_ts.alias(c) if c == "ingested_at"
@@ -165,10 +157,16 @@ def stage(feed: Feed, units: DataFrame, run_ts: Column, rows: DataFrame | None =
             else F.col(c)
             for c in STAGING_COLUMNS
         ],
-        *_STAGED_EXTRA,
+        *others,
     )
 
 
+def stage(feed: Feed, units: DataFrame, run_ts: Column) -> DataFrame:
+    """Normalised rows of the given units (not yet written), stamped with the run time."""
+    tabs = unit_tabs(units)
+    return stamped(normalize(rows_of_tabs(feed.sheet_rows, tabs), tabs, feed.spec), run_ts, *_STAGED_EXTRA)
+
+
 def write_staging(feed: Feed, units: DataFrame, run_ts: Column, path: str) -> DataFrame:
     """Stage the units and write the staging set once; returns it read back."""
     return write_and_reload(stage(feed, units, run_ts), path)
@@ -230,12 +228,13 @@ def in_slices(slices: list[tuple[str, str, str]]) -> Column:
 
 def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None,
            manifest_history: DataFrame | None = None, targets: DataFrame | None = None,
-           stop_after: str | None = None, on_main_written=None, main_out: str | None = None) -> LoadResult:
+           stop_after: str | None = None, on_main_written=None, main_out: str | None = None, create: bool = False) -> LoadResult:
     """Run one load (``opts.mode`` delta or full) and write main, then the manifest, under ``out``.
 
     ``main`` and ``manifest_history`` default to the feed's tables, or to empty
     ones where a first load finds none; the manifest may be a history (several
-    writes per key) or a current table. Only the months of main that the load
+    writes per key) or a current table. ``create`` writes both even if there is
+    nothing to put in them, for a first load. Only the months of main that the load
     can change are merged and written (to ``main_out``, by default
     ``out/main``); the returned main is those plus the untouched rest of the
     input. ``on_main_written`` is called with the touched slices after main is
@@ -255,7 +254,7 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
     # Steps that several others read are written once; nothing stays cached.
     planned = write_and_reload(plan_units(feed, opts, targets, history), f"{out}/plan")
     staging, gate, groups, stats = (spark.createDataFrame([], s) for s in (_STAGED_SCHEMA, _GATE_SCHEMA, _GROUPS_SCHEMA, _STATS_SCHEMA))
-    if planned.filter(F.col("recorded")).isEmpty():
+    if not create and planned.filter(F.col("recorded")).isEmpty():
         # Nothing to load or record: the current tables stay as they are.
         return LoadResult(main, latest_manifest_record(history), outcomes(planned, stats, gate), staging, planned, gate, groups, recorded=False)
 
@@ -275,10 +274,12 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
     new_main = main
     if touched:
         merged = upsert(main.filter(in_slices(touched)), loadable, kinds, run_ts)
-        # Gathered by slice, each task writes few, large files; a very large slice is split by order.
-        merged = merged.repartitionByRange(*SLICE_COLUMNS, "order_name")
+        # Gathered by slice, each task writes few, large files; Spark splits a very large slice by its measured size.
+        merged = merged.hint("rebalance", *SLICE_COLUMNS)
         written_main = write_and_reload(merged, main_out or f"{out}/main", SLICE_COLUMNS)
         new_main = written_main.unionByName(main.filter(~in_slices(touched)))
+    elif create:
+        new_main = write_and_reload(main, main_out or f"{out}/main")
     stopped("main")
     if on_main_written is not None:
         on_main_written(touched)
@@ -294,20 +295,40 @@ def dry_run(feed: Feed, opts: RunOptions, out: str) -> DataFrame:
     Returns one row per unit read (no read failure, no time cell) with its
     decision and staged row count (0 for a header-only tab).
     """
-    from gridmill.sources.jsonl import write_staging_jsonl
+    from gridmill.sources.jsonl import UNIT_FOLDERS, write_staging_jsonl
 
-    run_ts = F.lit(run_timestamp(opts.run_ts))
     planned = write_and_reload(plan_units(feed, opts), f"{out}/plan")
     units = read_units(planned)
-    staged = write_staging(feed, units, run_ts, f"{out}/staged")
-    stats = unit_stats(staged)
-    ok = stats.filter(F.col("has_time") == 0).select(*UNIT_KEY)
-    write_staging_jsonl(staged.join(ok, list(UNIT_KEY), "left_semi"), f"{out}/jsonl")
-    with_counts = units.join(stats, list(UNIT_KEY), "left").filter(F.coalesce(F.col("has_time"), F.lit(0)) == 0)
-    return with_counts.select(
-        "source", "sheet_kind", "source_file_id", "source_yyyymm", "decision",
-        F.coalesce(F.col("staged_rows"), F.lit(0)).cast("bigint").alias("row_count"),
-    )
+    counts = write_staging_jsonl(stage(feed, units, F.lit(run_timestamp(opts.run_ts))), units.select(*UNIT_FOLDERS), f"{out}/jsonl")
+    return units.join(counts, list(UNIT_FOLDERS)).select(
+        "source", "sheet_kind", "source_file_id", "source_yyyymm", "decision", F.col("rows_written").alias("row_count"))
+
+
+def stage_one_by_one(feed: Feed, opts: RunOptions, out: str) -> DataFrame:
+    """A staging area that only ever holds the unit staged last, as it is after the run's last unit.
+
+    Units go in order of month, file and kind, and each replaces all that the area
+    holds, also if it has no rows. A unit that can't be read or encoded leaves the area
+    as it was. Since whatever earlier workbooks leave is replaced, the work starts
+    at the last workbook, and with the one before it only if none of its units gets
+    that far.
+    """
+    units = read_units(write_and_reload(plan_units(feed, opts), f"{out}/plan"))
+    place = F.struct("source_yyyymm", "source_file_id")
+    area, before = f"{out}/staging", F.lit(True)
+    while (last := units.filter(before).agg(F.max(place).alias("last")).first().last) is not None:
+        number = F.lit(last.source_file_id)
+        workbook = units.filter(F.col("source_file_id") == number)
+        kinds = {row.sheet_kind for row in workbook.select("sheet_kind").collect()}
+        staged = write_and_reload(stage(feed, workbook, F.lit(run_timestamp(opts.run_ts))), f"{out}/workbooks/{last.source_yyyymm}-{last.source_file_id}")
+        timed = {row.sheet_kind for row in staged.filter("has_time").select("sheet_kind").distinct().collect()}
+        ready = [k.sheet_kind for k in feed.kinds if k.sheet_kind in kinds - timed]
+        for kind in ready:
+            staged.filter(F.col("sheet_kind") == kind).select(*STAGING_COLUMNS).write.mode("overwrite").parquet(area)
+        if ready:
+            return feed.spark.read.schema(staged.select(*STAGING_COLUMNS).schema).parquet(area)
+        before = place < F.struct(F.lit(last.source_yyyymm).alias("source_yyyymm"), number.alias("source_file_id"))
+    return feed.spark.createDataFrame([], STAGING_SCHEMA)
 
 
 def run_report(planned: DataFrame, result: DataFrame, staging: DataFrame, kinds) -> DataFrame:

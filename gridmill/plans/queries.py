@@ -43,9 +43,10 @@ from gridmill.operators.targets import (
     target_versions,
 )
 from gridmill.plans import ingest as I
+from gridmill.plans.convert import Conversion, convert_tabs
 from gridmill.runtime import new_run_folder, run_timestamp, write_and_reload
 from gridmill.sources.catalog import file_catalog_scan as _file_catalog_scan
-from gridmill.sources.jsonl import load_staging_jsonl, write_staging_jsonl
+from gridmill.sources.jsonl import load_staging_jsonl
 from gridmill.sources.textgrid import text_grid
 
 
@@ -256,18 +257,7 @@ def staging_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Every normalised row as a staging record (payload JSON, envelope, load time)."""
     feed = _feed(spark, folder)
     run_ts = F.lit(I.default_run_ts(feed))
-    return _envelope(_version_staging(feed), run_ts)
-
-
-def _envelope(staged: DataFrame, run_ts) -> DataFrame:
-    return staged.select(
-        *[
-            run_ts.alias(c) if c == "ingested_at"
-            else F.lit(None).cast("timestamp").alias(c) if c == "updated_ingestion_at"
-            else F.col(c)
-            for c in N.STAGING_COLUMNS
-        ]
-    )
+    return I.stamped(_version_staging(feed), run_ts)
 
 
 def promote_typed_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,52 +320,36 @@ def vanished_rows(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ staging JSON lines
 
 
-def _convertible(feed: Feed, run: str) -> DataFrame:
-    """Staged rows of every version's tabs, written once under ``run``, less versions/tabs with read errors or time cells."""
-    staged = write_and_reload(_version_staging(feed), f"{run}/staged")
-    errors = feed.read_errors.select(
-        F.col("file_id").alias("source_file_id"), F.col("modified_time").alias("drive_modified_time"), "stage", "tab_title"
-    )
-    whole = errors.filter(F.col("stage").isin("inspect", "export")).select("source_file_id", "drive_modified_time").distinct()
-    tab = errors.filter(F.col("stage") == "tab").select("source_file_id", "drive_modified_time", "tab_title").distinct()
-    kinds = feed.kinds_df().select("sheet_kind", "tab_title")
-    tab_kinds = tab.join(kinds, "tab_title").select("source_file_id", "drive_modified_time", "sheet_kind")
-    unit = ["source_file_id", "drive_modified_time", "sheet_kind"]
-    timed = staged.filter("has_time").select(*unit).distinct()
-    return (
-        staged.join(whole, ["source_file_id", "drive_modified_time"], "left_anti")
-        .join(tab_kinds, unit, "left_anti")
-        .join(timed, unit, "left_anti")
-    )
+def _converted(spark: SparkSession, folder: str, job: str) -> Conversion:
+    """JSON lines of every version's tabs, less those of versions or tabs with read errors."""
+    feed = _feed(spark, folder)
+    errors = feed.read_errors.select("file_id", "modified_time", "stage", "tab_title")
+    whole = errors.filter(F.col("stage").isin("inspect", "export")).select("file_id", "modified_time")
+    single = errors.filter(F.col("stage") == "tab").select(*N.TAB_KEY)
+    tabs = _lineage_tabs(feed).join(whole, ["file_id", "modified_time"], "left_anti").join(single, list(N.TAB_KEY), "left_anti")
+    # Most files lack some of the four tabs in some versions: only tabs that have rows are listed for conversion.
+    tabs = tabs.join(feed.sheet_rows.select(*N.TAB_KEY), list(N.TAB_KEY), "left_semi")
+    return convert_tabs(feed.sheet_rows, tabs, F.lit(I.default_run_ts(feed)), new_run_folder(spark, job), feed.spec)
 
 
 def workbooks_to_jsonl(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert every version's tabs to staging JSON lines (no manifest); returns the records."""
-    feed = _feed(spark, folder)
-    run = new_run_folder(spark, "workbooks_to_jsonl")
-    records = _envelope(_convertible(feed, run), F.lit(I.default_run_ts(feed)))
-    write_staging_jsonl(records, f"{run}/jsonl")
-    return records
+    """Convert every version's tabs to staging JSON lines (no manifest); returns the records.
+
+    The number of rows of each tab is in the report stored beside the lines.
+    """
+    return _converted(spark, folder, "workbooks_to_jsonl").records
 
 
 def staging_jsonl_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Write staging JSON lines per tab and report the rows written per tab."""
-    feed = _feed(spark, folder)
-    run = new_run_folder(spark, "staging_jsonl_sink")
-    records = _envelope(_convertible(feed, run), F.lit(I.default_run_ts(feed)))
-    write_staging_jsonl(records, f"{run}/jsonl")
-    return records.groupBy("source_file_id", "drive_modified_time", "sheet_kind").agg(
-        F.count(F.lit(1)).alias("rows_written")
-    )
+    """Write staging JSON lines per tab and report the rows written per tab that has any."""
+    report = _converted(spark, folder, "staging_jsonl_sink").report
+    return report.filter("rows_written > 0").select("source_file_id", "drive_modified_time", "sheet_kind", "rows_written")
 
 
 def staging_jsonl_load(spark: SparkSession, folder: str) -> DataFrame:
     """Write staging JSON lines, then load them back under the staging schema (validated)."""
-    feed = _feed(spark, folder)
-    run = new_run_folder(spark, "staging_jsonl_load")
-    records = _envelope(_convertible(feed, run), F.lit(I.default_run_ts(feed)))
-    write_staging_jsonl(records, f"{run}/jsonl")
-    return load_staging_jsonl(spark, f"{run}/jsonl", f"{run}/staging")
+    written = _converted(spark, folder, "staging_jsonl_load").path
+    return load_staging_jsonl(spark, written, f"{written}-staging")
 
 
 # ------------------------------------------------------------------ load checks (full work list)
@@ -668,12 +642,7 @@ def first_load(spark: SparkSession, folder: str) -> DataFrame:
     feed = _feed(spark, folder)
     run = new_run_folder(spark, "first_load")
     main, manifest = (spark.createDataFrame([], STATE_SCHEMAS[t]) for t in ("main_rows", "manifest_history"))
-    result = I.ingest(feed, _opts(feed, "delta"), run, main=main, manifest_history=manifest)
-    if not result.recorded:
-        # Nothing to load: both tables are created all the same.
-        write_and_reload(manifest, f"{run}/manifest")
-        return write_and_reload(main, f"{run}/main")
-    return result.main
+    return I.ingest(feed, _opts(feed, "delta"), run, main=main, manifest_history=manifest, create=True).main
 
 
 def order_line_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -695,14 +664,6 @@ def text_grid_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """What staging holds after the full run's last unit: that unit's rows, picked from the staging of all units."""
-    c = _checks(spark, folder, "full")
-    order = {k: i for i, k in enumerate(c.feed.spec.kind_order)}
-    rank = F.create_map(*[x for k, i in order.items() for x in (F.lit(k), F.lit(i))])
-    # Units whose rows reach staging: read without failure and encodable.
-    timed = c.stats.filter(F.col("has_time") == 1).select(*UNIT_KEY)
-    units = I.read_units(c.planned).join(timed, list(UNIT_KEY), "left_anti").select(
-        *UNIT_KEY, "source_yyyymm", F.try_element_at(rank, F.col("sheet_kind")).alias("kind_rank")
-    )
-    last = units.orderBy(F.col("source_yyyymm").desc(), F.col("source_file_id").desc(), F.col("kind_rank").desc()).limit(1)
-    return c.staging.join(last.select(*UNIT_KEY), list(UNIT_KEY), "left_semi").select(*N.STAGING_COLUMNS)
+    """What a staging area that each unit replaces holds after a full run's last unit."""
+    feed = _feed(spark, folder)
+    return I.stage_one_by_one(feed, _opts(feed, "full"), new_run_folder(spark, "staging_replace"))

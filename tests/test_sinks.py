@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import hashlib
 import json
 import os
 
@@ -34,12 +35,17 @@ def _records(spark):
 def test_jsonl_lines_are_canonical_and_round_trip(spark, tmp_path):
     records = _records(spark)
     out = str(tmp_path / "jsonl")
-    seen = write_staging_jsonl(records, out)
+    unit = ("source_file_id", "drive_modified_time", "sheet_kind")
+    tabs = records.select(*unit).union(records.select(F.lit("empty"), F.lit(RUN_TS), F.lit("order"))).distinct()
+    counts = write_staging_jsonl(records, tabs, out)
     lines = []
     for f in glob.glob(os.path.join(out, "**", "part-*"), recursive=True):
         with open(f, encoding="utf-8") as fh:
             lines += [line.rstrip("\n") for line in fh if line.strip()]
-    assert len(lines) == 2 == seen.get["rows"]
+    assert len(lines) == 2
+    modified = dt.datetime(2026, 6, 2, 1, 2, 3, 4)
+    assert sorted(map(tuple, counts.collect())) == [("empty", RUN_TS.replace(tzinfo=None), "order", 0), ("file-1", modified, "order", 2)]
+    assert len(glob.glob(os.path.join(out, "**", "part-*"), recursive=True)) == 2
     for line in lines:
         obj = json.loads(line)
         assert line == json.dumps(obj, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
@@ -51,6 +57,31 @@ def test_jsonl_lines_are_canonical_and_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, records.collect()))
 
 
+def test_tabs_convert_alone_under_the_callers_lineage(spark, tmp_path):
+    from gridmill.plans.convert import convert_tabs
+
+    header = [s("Order Name"), s("Source"), s("Lineitem ID")]
+    rows = grid(spark, [header, [s("#1"), s("their shop"), s("10")], None, [s("#2"), s(""), s("20")]])
+    rows = rows.unionByName(rows).unionByName(grid(spark, [header], title="出荷"))
+    # A made-up tab with a time of day, which can't be encoded.
+    rows = rows.unionByName(grid(spark, [header, [cell("time", "12:00:00"), s("x"), s("y")], [s("#3"), s("x"), s("y")]], title="キャンセル"))
+    named = {"source": "manual", "name": "upload", "month": "202606"}
+    tabs = tab(spark, **named)
+    for kind, title in (("shipping", "出荷"), ("cancel", "キャンセル"), ("expired", "期限切れ")):
+        tabs = tabs.unionByName(tab(spark, title=title, kind=kind, **named))
+    done = convert_tabs(rows, tabs, F.lit(RUN_TS), str(tmp_path / "out"))
+    assert {(r.sheet_kind, r.rows_written, r.error_message) for r in done.report.collect()} == {
+        ("order", 2, None), ("shipping", 0, None), ("cancel", None, "unsupported cell value: time of day"), ("expired", None, "tab not found")}
+    records = sorted(done.records.collect(), key=lambda r: r.source_row_number)
+    assert [(r.source, r.source_file_name, r.source_row_number, json.loads(r.raw_payload)) for r in records] == [
+        ("manual", "upload", 2, {"order_name": "#1", "lineitem_id": "10"}), ("manual", "upload", 4, {"order_name": "#2", "lineitem_id": "20"})]
+    full = {**json.loads(records[0].raw_payload), "source": "manual", "sheet_kind": "order", "source_file_id": "file-1", "source_file_name": "upload",
+            "source_yyyymm": "202606", "source_row_number": "2", "drive_modified_time": "2026-06-02T00:00:00Z"}
+    text = json.dumps(full, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    assert records[0].row_hash == hashlib.sha256(text.encode()).hexdigest()
+    assert len(glob.glob(os.path.join(done.path, "**", "part-*"), recursive=True)) == 2
+
+
 def test_jsonl_load_rejects_bad_lines(spark, tmp_path):
     out = tmp_path / "bad"
     out.mkdir()

@@ -128,9 +128,22 @@ def test_text_exports_read_as_csv(spark):
 
     from gridmill.sources.textgrid import text_grid
 
-    # Made-up exports: quotes, line breaks in cells, CRLF, a byte-order mark, empty cells.
-    texts = ['a,"b,1","say ""hi"""\r\n,,\r\n"x\ny",2,\r\n', "\ufeffone,two\n\n3,4", '"' + "long, " * 5000 + '",end\n', ""]
+    # Made-up exports: quotes, line breaks in cells, CRLF, a byte-order mark, empty cells, stray and unclosed quotes, lone CR.
+    texts = ['size 5" pipe,1\n"a"b,"c""d" e,"f\n"', "a,b\rc\r\r\n\n,", 'x,"never closed, ""so\nit goes on\n', '"",""""\n"" ,"\r"', 'a,"b,1","say ""hi"""\r\n,,\r\n"x\ny",2,\r\n', "\ufeffone,two\n\n3,4", '"' + "long, " * 5000 + '",end\n', ""]
     exports = spark.createDataFrame([(str(i), None, "t", t) for i, t in enumerate(texts)], "file_id string, modified_time timestamp, tab_title string, content string")
     got = {(r.file_id, r.row_number): r["values"] for r in text_grid(exports.union(exports)).collect()}
-    want = {(str(i), n): row or [""] for i, t in enumerate(texts) for n, row in enumerate(csv.reader(io.StringIO(t.removeprefix("\ufeff"), newline="")), 1)}
+    want = {(str(i), n): row for i, t in enumerate(texts) for n, row in enumerate(csv.reader(io.StringIO(t.removeprefix("\ufeff"), newline="")), 1)}
     assert got == want
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list('",,ab\r\n ')), max_size=25), min_size=1, max_size=30))
+def test_any_text_reads_as_csv(spark, texts):
+    import csv
+    import io
+
+    from gridmill.sources.textgrid import text_grid
+
+    exports = spark.createDataFrame([(str(i), None, "t", t) for i, t in enumerate(texts)], "file_id string, modified_time timestamp, tab_title string, content string")
+    got = {(r.file_id, r.row_number): r["values"] for r in text_grid(exports).collect()}
+    assert got == {(str(i), n): row for i, t in enumerate(texts) for n, row in enumerate(csv.reader(io.StringIO(t, newline="")), 1)}
