@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmill.operators.manifest import UNIT_KEY
+from gridmill.operators.manifest import UNIT_KEY, decision
 from gridmill.operators.targets import feed_sources
 
 
@@ -130,3 +130,64 @@ def source_mixing_check(main: DataFrame, targets_all: DataFrame) -> DataFrame:
 def partition_report(written: DataFrame) -> DataFrame:
     """Row count per (source, sheet_kind, created_date) partition of a written main table."""
     return written.groupBy("source", "sheet_kind", "created_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def month_coverage(resolved: DataFrame, manifest_history: DataFrame, feed_folders: DataFrame, kinds: DataFrame,
+                   from_yyyymm: str, to_yyyymm: str) -> DataFrame:
+    """Per source, calendar month and kind: how many workbooks there are and how far each is loaded.
+
+    ``resolved`` has every target file and kind with ``found``. A workbook lacks
+    the tab (missing), failed last time, waits for a load (pending) or is loaded;
+    where several newest manifest records tie, the first of these that fits any
+    counts. Months without a workbook are listed too; ``complete`` is false for them.
+    """
+    newest = Window.partitionBy(*UNIT_KEY).orderBy(F.col("updated_manifest_at").desc())
+    current = manifest_history.withColumn("place", F.rank().over(newest)).filter("place = 1").select(
+        *UNIT_KEY, F.lit(True).alias("known"), F.col("status").alias("stored_status"), F.col("drive_modified_time").alias("stored_time"))
+    step = decision(F.col("drive_modified_time"), F.col("stored_status"), F.col("stored_time"), F.coalesce("known", F.lit(False)))
+    states = ("missing", "failed", "pending", "loaded")
+    state = (F.when(~F.col("found"), 0).when(F.col("known") & (F.coalesce("stored_status", F.lit("")) != "success"), 1)
+             .when(step != "skip", 2).otherwise(3))
+    files = (resolved.join(current, list(UNIT_KEY), "left")
+             .groupBy("source", "source_yyyymm", *UNIT_KEY).agg(F.min(state).alias("state"))
+             .groupBy("source", "source_yyyymm", "sheet_kind")
+             .agg(F.count(F.lit(1)).alias("files"), *[F.count_if(F.col("state") == i).alias(name) for i, name in enumerate(states)]))
+    first, last = (F.to_date(F.lit(month), "yyyyMM") for month in (from_yyyymm, to_yyyymm))
+    months = F.explode(F.sequence(first, last, F.expr("interval 1 month")))
+    # Sources, months and kinds are configuration: the grid doesn't grow with the data.
+    grid = (feed_folders.filter("source is not null").select("source").distinct()
+            .select("source", months.alias("month")).select("source", F.date_format("month", "yyyyMM").alias("source_yyyymm"))
+            .crossJoin(kinds.select("sheet_kind")))
+    counted = grid.join(files, ["source", "source_yyyymm", "sheet_kind"], "left").na.fill(0, ["files", *states])
+    return counted.select("source", "source_yyyymm", "sheet_kind", "files", *states,
+                          ((F.col("files") > 0) & (F.col("loaded") == F.col("files"))).alias("complete"))
+
+
+PLAIN_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def monthly_sales(main: DataFrame) -> DataFrame:
+    """Per shop, order month and currency: the amount ordered, and how much of it was cancelled, expired or kept.
+
+    An order line counts once, by its newest order row. Its amount is price
+    times quantity, 0 where one of them is missing or no plain number
+    (``unpriced_lines``). Cancelled and expired rows without an order row count nowhere.
+    """
+    line = ("source", "order_name", "lineitem_id")
+    order = F.struct("source_yyyymm", "source_file_id", "source_row_number", "raw_payload", "created_at")
+    lines = main.dropna(subset=list(line)).groupBy(*line).agg(
+        F.max(F.when(F.col("sheet_kind") == "order", order)).alias("o"),
+        *[F.coalesce(F.bool_or(F.col("sheet_kind") == kind), F.lit(False)).alias(name) for name, kind in (("cancelled", "cancel"), ("expired", "expired"))])
+
+    def number(name: str) -> Column:
+        text = F.get_json_object("o.raw_payload", f"$.{name}")
+        return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+
+    priced = lines.filter("o is not null").select(
+        "source", F.date_format("o.created_at", "yyyyMM").alias("order_month"), F.get_json_object("o.raw_payload", "$.currency").alias("currency"),
+        (number("lineitem_price") * number("lineitem_quantity")).alias("amount"), "cancelled", "expired")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("amount"))), F.lit(0.0))
+    return priced.groupBy("source", "order_month", "currency").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("amount").isNull()).alias("unpriced_lines"),
+        total(F.lit(True)).alias("ordered_amount"), total(F.col("cancelled")).alias("cancelled_amount"),
+        total(F.col("expired")).alias("expired_amount"), total(~F.col("cancelled") & ~F.col("expired")).alias("kept_amount"))

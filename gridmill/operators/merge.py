@@ -21,7 +21,7 @@ can change at all; only those need to be merged and written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmill.feed import KindSpec
@@ -108,7 +108,18 @@ def touched_slices(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ..
 
 def upsert(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_ts: Column) -> DataFrame:
     """Main after merging ``staged`` (rows of units that passed the gate)."""
+    return _merged(main, staged, kinds, run_ts).select(*MAIN_COLUMNS)
+
+
+def written_rows(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_ts: Column) -> DataFrame:
+    """The rows that :func:`upsert` inserts or updates, with ``inserted`` and the payload they replace."""
+    return _merged(main, staged, kinds, run_ts).filter("inserted is not null")
+
+
+def _merged(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_ts: Column) -> DataFrame:
+    """Main after the merge; ``inserted`` is NULL for rows it left alone, false for updated ones."""
     slots = [f"k_{s}" for s in key_slots(kinds)]
+    nothing = F.lit(None).cast("string").alias("replaced_payload")
     inserts_null = as_main_rows(staged.filter(null_typed_part(kinds))).withColumn("ingested_at", run_ts)
     main_keyed = main.select(*MAIN_COLUMNS, *match_slots(kinds))
     unmatchable = F.greatest(*[F.col(s).isNull() for s in slots])
@@ -123,9 +134,10 @@ def upsert(main: DataFrame, staged: DataFrame, kinds: tuple[KindSpec, ...], run_
             merged.append(F.col(c))
         else:
             merged.append(F.when(~held, inserted).when(take, updated).otherwise(F.col(f"m.{c}")).alias(c))
+    merged += [F.when(~held, F.lit(True)).when(take, F.lit(False)).alias("inserted"), F.col("m.raw_payload").alias("replaced_payload")]
     return (joined.select(*merged)
-            .unionByName(main_keyed.filter(unmatchable).select(*MAIN_COLUMNS))
-            .unionByName(inserts_null.select(*MAIN_COLUMNS)))
+            .unionByName(main_keyed.filter(unmatchable).select(*MAIN_COLUMNS, F.lit(None).cast("boolean").alias("inserted"), nothing))
+            .unionByName(inserts_null.select(*MAIN_COLUMNS, F.lit(True).alias("inserted"), nothing)))
 
 
 def _inserted(win: str, run_ts: Column) -> list[Column]:
@@ -155,3 +167,38 @@ def stale_fallback_rows(main: DataFrame, kind: str = "cancel") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("source_row_number")).alias("row_numbers"))
         .filter(F.col("copies") > 1)
     )
+
+
+def leftovers(main: DataFrame, loaded: DataFrame, staged: DataFrame) -> DataFrame:
+    """Main with ``leftover``: true for rows that their freshly loaded workbook doesn't hold.
+
+    ``loaded`` are the units that loaded, those without rows included, and
+    ``staged`` their rows. Such a unit's main row is a leftover if no staged row
+    has its hash, or if another main row with that hash was ingested earlier.
+    """
+    unit = ("source_file_id", "sheet_kind")
+    same = Window.partitionBy(*unit, "row_hash").orderBy("ingested_at", *[c for c in MAIN_COLUMNS if c != "ingested_at"])
+    held = staged.select(*unit, "row_hash").distinct().withColumn("held", F.lit(True))
+    marked = (main.withColumn("copy", F.row_number().over(same)).join(held, [*unit, "row_hash"], "left")
+              .join(loaded.select(*unit).distinct().withColumn("loaded", F.lit(True)), list(unit), "left"))
+    leftover = F.col("loaded").isNotNull() & (F.col("held").isNull() | (F.col("copy") > 1))
+    return marked.select(*MAIN_COLUMNS, leftover.alias("leftover"))
+
+
+def change_feed(written: DataFrame) -> DataFrame:
+    """The rows of :func:`written_rows` as a feed of changes: inserted, edited or merely saved again.
+
+    Payloads are compared field by field as JSON values; a missing field equals
+    null, and a payload that is NULL or not an object has no fields.
+    ``changed_fields`` names what an edit changed.
+    """
+    def fields(payload: str) -> Column:
+        values = F.coalesce(F.try_variant_get(F.try_parse_json(payload), "$", "map<string,variant>"), F.from_json(F.lit("{}"), "map<string,variant>"))
+        return F.map_filter(F.transform_values(values, lambda _, v: F.to_json(v)), lambda _, v: v != "null")
+
+    both = written.select("*", fields("raw_payload").alias("after"), fields("replaced_payload").alias("before"))
+    names = F.array_sort(F.array_union(F.map_keys("after"), F.map_keys("before")))
+    differing = F.filter(names, lambda n: ~F.try_element_at("after", n).eqNullSafe(F.try_element_at("before", n)))
+    compared = both.select("*", differing.alias("differing"))
+    change = F.when(F.col("inserted"), "inserted").when(F.size("differing") > 0, "edited").otherwise("resaved")
+    return compared.select(*MAIN_COLUMNS, change.alias("change"), F.when(change == "edited", F.col("differing")).alias("changed_fields"))

@@ -36,7 +36,7 @@ from gridmill.operators.manifest import (
     manifest_lookup,
     outcome_records,
 )
-from gridmill.operators.merge import MAIN_COLUMNS, SLICE_COLUMNS, touched_slices, upsert
+from gridmill.operators.merge import MAIN_COLUMNS, SLICE_COLUMNS, leftovers, touched_slices, upsert, written_rows
 from gridmill.operators.normalize import STAGING_COLUMNS, STAGING_SCHEMA, normalize, rows_of_tabs
 from gridmill.operators.tabs import resolve_required_tabs
 from gridmill.operators.targets import select_target_files, source_month_filter
@@ -215,6 +215,8 @@ class LoadResult:
     gate: DataFrame
     groups: DataFrame
     recorded: bool = True
+    # The main rows that the load inserted or updated, worked out when read; None if there are none.
+    written: DataFrame | None = None
 
 
 def in_slices(slices: list[tuple[str, str, str]]) -> Column:
@@ -228,13 +230,16 @@ def in_slices(slices: list[tuple[str, str, str]]) -> Column:
 
 def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None,
            manifest_history: DataFrame | None = None, targets: DataFrame | None = None,
-           stop_after: str | None = None, on_main_written=None, main_out: str | None = None, create: bool = False) -> LoadResult:
+           stop_after: str | None = None, on_main_written=None, main_out: str | None = None, create: bool = False,
+           remove_leftovers: bool = False) -> LoadResult:
     """Run one load (``opts.mode`` delta or full) and write main, then the manifest, under ``out``.
 
     ``main`` and ``manifest_history`` default to the feed's tables, or to empty
     ones where a first load finds none; the manifest may be a history (several
     writes per key) or a current table. ``create`` writes both even if there is
-    nothing to put in them, for a first load. Only the months of main that the load
+    nothing to put in them, for a first load. ``remove_leftovers`` also clears main of
+    rows that the loaded workbooks no longer hold, and keeps them in a table of their
+    own (``out/removed``). Only the months of main that the load
     can change are merged and written (to ``main_out``, by default
     ``out/main``); the returned main is those plus the untouched rest of the
     input. ``on_main_written`` is called with the touched slices after main is
@@ -269,11 +274,19 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
 
     ok = result.filter((F.col("status") == "success") & (F.col("staged_rows") > 0))
     loadable = staging.join(ok.select(*UNIT_KEY), list(UNIT_KEY), "left_semi")
+    slices = touched_slices(main, loadable, kinds)
+    loaded = result.filter(F.col("status") == "success").select(*UNIT_KEY)
+    if remove_leftovers:
+        slices = slices.unionByName(main.join(loaded, list(UNIT_KEY), "left_semi").select(*SLICE_COLUMNS)).distinct()
     # At most one slice per source, kind and month: a list that doesn't grow with the rows.
-    touched = [tuple(r) for r in touched_slices(main, loadable, kinds).collect()]
+    touched = [tuple(r) for r in slices.collect()]
     new_main = main
     if touched:
         merged = upsert(main.filter(in_slices(touched)), loadable, kinds, run_ts)
+        if remove_leftovers:
+            marked = write_and_reload(leftovers(merged, loaded, loadable), f"{out}/merged")
+            marked.filter("leftover").drop("leftover").write.parquet(f"{out}/removed")
+            merged = marked.filter("not leftover").drop("leftover")
         # Gathered by slice, each task writes few, large files; Spark splits a very large slice by its measured size.
         merged = merged.hint("rebalance", *SLICE_COLUMNS)
         written_main = write_and_reload(merged, main_out or f"{out}/main", SLICE_COLUMNS)
@@ -286,7 +299,8 @@ def ingest(feed: Feed, opts: RunOptions, out: str, main: DataFrame | None = None
     stopped("record")
     new_manifest = write_and_reload(
         apply_manifest_writes(latest_manifest_record(history), outcome_records(result, run_ts)), f"{out}/manifest")
-    return LoadResult(new_main, new_manifest, result, staging, planned, gate, groups)
+    written = written_rows(main.filter(in_slices(touched)), loadable, kinds, run_ts) if touched else None
+    return LoadResult(new_main, new_manifest, result, staging, planned, gate, groups, written=written)
 
 
 def dry_run(feed: Feed, opts: RunOptions, out: str) -> DataFrame:

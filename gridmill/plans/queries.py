@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmill.feed import STATE_SCHEMAS, Feed, RunOptions, open_feed
+from gridmill.feed import MAIN_SCHEMA, STATE_SCHEMAS, Feed, RunOptions, open_feed
 from gridmill.operators import audit as A
 from gridmill.operators import keys as K
 from gridmill.operators import normalize as N
@@ -30,7 +30,7 @@ from gridmill.operators.manifest import (
     manifest_lookup as _manifest_lookup,
     outcome_records,
 )
-from gridmill.operators.merge import MAIN_COLUMNS, stale_fallback_rows as _stale_fallback_rows, upsert
+from gridmill.operators.merge import MAIN_COLUMNS, change_feed, stale_fallback_rows as _stale_fallback_rows, upsert
 from gridmill.operators.tabs import (
     missing_tab_report as _missing_tab_report,
     resolve_required_tabs as _resolve_required_tabs,
@@ -530,10 +530,10 @@ def manifest_error(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ loads
 
 
-def _load(spark: SparkSession, folder: str, mode: str, **kw) -> I.LoadResult:
+def _load(spark: SparkSession, folder: str, mode: str, remove_leftovers: bool = False, **kw) -> I.LoadResult:
     feed = _feed(spark, folder)
     run = new_run_folder(spark, f"ingest_{mode}")
-    return I.ingest(feed, _opts(feed, mode, **kw), run)
+    return I.ingest(feed, _opts(feed, mode, **kw), run, remove_leftovers=remove_leftovers)
 
 
 def ingest_delta(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,6 +546,20 @@ def ingest_full(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, "full").main
 
 
+def full_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Main after reloading every workbook and removing the rows that loaded workbooks no longer hold."""
+    return _load(spark, folder, "full", remove_leftovers=True).main
+
+
+def delta_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The main rows an incremental load wrote: inserted, edited or merely saved again."""
+    feed, run = _feed(spark, folder), new_run_folder(spark, "delta_change_feed")
+    written = I.ingest(feed, _opts(feed), run).written
+    if written is None:
+        written = spark.createDataFrame([], f"{MAIN_SCHEMA}, inserted boolean, replaced_payload string")
+    return write_and_reload(change_feed(written), f"{run}/changes")
+
+
 def month_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Main table after a full load of the documented backfill months."""
     feed = _feed(spark, folder)
@@ -599,6 +613,17 @@ def main_rows_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return A.main_rows_by_month(_feed(spark, folder).main_rows)
 
 
+def month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every documented month of every shop is loaded, months without a workbook included."""
+    feed = _feed(spark, folder)
+    return A.month_coverage(_resolved(feed), feed.manifest_history, feed.feed_folders, feed.kinds_df(), feed.spec.backfill_from, feed.spec.backfill_to)
+
+
+def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts ordered, cancelled, expired and kept per shop, order month and currency."""
+    return A.monthly_sales(_feed(spark, folder).main_rows)
+
+
 def union_tagged_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Per-source, per-kind manifest tables stacked with their tags."""
     feed = _feed(spark, folder)
