@@ -32,11 +32,14 @@ from gridmill.llm.tables import table
 
 EDITED = 0.2
 RECALL = 0.995
-# At EDITED edits this share of the places of two walks still agrees; measured, see the tests.
-AGREEING = 0.45
+# The share of the places of two walks that agree at least, after EDITED deletions from a long item, the least
+# favourable case. The tests measure the recall that follows for each kind of edit.
+AGREEING = 0.25
 SAMPLED = 2
 REPETITIONS = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEING**SAMPLED))
 BLOCK_ITEMS = 20_000
+# Shorter items are everyday phrases, whose presence says nothing.
+LEAST_WORDS = 5
 LONGEST_PART = 4
 FILTER_BITS = 18
 
@@ -94,8 +97,8 @@ class Items:
 
     def __init__(self, ids: list, texts: list[str]):
         hashed = [word_hashes(slab)[0] for text in texts for slab in slabs(pa.array([text]))]
-        self.ids = [i for i, h in zip(ids, hashed) if len(h)]
-        self.words = [h for h in hashed if len(h)]
+        self.ids = [i for i, h in zip(ids, hashed) if len(h) >= LEAST_WORDS]
+        self.words = [h for h in hashed if len(h) >= LEAST_WORDS]
         self.allowed = [int(EDITED * len(h)) for h in self.words]
         known: dict[int, list[tuple[int, int, int]]] = {}
         for number, (item, allowed) in enumerate(zip(self.words, self.allowed)):
@@ -163,7 +166,7 @@ class Items:
 
 
 def item_blocks(benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> Iterator[Items]:
-    """The items of ``benchmark`` (item_id, text) in blocks; those without words can't be found and are left out."""
+    """The items of ``benchmark`` (item_id, text) in blocks; those of fewer than ``LEAST_WORDS`` words are left out."""
     ids, texts = [], []
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter("text is not null").toLocalIterator():
         ids.append(row[0])

@@ -9,6 +9,7 @@ as the general public license.
 Rules come from the names in ``LICENSES``, each in all ways of ``FORMS``, from
 the surest to the vaguest. The short names in ``IDENTIFIERS`` are also common
 words or letters, so they count in all ways but the last, which is a name alone.
+``TEXTS`` are sentences of licenses and addresses, which count as they stand.
 """
 
 from __future__ import annotations
@@ -144,6 +145,33 @@ IDENTIFIERS = (
     ("odc-by", "odc", "odc by(?: 1 0)?"),
     ("pddl", "pddl", "pddl(?: 1 0)?"),
 )
+# Sentences and addresses that state a license without its name, from the licenses' own texts and notices.
+BSD = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+ISC = "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+TEXTS = (
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost-1", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("isc", "hereby", f"{ISC} provided that the above copyright notice"),
+    ("0bsd", "hereby", f"{ISC}(?! provided )"),
+    ("bsd-4", "redistribution", f"{BSD}(?= .{{1,3000}} all advertising materials mentioning features )"),
+    ("bsd-3", "redistribution", f"{BSD}(?= .{{1,3000}} neither the names? of )"),
+    ("bsd-2", "redistribution", f"{BSD}(?= .{{1,3000}} this software is provided by )"),
+    ("bsd", "redistribution", BSD),
+    ("zlib", "authors", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("beerware", "beerware", "the beerware licen[sc]e"),
+    ("apache-2", "apache", "apache org licenses license 2 0"),
+    ("apache-1.1", "apache", "apache org licenses license 1 1"),
+    ("mpl-2", "mozilla", "mozilla org mpl 2 0"),
+    ("mit", "opensource", "opensource org licen[sc]es? mit"),
+    ("bsd-2", "opensource", "opensource org licen[sc]es? bsd 2 clause"),
+    ("bsd-3", "opensource", "opensource org licen[sc]es? bsd 3 clause"),
+    ("cc0", "creativecommons", "creativecommons org publicdomain zero(?: 1 0)?"),
+    *((f"cc-{terms.replace(' ', '-')}", "creativecommons", f"creativecommons org licenses {terms}(?: [1-4] [05])?")
+      for terms in ("by nc nd", "by nc sa", "by nc", "by nd", "by sa", "by")),
+)
+
 # What stands before an identifier that counts.
 ANNOUNCED = "(?:identifier|under|the|of|or|and|licenses|licences|licence|license|legalcode)"
 
@@ -163,6 +191,7 @@ def pattern(words: str) -> str:
 def signatures() -> list[tuple[str, str, str, list[tuple[int, float, str]]]]:
     """(label, keyword, name's pattern, rules) of each license; a rule is (rank, sureness, pattern), low ranks winning ties."""
     known = [(*of, f"(?:{of[2]})", FORMS) for of in LICENSES] + [(*of, f"{ANNOUNCED} (?:{of[2]})", FORMS[:-1]) for of in IDENTIFIERS]
+    known += [(*of, f"(?:{of[2]})", (("{}", 0.95),)) for of in TEXTS]
     return [
         (label, f" {keyword} ", pattern(place),
          [(form * len(known) + i, sure, pattern(text.format(f"(?:{name})"))) for form, (text, sure) in enumerate(forms)])
@@ -171,7 +200,7 @@ def signatures() -> list[tuple[str, str, str, list[tuple[int, float, str]]]]:
 
 def mentions(words: Column) -> Column:
     """Whether a text holds any license's keyword, in any case; keywords are told apart by their first letter first."""
-    keywords = sorted({keyword for _, keyword, _ in LICENSES + IDENTIFIERS})
+    keywords = sorted({keyword for _, keyword, _ in LICENSES + IDENTIFIERS + TEXTS})
     branches = [f"{first}(?:{'|'.join(k[1:] for k in group)})" for first, group in groupby(keywords, lambda k: k[0])]
     return words.rlike(f" (?i:{'|'.join(branches)}) ")
 

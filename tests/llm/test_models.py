@@ -1,8 +1,11 @@
 import random
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from gridmill.llm import decontamination, domain_mixing, language_model, quality_classifier
+from gridmill.llm.slabs import slabs
 from tests.llm.rows import ODD, corpus
 
 SYLLABLES = {"en": "th er ing the an on".split(), "de": "sch ung ein ver ich ä".split(), "fr": "eau é ou que re le".split()}
@@ -89,3 +92,43 @@ def test_rare_domains_leave_the_others_apart(spark):
     assert sum(r.domain == langs.get(r.doc_id) for r in got) > 0.95 * len(rows)
     total = sum(r.tokens * r.rate for r in got)
     assert abs(sum(r.tokens * r.rate for r in got if langs.get(r.doc_id) == "en") / total - 0.5) < 0.05
+
+
+def _plain_edits(item, text):
+    """Fewest word edits between an item and any stretch of a text, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        last, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (word != other)))
+    return min(row)
+
+
+@pytest.mark.parametrize("kind", ["change", "insert", "delete", "mixed"])
+def test_edited_passages_are_found(kind):
+    """Items of 15 to 120 made-up words, with as many edits as allowed, inside other text."""
+    rng = random.Random(kind)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    items = [[word() for _ in range(rng.randint(15, 120))] for _ in range(250)]
+    texts = []
+    for item in items:
+        text = list(item)
+        for place in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            how = kind if kind != "mixed" else rng.choice(["change", "insert", "delete"])
+            text[place : place + (how != "insert")] = [] if how == "delete" else [word()]
+        texts.append([word() for _ in range(30)] + text + [word() for _ in range(30)])
+    block = decontamination.Items(list(range(len(items))), [" ".join(item) for item in items])
+    found = 0
+    for number, (item, text) in enumerate(zip(items, texts)):
+        exact = _plain_edits(item, text)
+        assert exact <= len(item) // 5
+        best = {}
+        for slab in slabs(pa.array([" ".join(text)])):
+            best.update(block.matches(slab))
+        assert best.get((0, number), exact) == exact
+        found += (0, number) in best
+    assert found >= 0.99 * len(items)
+
+
+def test_short_items_are_left_out():
+    assert decontamination.Items([1, 2], ["just the answer", "one two three four five"]).ids == [2]

@@ -134,6 +134,27 @@ STATEMENTS = {
 }
 
 
+# The sentences by which license texts and file notices are known.
+BSD = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice. """
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+LICENSE_TEXTS = [
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and associated documentation files (the \"Software\"), to deal"),
+    ("isc", ISC + ", provided that the above copyright notice and this permission notice appear in all copies."), ("0bsd", ISC + "."),
+    ("bsd", BSD), ("bsd-2", BSD + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR"),
+    ("bsd-3", BSD + "Neither the name of the owner may be used. THIS SOFTWARE IS PROVIDED BY THE AUTHOR"),
+    ("apache-2", "You may obtain a copy at http://www.apache.org/licenses/LICENSE-2.0"), ("cc-by-nc-sa", "https://creativecommons.org/licenses/by-nc-sa/4.0/"),
+    ("cc-by", "see creativecommons.org/licenses/by/3.0"), ("cc0", "https://creativecommons.org/publicdomain/zero/1.0/"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."), ("", "permission is hereby granted to enter; all persons"),
+]
+
+
+def test_license_texts_are_known_without_a_name(spark):
+    got = license_scan.scan_documents(corpus(spark, list(enumerate(text for _, text in LICENSE_TEXTS)))).collect()
+    assert {r.doc_id: r.labels for r in got} == {i: label for i, (label, _) in enumerate(LICENSE_TEXTS)}
+
+
 def test_each_license_is_found_as_it_is_stated(spark):
     rows = [(labels, text) for labels, texts in STATEMENTS.items() for text in texts.split("|")]
     got = license_scan.scan_documents(corpus(spark, [(i, f"# x\n# {text}\n\nimport y") for i, (_, text) in enumerate(rows)])).collect()
