@@ -37,6 +37,8 @@ from gridmill.runtime import new_run_folder, write_and_reload
 
 # Texts are aligned together up to this many bytes, so that their arrays fit in the processor's cache.
 SLICE_BYTES = 1 << 20
+# So much text shares a list of distinct pairs; a worker holds the links of one such batch.
+BATCH_BYTES = 8 << 20
 # A group with more links than this is counted by its distinct tokens.
 LARGE_GROUP = 1 << 12
 # A pair of tokens is one number: that of A above that of B.
@@ -210,14 +212,14 @@ def _shared_aligner(byte_name: str, piece_name: str) -> Aligner:
     return Aligner(ByteTokens(SparkFiles.get(byte_name)), PieceTokens(SparkFiles.get(piece_name)))
 
 
-def slices(texts: list[str], size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str | None], size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``size`` characters; a longer text is a range of its own."""
     first = held = 0
-    for i, text in enumerate(texts):
-        if i > first and held + len(text) > size:
+    for i, length in enumerate(len(text or "") for text in texts):
+        if i > first and held + length > size:
             yield first, i
             first, held = i, 0
-        held += len(text)
+        held += length
     if first < len(texts):
         yield first, len(texts)
 
@@ -231,7 +233,8 @@ def aligned_batches(docs: DataFrame, byte_vocabulary: str, piece_model: str) ->
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = None
-        for number, batch in enumerate(batches):
+        parts = (batch.slice(a, b - a) for batch in batches for a, b in slices(batch.column(1).to_pylist(), BATCH_BYTES))
+        for number, batch in enumerate(parts):
             aligner, texts = _shared_aligner(*names), [t or "" for t in batch.column(1).to_pylist()]
             results, keys, times = [], [], []
             for first, last in slices(texts):
