@@ -1,12 +1,13 @@
 """Quality rules whose limits follow the corpus, language by language and source by source.
 
-Each text is measured once. Quartiles of the measures come from mergeable
-quantile sketches, one per (language, source) and one per language; sketches are
-built in every task and only merged after the shuffle, so a very large source
-costs no more than others. A document fails where a measure lies far outside its
-own group's usual range: beyond the quartile by ``REACH`` times the distance
-between the quartiles, and by a fixed slack at least. So a group of clean texts
-loses none of them, and a group with its own style is not judged by another's.
+Each text is measured once. Mergeable quantile sketches of the measures, one per
+(language, source) and one per language, are built in every task and only merged
+after the shuffle, so a very large source costs no more than others. Junk shows as
+a group of its own: going up from a measure's middle, the first gap that is wider
+than ``REACH`` times everything below it separates the usual texts from the rest,
+and the limit lies in the middle of that gap. Where there is no such gap there is
+no limit. So a group of clean texts loses none of them, a group that is full of
+symbols keeps them, and the same text fails among texts without any.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ from gridmill.runtime import new_run_folder, write_and_reload
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-REACH = 3.0
-# A group smaller than this is judged by its language's quartiles.
-GROUP_ROWS = 100
+REACH = 2.0
+# A gap narrower than this separates nothing, however alike the texts below it are.
+NARROW = 0.05
+# A group's quantiles are averaged with its language's, which weigh as much as this many documents.
+LANGUAGE_WEIGHT = 20
 SKETCH_ACCURACY = 10_000
-
-# Measures per word and the slack each has beyond its quartile; word_length also has a lower limit.
-SLACK = {"symbols": 0.25, "marks": 0.3, "capitals": 0.8, "repeated": 0.4, "copied_lines": 0.5, "word_length": 2.5}
+# The lower quartile, from which widths are taken, then the upper half in steps that get finer towards the end.
+QUANTILES = [0.25, *(i / 100 for i in range(50, 100)), *(1 - 0.01 / 2**i for i in range(1, 8)), 1.0]
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals")
 _SPACE = byte_table(WHITE_SPACE)
@@ -96,32 +98,40 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 
 def ratios() -> dict[str, Column]:
-    """The measures that limits apply to, from the ``COUNTS``."""
-    per = lambda n, of: F.col(n) / F.greatest(F.col(of), F.lit(1))
+    """The measures that limits apply to, from the ``COUNTS``; more is worse in each.
+
+    Counts are lowered by two standard deviations of chance, so that one copied
+    line in a text of five does not pass for a habit.
+    """
+    per = lambda n, of: F.greatest(F.col(n) - 2 * F.sqrt(n), F.lit(0.0)) / F.greatest(F.col(of), F.lit(1))
+    word_length = F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1))
     return {
         "symbols": per("n_symbols", "n_words"), "marks": per("n_marks", "n_words"), "capitals": per("n_capitals", "n_words"),
         "repeated": per("n_repeat_words", "n_words"), "copied_lines": per("n_dup_lines", "n_lines"),
-        "word_length": per("word_chars", "n_words"),
+        "long_words": word_length, "short_words": -word_length,
     }
 
 
-def limits(measured: DataFrame) -> DataFrame:
-    """(lang, source, low, high) per group: arrays with the limits of each measure, in the order of ``SLACK``.
+def first_gap(quantiles: Column) -> Column:
+    """The middle of the first wide gap between neighbouring ``QUANTILES`` of a measure; null if there is none."""
+    count = len(QUANTILES) - 2
+    steps = F.zip_with(F.slice(quantiles, 2, count), F.slice(quantiles, 3, count), lambda a, b: F.struct(a.alias("below"), b.alias("above")))
+    wide = F.filter(steps, lambda s: s.above - s.below > REACH * (s.below - quantiles[0]) + NARROW)
+    return (F.get(wide, F.lit(0)).below + F.get(wide, F.lit(0)).above) / 2
 
-    A source of fewer than ``GROUP_ROWS`` documents in a language takes the language's limits.
-    """
-    names = list(SLACK)
-    quartiles = [F.percentile_approx(n, [0.25, 0.75], SKETCH_ACCURACY).alias(n) for n in names]
+
+def limits(measured: DataFrame) -> DataFrame:
+    """(lang, source, high) per group: ``high`` holds each measure's limit, null where it has none."""
+    names = list(ratios())
+    sketches = F.struct(*[F.percentile_approx(n, QUANTILES, SKETCH_ACCURACY).alias(n) for n in names])
     usual = (measured.filter("not base_failed").select("lang", "source", *[c.alias(n) for n, c in ratios().items()])
              .groupingSets([["lang", "source"], ["lang"]], "lang", "source")
-             .agg(F.grouping("source").alias("whole"), F.count("*").alias("rows"), *quartiles))
-    reach = lambda n: F.greatest(REACH * (F.col(n)[1] - F.col(n)[0]), F.lit(SLACK[n]))
-    usual = usual.select("lang", "source", "whole", "rows", F.array(*[F.col(n)[0] - reach(n) for n in names]).alias("low"),
-                         F.array(*[F.col(n)[1] + reach(n) for n in names]).alias("high"))
-    languages = usual.filter("whole = 1").select(F.col("lang").alias("of"), F.struct("low", "high").alias("wide"))
-    own = F.when(F.col("rows") >= GROUP_ROWS, F.struct("low", "high")).otherwise(F.col("wide"))
+             .agg(F.grouping("source").alias("whole"), F.count("*").alias("rows"), sketches.alias("own")))
+    languages = usual.filter("whole = 1").select(F.col("lang").alias("of"), F.col("own").alias("wide"))
+    mean = lambda own, wide: (own * F.col("rows") + wide * LANGUAGE_WEIGHT) / (F.col("rows") + LANGUAGE_WEIGHT)
     return (usual.filter("whole = 0").join(languages, F.col("lang").eqNullSafe(F.col("of")))
-            .select("lang", "source", own.alias("x")).select("lang", "source", "x.*"))
+            .select("lang", "source", *[F.zip_with(f"own.{n}", f"wide.{n}", mean).alias(n) for n in names])
+            .select("lang", "source", F.struct(*[first_gap(F.col(n)).alias(n) for n in names]).alias("high")))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -139,10 +149,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     measured = write_and_reload(measure_documents(docs).withColumn("base_failed", failed), f"{folder}/measured")
     bounds = write_and_reload(limits(measured), f"{folder}/limits")
     group = measured.lang.eqNullSafe(bounds.lang) & measured.source.eqNullSafe(bounds.source)
-    within = reduce(Column.__and__, [(c <= F.col("high")[i]) & ((c >= F.col("low")[i]) if n == "word_length" else F.lit(True))
-                                     for i, (n, c) in enumerate(ratios().items())])
+    within = reduce(Column.__and__, [F.coalesce(c <= F.col(f"high.{n}"), F.lit(True)) for n, c in ratios().items()])
     return measured.join(bounds, group, "left").select(
-        "doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"))
+        "doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & within).alias("kept"))
 
 
 def documents_adaptive_quality(spark: SparkSession, folder: str) -> DataFrame:

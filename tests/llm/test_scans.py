@@ -80,6 +80,17 @@ def test_adaptive_rules_count_exactly_and_keep_the_usual(spark):
     assert adaptive_quality.judge_documents(corpus(spark, [])).count() == 0
 
 
+def test_limits_follow_each_group(spark):
+    chance = random.Random(8)
+    prose = lambda signs: " ".join("".join(chance.choices("abcdefgh", k=chance.randint(2, 8))) + "#" * (chance.random() < signs) for _ in range(100))
+    # Made-up sources: one whose texts are full of symbols, one without any but for three texts, a small one.
+    texts = [(i, prose(chance.uniform(0.2, 0.6)), "en", "code") for i in range(300)]
+    texts += [(i, prose(0.4 if i in (310, 320, 330) else 0), "en", "news") for i in range(300, 600)]
+    texts += [(i, prose(0), None, None) for i in range(600, 604)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in adaptive_quality.judge_documents(docs).collect() if not r.kept} == {310, 320, 330}
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
     known, own = Tokenizer.from_file(str(path)), token_counts.PieceCounter(path.read_text(encoding="utf-8"))
