@@ -14,8 +14,9 @@ all have to be compared with each other, so shards are cut by content:
    begins, ends or was edited. Their contexts meet in one shard, whose suffixes
    are sorted by Larsson-Sadakane refinement to a depth of ``WIDTH``; strings
    that are still in one group there are equal.
-4. An anchor with very many contexts is dealt over several shards. Each then
-   hands on the first of its equal strings, and those are merged by their hash.
+4. An anchor that very many contexts share is known from a first count, and its
+   contexts are dealt over several shards from the start. Each shard then hands
+   on the first of its equal strings, and those are merged by their hash.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from gridmill.runtime import new_run_folder, write_and_reload
 WIDTH = 100
 ANCHOR = 32
 # Contexts of one anchor in one shard, and bytes that a shard sorts at once unless one anchor has more.
-SHARD_CONTEXTS = 50_000
+SHARD_CONTEXTS = 2_000
 SHARD_BYTES = 4 << 20
 
 PLACE = "doc long, at long"
@@ -203,29 +204,38 @@ def sort_shards(open_contexts: DataFrame, width: int = WIDTH) -> DataFrame:
     return open_contexts.select("anchor", "doc", "at", "split", "content").mapInArrow(of_batches, f"{PLACE}, strings int, hash long")
 
 
+def shared_anchors(found: DataFrame, shard_contexts: int = SHARD_CONTEXTS) -> DataFrame:
+    """(anchor, shards) for anchors with more than ``shard_contexts`` contexts; counts combine before they are shuffled."""
+    return (found.filter("not again").groupBy("anchor").agg(F.count("*").alias("contexts")).filter(F.col("contexts") > shard_contexts)
+            .select("anchor", F.ceil(F.col("contexts") / shard_contexts).alias("shards")))
+
+
 def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH,
                  anchor: int = ANCHOR, shard_contexts: int = SHARD_CONTEXTS) -> DataFrame:
     """(doc, part, runs) for texts with repeated strings: ``runs`` are (first byte, end) of their bytes, unordered."""
     folder = new_run_folder(docs.sparkSession, "repeated_text")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     texts = docs.select(*place(F.col(id_column), text), text.alias("text"))
-    by_context = Window.partitionBy("anchor", "context").orderBy("doc", "at")
-    by_anchor = Window.partitionBy("anchor")
-    new = ~F.col("again")
+    found = find_contexts(texts, width, anchor)
+    shared = write_and_reload(shared_anchors(found, shard_contexts), f"{folder}/shared")
+    by_context = Window.partitionBy("anchor", "shard", "context").orderBy("doc", "at")
+    by_shard = Window.partitionBy("anchor", "shard")
+    new = F.when(~F.col("again"), F.col("context"))
     filed = (
-        find_contexts(texts, width, anchor).repartition("anchor")
+        found.join(shared, "anchor", "left")
+        .withColumn("split", F.col("shards").isNotNull())
+        .withColumn("shard", F.pmod("context", F.coalesce("shards", F.lit(1))))
+        .repartition("anchor", "shard")
         .withColumn("first", F.first(F.struct("doc", "at")).over(by_context))
         .withColumn("repeated", F.col("again") | (F.col("first") != F.struct("doc", "at")))
-        .withColumn("various", F.min(F.when(new, F.col("context"))).over(by_anchor) != F.max(F.when(new, F.col("context"))).over(by_anchor))
-        .withColumn("contexts", F.count(F.when(~F.col("repeated"), 1)).over(by_anchor))
+        .withColumn("various", F.col("split") | (F.min(new).over(by_shard) != F.max(new).over(by_shard)))
         .filter(F.col("repeated") | F.col("various")))
-    filed = write_and_reload(filed.select("anchor", "context", "doc", "at", "strings", "repeated", "contexts"), f"{folder}/filed")
+    filed = write_and_reload(filed.select("anchor", "shard", "split", "doc", "at", "strings", "repeated"), f"{folder}/filed")
 
     part, offset = F.shiftright("at", OFFSET_BITS), F.col("at").bitwiseAND(F.lit((1 << OFFSET_BITS) - 1))
-    shards = F.ceil(F.col("contexts") / shard_contexts)
     still_open = filed.filter(~F.col("repeated")).select(
-        "anchor", "doc", part.alias("part"), "at", (offset + 1).cast("int").alias("begin"), (F.col("strings") + width - 1).alias("length"),
-        (shards > 1).alias("split"), F.pmod("context", shards).alias("shard"))
+        "anchor", "shard", "split", "doc", part.alias("part"), "at", (offset + 1).cast("int").alias("begin"),
+        (F.col("strings") + width - 1).alias("length"))
     gathered = (
         texts.join(still_open, ["doc", "part"])
         .select("anchor", "shard", "doc", "at", "split", F.col("text").cast("binary").substr(F.col("begin"), F.col("length")).alias("content"))
