@@ -1,12 +1,14 @@
 """Language identification by prediction by partial matching over bytes.
 
-For each language a context tree counts which byte follows which one or two
-bytes. The chance of a byte comes from its longest context; where that context
-has never been followed by the byte, an escape is paid and a shorter context is
-asked (escape method C). The counts are frozen after training, so the cost in
-bits of every byte in every context can be laid out in one table, and the exact
-code length of a text is a sum of table entries. The language whose tree codes a
-text in the fewest bits wins.
+For each language a context tree counts which byte follows which bytes, up to
+``ORDER`` of them. The chance of a byte comes from its longest context; where that
+context has never been followed by the byte, an escape is paid and a shorter
+context is asked (escape method C). The counts are frozen after training, so a
+text's exact code length is the sum of its bytes' costs. The language whose tree
+codes a text in the fewest bits wins.
+
+A tree holds only contexts that occur, so its size follows the language and not the
+number of possible contexts, and languages are asked one after another.
 """
 
 from __future__ import annotations
@@ -23,9 +25,8 @@ from gridmill.llm.slabs import Slab, slabs
 from gridmill.llm.tables import table
 
 UNDETERMINED = "und"
+# Bytes of the longest context; at most 6, as a context and its next byte share one number.
 ORDER = 2
-# Byte values with a symbol of their own; the rarer rest share one.
-SYMBOLS = 96
 
 
 def lowered(data: np.ndarray) -> np.ndarray:
@@ -33,122 +34,107 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def contexts(slab: Slab, symbol_of: np.ndarray, size: int) -> np.ndarray:
-    """For each byte of a slab the code of its two predecessors and itself; symbol 0 stands before a text's start."""
-    symbols = symbol_of[slab.data].astype(np.int64)
-    one = np.concatenate([[0], symbols[:-1]]) if len(symbols) else symbols
-    starts = slab.borders[:-1][slab.borders[:-1] < slab.borders[1:]]
-    one[starts] = 0
-    two = np.concatenate([[0], one[:-1]]) if len(symbols) else symbols
-    two[starts] = 0
-    return (two * size + one) * size + symbols
+def contexts(slab: Slab, order: int = ORDER) -> np.ndarray:
+    """For each byte of a slab, the bytes before it and itself as one number; zeros stand before a text's start."""
+    data = lowered(slab.data).astype(np.int64)
+    within = np.arange(len(data)) - np.repeat(slab.borders[:-1], np.diff(slab.borders))
+    codes = data.copy()
+    for back in range(1, order + 1):
+        codes[back:] += np.where(within[back:] >= back, data[:-back], 0) << 8 * back
+    return codes
 
 
-def byte_counts(texts: DataFrame) -> np.ndarray:
-    """How often each byte value occurs in a column ``text``, A-Z counted as a-z."""
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for slab in slabs(batch.column(0)):
-                total += np.bincount(lowered(slab.data), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
-
-    found = texts.select("text").mapInArrow(of_batches, "byte long, n long").groupBy("byte").agg(F.sum("n")).collect()
-    counts = np.zeros(256, np.int64)
-    for byte, n in found:
-        counts[byte] = n
-    return counts
-
-
-def tree_counts(texts: DataFrame, symbol_of: np.ndarray, size: int) -> DataFrame:
+def tree_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """(lang, code, n): how often each context and byte occurs in the texts of each language.
 
-    Tasks count into dense arrays and hand over one row per code seen, so the
-    shuffle is bounded by languages, codes and tasks, not by the texts.
+    Each batch of rows hands over one row per code seen, and these are combined before the shuffle.
     """
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             languages = np.array(batch.column(0).to_pylist(), object)
             for lang in dict.fromkeys(languages):
-                of_lang = batch.column(1).filter(pa.array(languages == lang))
-                total = totals.setdefault(lang, np.zeros(size**3, np.int64))
-                for slab in slabs(of_lang):
-                    codes, n = np.unique(contexts(slab, symbol_of, size), return_counts=True)
-                    total[codes] += n
-        for lang, total in totals.items():
-            codes = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(total[codes])], ["lang", "code", "n"])
+                of_slabs = [np.unique(contexts(slab, order), return_counts=True)
+                            for slab in slabs(batch.column(1).filter(pa.array(languages == lang)))]
+                codes, which = np.unique(np.concatenate([codes for codes, _ in of_slabs]), return_inverse=True)
+                total = np.bincount(which, np.concatenate([n for _, n in of_slabs]), len(codes)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(total)], ["lang", "code", "n"])
 
     counted = texts.select("lang", "text").mapInArrow(of_batches, "lang string, code long, n long")
     return counted.groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each symbol (last axis) after each two symbols, from counts of the same shape.
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+    """The value of each wanted key, from sorted keys."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
+
+
+class ContextTree:
+    """The frozen tree of one language, as sorted tables for each length of context.
 
     Method C: a context seen n times with d different successors escapes with
-    chance d / (n + d). Before any context stands an even chance for all symbols.
+    chance d / (n + d). What the escape leaves is shared by the successors that the
+    context doesn't know, in proportion to their chances after the shorter context.
+    Before any context stands an even chance for all bytes.
     """
-    size = counts.shape[0]
-    chance = np.full(size, 1.0 / size)
-    for order in range(ORDER + 1):
-        seen = counts.sum(axis=tuple(range(ORDER - order)))
-        total = seen.sum(axis=-1, keepdims=True)
-        kinds = (seen > 0).sum(axis=-1, keepdims=True)
-        whole = np.maximum(total + kinds, 1)
-        escape = np.where(total > 0, kinds / whole, 1.0)
-        # Symbols known to a context are coded there; only unknown ones pay the escape and share what is left.
-        left = np.where(seen > 0, 0.0, chance)
-        share = left / np.maximum(left.sum(axis=-1, keepdims=True), 1e-300)
-        chance = np.where(seen > 0, seen / whole, escape * share)
-    return -np.log2(np.maximum(chance, 1e-12)).astype(np.float32)
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, order: int = ORDER):
+        self.levels: list[tuple[np.ndarray, ...]] = []
+        for length in range(order + 1):
+            seen, which = np.unique(codes & self._mask(length), return_inverse=True)
+            times = np.bincount(which, counts)
+            known, owner = np.unique(seen >> 8, return_inverse=True)
+            kinds = np.bincount(owner)
+            whole = np.bincount(owner, times) + kinds
+            unknown = np.maximum(1 - np.bincount(owner, np.exp2(-self.bits(seen))), 1e-9)
+            self.levels.append((seen, np.log2(whole[owner] / times), known, np.log2(whole * unknown / kinds)))
+
+    @staticmethod
+    def _mask(length: int) -> int:
+        return (1 << 8 * (length + 1)) - 1
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """The cost of each code's last byte after the bytes before it."""
+        cost = np.full(len(codes), 8.0)
+        for length, (seen, bits, known, escapes) in enumerate(self.levels):
+            last = codes & self._mask(length)
+            cost = looked_up(seen, bits, last, cost + looked_up(known, escapes, last >> 8, 0.0))
+        return cost
 
 
 class LanguageModel:
-    """Frozen trees of all languages as one table of code lengths."""
+    """The trees of all languages, by name."""
 
-    def __init__(self, languages: list[str], symbol_of: np.ndarray, bits: np.ndarray):
-        self.languages, self.symbol_of, self.bits = languages, symbol_of, bits
+    def __init__(self, trees: dict[str, ContextTree], order: int = ORDER):
+        self.languages, self.trees, self.order = list(trees), list(trees.values()), order
 
     def lengths(self, slab: Slab) -> np.ndarray:
         """Bits that each language's tree needs for each row of a slab."""
-        size = int(self.symbol_of.max()) + 1
-        codes = contexts(slab, self.symbol_of, size)
-        running = np.zeros((len(codes) + 1, len(self.languages)))
-        np.cumsum(self.bits[codes], axis=0, dtype=np.float64, out=running[1:])
-        return running[slab.borders[1:]] - running[slab.borders[:-1]]
+        codes, which = np.unique(contexts(slab, self.order), return_inverse=True)
+        total = np.zeros((slab.rows, len(self.trees)))
+        running = np.zeros(len(which) + 1)
+        for i, tree in enumerate(self.trees):
+            np.cumsum(tree.bits(codes)[which], out=running[1:])
+            total[:, i] = running[slab.borders[1:]] - running[slab.borders[:-1]]
+        return total
 
 
-def learn(docs: DataFrame) -> LanguageModel:
+def learn(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     """Count the trees of every language over all texts of ``docs`` (text, lang) with both values present.
 
-    The driver gathers one number per language and context, which the number of
-    byte symbols bounds.
+    The driver gathers one number per language and context that occurs in it.
     """
-    docs = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    common = np.argsort(-byte_counts(docs), kind="stable")[:SYMBOLS]
-    symbol_of = np.full(256, SYMBOLS + 1, np.int64)
-    symbol_of[common] = np.arange(1, SYMBOLS + 1)
-    symbol_of[65:91] = symbol_of[97:123]
-    size = SYMBOLS + 2
-    counted = tree_counts(docs, symbol_of, size).toPandas()
-    languages = sorted(counted["lang"].unique())
-    bits = np.zeros((size**3, len(languages)), np.float32)
-    for i, lang in enumerate(languages):
-        of_lang = counted[counted["lang"] == lang]
-        counts = np.zeros(size**3)
-        counts[of_lang["code"].to_numpy()] = of_lang["n"].to_numpy()
-        bits[:, i] = code_lengths(counts.reshape(size, size, size)).ravel()
-    return LanguageModel(languages, symbol_of, bits)
+    texts = docs.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+    counted = tree_counts(texts, order).toPandas()
+    return LanguageModel({lang: ContextTree(of["code"].to_numpy(), of["n"].to_numpy(), order) for lang, of in counted.groupby("lang")}, order)
 
 
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
+def identify(docs: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
     """(doc_id, held_out, lang_pred, score) for every row of ``docs`` (doc_id, text).
 
     ``score`` is the winner's share if each language's chance is 2 to the minus
@@ -157,7 +143,7 @@ def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
     (text, lang) has no labelled text. Ties go to the first language by name.
     Repeated rows are each judged.
     """
-    model = learn(training)
+    model = learn(training, order)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

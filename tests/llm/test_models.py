@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,29 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_model.identify(docs, training.limit(0)).collect()} == {"und"}
 
 
+def _chance(texts, context, byte):
+    """Chance of a byte after a context by escape method C, counted anew for every call."""
+    shorter = _chance(texts, context[1:], byte) if context else 1 / 256
+    after = [t[i + len(context)] for t in texts for i in range(2 - len(context), len(t) - len(context)) if t[i : i + len(context)] == context]
+    kinds = set(after)
+    if byte in kinds:
+        return after.count(byte) / (len(after) + len(kinds))
+    if not kinds:
+        return shorter
+    left = 1 - sum(_chance(texts, context[1:], k) if context else 1 / 256 for k in kinds)
+    return len(kinds) / (len(after) + len(kinds)) * shorter / left
+
+
+def test_code_lengths_equal_plain_counting():
+    texts = ["abracadabra é", "cab ÿ Abba", "", "b"]
+    slab_of = lambda rows: next(slabs(pa.array(rows)))
+    tree = language_model.ContextTree(*np.unique(language_model.contexts(slab_of(texts)), return_counts=True))
+    padded = [b"\0\0" + t.lower().encode() for t in texts]
+    asked = ["abba", "é日 cab", "", "zz"]
+    want = [-sum(np.log2(_chance(padded, t[i - 2 : i], t[i])) for i in range(2, len(t))) for t in (b"\0\0" + a.encode() for a in asked)]
+    assert np.allclose(language_model.LanguageModel({"x": tree}).lengths(slab_of(asked))[:, 0], want)
+
+
 def test_quality_of_held_out_texts(spark):
     rows, langs = _documents()
     shouted = {i for i, _ in rows if i % 4 == 0}
