@@ -113,8 +113,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``fingerprint`` is 16 lower-case hex digits; ``component_id`` is the
     smallest id that links lead to, the row's own included. Rows without words
     share the fingerprint zero and link like others. A repeated row appears as
-    often as it came; an empty table gives no rows. Rows with a null id take
-    part, and get a null component only where no linked row has an id.
+    often as it came; an empty table gives no rows. A row with a null id
+    gets the component of the rows with its very fingerprint, or null where none of
+    them has an id; it links nothing else.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "near_duplicates")
