@@ -12,6 +12,7 @@ fingerprints are one entry throughout, so a group of copies costs one lookup.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return rows.mapInArrow(of_batches, "id long, print long")
 
 
-def segments(max_bits: int, count: int = 3) -> list[tuple[int, int, int]]:
+def segments(max_bits: int, count: int) -> list[tuple[int, int, int]]:
     """(lowest bit, width, radius) of each segment of 64 bits.
 
     The radii plus one add up to ``max_bits + 1``: were every segment's distance
@@ -84,18 +85,33 @@ def ball(width: int, radius: int) -> list[int]:
     return sorted(found)
 
 
-def near_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def cheapest_count(prints: int, max_bits: int) -> int:
+    """Number of segments with the fewest lookups and comparisons for so many distinct fingerprints.
+
+    Longer segments need larger balls, but fewer fingerprints share a value by
+    chance. That chance grows with the table, so large tables take fewer segments.
+    Any number finds the same pairs.
+    """
+    def cost(count: int) -> float:
+        sizes = [(width, sum(comb(width, bits) for bits in range(radius + 1))) for _, width, radius in segments(max_bits, count)]
+        return sum(size * (1 + prints / 2**width) for width, size in sizes)
+
+    # A single segment of 64 bits would look up every fingerprint within reach.
+    return min(range(min(2, max_bits + 1), max_bits + 2), key=cost)
+
+
+def near_prints(prints: DataFrame, max_bits: int = MAX_BITS, segment_count: int | None = None) -> DataFrame:
     """Pairs (a, b) of ids whose fingerprints differ in 1 to ``max_bits`` bits.
 
     ``prints`` has one row (id, print) per distinct fingerprint. A pair may
-    appear more than once.
+    appear more than once. Without ``segment_count`` (2 or more) the rows are counted to find the cheapest.
     """
     def filed(segment: int, low: int, width: int, masks: list[int]):
         """Keys of one segment's value with each mask applied."""
-        value = F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << width) - 1))
-        return F.transform(F.lit(masks).cast("array<long>"), lambda mask: value.bitwiseXOR(mask) * 8 + segment)
+        value = F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << width) - 1 if width < 64 else -1))
+        return F.transform(F.lit(masks).cast("array<long>"), lambda mask: value.bitwiseXOR(mask) * len(cut) + segment)
 
-    cut = segments(max_bits)
+    cut = segments(max_bits, segment_count or cheapest_count(prints.count(), max_bits))
     exact = F.concat(*[filed(i, low, width, [0]) for i, (low, width, _) in enumerate(cut)])
     sought = F.concat(*[filed(i, low, width, ball(width, radius)) for i, (low, width, radius) in enumerate(cut)])
     index = prints.select(F.explode(exact).alias("key"), F.col("id").alias("b"), F.col("print").alias("print_b"))

@@ -1,10 +1,11 @@
 import hashlib
 import random
 
+import pytest
 import xxhash
 
 from gridmill.llm.repeated_text import removal_report
-from gridmill.llm.simhash import near_duplicates, one_of_each_group
+from gridmill.llm.simhash import cheapest_count, near_duplicates, near_prints, one_of_each_group
 from tests.llm.rows import ODD, corpus
 
 
@@ -48,6 +49,22 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({w[2] for w in want})
 
 
+@pytest.mark.parametrize("segment_count", [None, 2, 3, 4])
+def test_any_number_of_segments_finds_the_same_pairs(spark, segment_count):
+    chance = random.Random(3)
+    prints = [chance.getrandbits(64) for _ in range(40)]
+    prints += [p ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))) for p in prints for _ in range(3)]
+    signed = [(i, p - (p >> 63 << 64)) for i, p in enumerate(dict.fromkeys(prints))]
+    want = {frozenset((a, b)) for a, p in signed for b, q in signed if a < b and ((p ^ q) & (1 << 64) - 1).bit_count() <= 3}
+    found = near_prints(spark.createDataFrame(signed, "id long, print long"), 3, segment_count).collect()
+    assert {frozenset(pair) for pair in found} == want and want
+
+
+def test_large_tables_take_fewer_segments():
+    assert [cheapest_count(prints, 4) for prints in (1_000, 1_000_000, 1_000_000_000)] == [5, 3, 2]
+    assert cheapest_count(10, 0) == 1
+
+
 def test_empty_tables(spark):
     assert near_duplicates(corpus(spark, [])).count() == 0
     assert removal_report(corpus(spark, [])).count() == 0
