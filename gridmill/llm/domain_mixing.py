@@ -1,7 +1,8 @@
 """Rates that bring a corpus to target weights of its domains, with soft membership.
 
 A document need not belong to one domain: a classifier learned from labelled
-documents gives each text a chance of every domain. Each document then gets a
+documents gives each text a chance of every domain, by its letters and by the
+words that are typical of a domain. Each document then gets a
 rate, how often it is to be read, at least 0, such that the expected number of
 tokens of every domain meets its target. The rates solve a least-squares problem
 over the domains' relative errors by projected gradient steps. A step needs one
@@ -12,6 +13,7 @@ chances and that history. Everything runs in Spark's own expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,42 +32,91 @@ COMMON_WEIGHT = 1_000.0
 MARKERS = 8
 # A text speaks for a domain like this many independent characters at most.
 TRUST = 60.0
+# Words are told apart by this many hash values, and each domain names this many of them as its own.
+WORD_HASHES = 1 << 13
+DOMAIN_WORDS = 100
+# A domain's word shares start from the common ones, which weigh as much as this many words of its own.
+COMMON_WORDS = 50.0
+# A text speaks for a domain like this many independent words at most.
+TRUSTED_WORDS = 20.0
 # Chances are kept in steps of 1 / GRID, so that documents fall into few groups of equal chances.
-GRID = 50
+GRID = 100
 STEPS = 60
 TOLERANCE = 1e-3
 # Targets are the domains' own shares raised to this power: below 1 small domains gain.
 FLATTENING = 0.5
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def constant(numbers: Iterable[float], kind: str) -> Column:
+    """An array as a single constant of the plan, not one expression for each number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+
+
+def add_up(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
+
+def word_hashes(text: Column) -> Column:
+    """Hash below ``WORD_HASHES`` of every lower-cased word; blanks and punctuation part words."""
+    signs = "\n\t\r.,;:!?\"()"
+    words = F.split(F.translate(F.lower(text), signs, " " * len(signs)), " ")
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_HASHES)).cast("int"))
+
+
 @dataclass(frozen=True)
 class DomainModel:
-    """Log chances per domain: of the domain itself, of each marker, and of all other characters."""
+    """Log chances per domain: of the domain itself, of each marker, of all other characters, and of each telling word.
+
+    ``places`` gives the place of every word hash in the rows of ``words``. Place 0
+    is that of all words that tell nothing.
+    """
 
     domains: tuple[str, ...]
     markers: tuple[str, ...]
     prior: tuple[float, ...]
     marker: tuple[tuple[float, ...], ...]
     other: tuple[float, ...]
+    places: tuple[int, ...]
+    words: tuple[tuple[float, ...], ...]
 
     def chances(self, text: Column) -> Column:
-        """Chance of each domain for a text, as whole steps of 1 / ``GRID``; the prior for a text without characters."""
+        """Chance of each domain for a text, as whole steps of 1 / ``GRID`` that add up to 1; the prior for an empty text."""
         text = F.coalesce(text.cast("string"), F.lit(""))
         count = lambda c: (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit("")))) / len(c.encode())
-        counts = F.array(F.length(text).cast("double"), *[count(c) for c in self.markers])
+        letters = F.array(F.length(text).cast("double"), *[count(c) for c in self.markers])
+        places = constant(self.places, "int")
+        words = F.array_remove(F.array_distinct(F.transform(word_hashes(text), lambda word: places[word])), 0)
 
-        def scores(n: Column) -> Column:
-            weight = F.least(n[0], F.lit(TRUST)) / F.greatest(n[0], F.lit(1.0))
-            return F.array(*[
-                F.lit(prior) + weight * reduce(Column.__add__, [n[i + 1] * (m - other) for i, m in enumerate(marker)], n[0] * other)
-                for prior, marker, other in zip(self.prior, self.marker, self.other)])
+        def scores(found: Column) -> Column:
+            n, words = found["letters"], found["words"]
+            by_letters = F.least(n[0], F.lit(TRUST)) / F.greatest(n[0], F.lit(1.0))
+            by_words = F.least(F.size(words), F.lit(TRUSTED_WORDS)) / F.greatest(F.size(words), F.lit(1.0))
 
-        def shares(s: Column) -> Column:
-            raised = F.transform(s, lambda x: F.exp(x - F.array_max(s)))
-            return F.transform(raised, lambda x: F.round(GRID * x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b)).cast("int"))
+            def score(prior: float, marker: tuple[float, ...], other: float, word: tuple[float, ...]) -> Column:
+                told = constant(word, "double")
+                return (F.lit(prior)
+                        + by_letters * reduce(Column.__add__, [n[i + 1] * (m - other) for i, m in enumerate(marker)], n[0] * other)
+                        + by_words * F.aggregate(words, F.lit(0.0), lambda total, place: total + told[place]))
 
-        # Each step is bound to a lambda's variable, so that nothing is worked out twice.
-        return F.transform(F.transform(F.array(counts), scores), shares)[0]
+            return F.array(*map(score, self.prior, self.marker, self.other, self.words))
+
+        def steps(raised: Column) -> Column:
+            return bound(add_up(raised), lambda total: F.transform(raised, lambda x: F.round(GRID * x / total)))
+
+        def whole(rounded: Column) -> Column:
+            """What rounding gained or lost goes to the likeliest domain."""
+            likeliest = F.array_position(rounded, F.array_max(rounded)) - 1
+            return bound(F.struct(likeliest.alias("at"), (GRID - add_up(rounded)).alias("rest")), lambda gap: F.transform(
+                rounded, lambda x, i: F.when(i == gap["at"], x + gap["rest"]).otherwise(x).cast("int")))
+
+        found = F.struct(letters.alias("letters"), words.alias("words"))
+        raised = lambda s: bound(F.array_max(s), lambda most: F.transform(s, lambda x: F.exp(x - most)))
+        return bound(bound(bound(bound(found, scores), raised), steps), whole)
 
 
 def choose_markers(share: np.ndarray, prior: np.ndarray, markers: int) -> list[int]:
@@ -88,21 +139,42 @@ def choose_markers(share: np.ndarray, prior: np.ndarray, markers: int) -> list[i
     return chosen
 
 
+def choose_words(seen: np.ndarray, prior: np.ndarray, domain_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place of every word hash, and the log shares of the words with a place, for each domain.
+
+    ``seen`` counts documents (domains x hashes). Each domain names the words that
+    speak for it most: common in it, and more so than elsewhere. Place 0 is left for all others.
+    """
+    own = seen.sum(axis=1, keepdims=True)
+    common = (seen / np.maximum(own, 1)).T @ prior
+    share = (seen + COMMON_WORDS * common) / (own + COMMON_WORDS)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        telling = np.where(share > 0, share * np.log(share / common), 0.0)
+    named = np.argsort(-telling, axis=1, kind="stable")[:, :domain_words]
+    chosen = np.unique(named[np.take_along_axis(telling, named, axis=1) > 0])
+    places = np.zeros(seen.shape[1], int)
+    places[chosen] = np.arange(1, len(chosen) + 1)
+    among = share[:, chosen] / np.maximum(share[:, chosen].sum(axis=1, keepdims=True), 1e-12)
+    return places, np.pad(np.log(np.maximum(among, 1e-9)), ((0, 0), (1, 0)))
+
+
 def learn_domains(docs: DataFrame, domain: str, id_column: str = "doc_id", text_column: str = "text",
-                  domain_rows: int = DOMAIN_ROWS, markers: int = MARKERS) -> DomainModel:
+                  domain_rows: int = DOMAIN_ROWS, markers: int = MARKERS,
+                  domain_words: int = DOMAIN_WORDS) -> DomainModel:
     """Learn from documents whose ``domain`` is known. Without any, all documents form one domain named ''."""
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
     labelled = docs.select(F.col(id_column).alias("id"), F.col(domain).cast("string").alias("domain"), F.col(text_column).alias("text")).filter(
         "domain is not null and id is not null")
     found = sorted(labelled.groupBy("domain").agg(F.count("*"), F.min(place)).collect())
     if not found:
-        return DomainModel(("",), (), (0.0,), ((),), (0.0,))
+        return DomainModel(("",), (), (0.0,), ((),), (0.0,), (0,) * WORD_HASHES, ((0.0,),))
     names = [name for name, _, _ in found]
     prior = np.array([rows for _, rows, _ in found], float)
     prior /= prior.sum()
     # The first place of a domain is always drawn, so that none is without a document.
     drawn = F.map_from_arrays(F.lit(names), F.lit([max(first, (domain_rows << 40) // rows) for _, rows, first in found]))
-    letters = labelled.filter(place <= drawn[F.col("domain")]).select("domain", F.explode(F.split("text", "")).alias("letter"))
+    sample = labelled.filter(place <= drawn[F.col("domain")])
+    letters = sample.select("domain", F.explode(F.split("text", "")).alias("letter"))
     counts = letters.filter("letter <> ''").groupBy("domain", "letter").count().collect()
     alphabet = sorted({letter for _, letter, _ in counts})
     row, column = {name: i for i, name in enumerate(names)}, {letter: i for i, letter in enumerate(alphabet)}
@@ -117,10 +189,15 @@ def learn_domains(docs: DataFrame, domain: str, id_column: str = "doc_id", text_
     # Letters too rare to stand in a text's trusted part tell nothing.
     usual = np.flatnonzero(share.max(axis=0, initial=0.0) * TRUST > 0.01)
     chosen = usual[choose_markers(share[:, usual], prior, markers)] if len(usual) else usual
+    held = np.zeros((len(names), WORD_HASHES))
+    words = sample.select("domain", F.explode(F.array_distinct(word_hashes(F.col("text")))).alias("word"))
+    for name, word, n in words.groupBy("domain", "word").count().collect():
+        held[row[name], word] = n
+    places, told = choose_words(held, prior, domain_words)
     log = lambda x: np.log(np.maximum(x, 1e-6)).tolist()
     return DomainModel(
         tuple(names), tuple(alphabet[c] for c in chosen), tuple(log(prior)), tuple(tuple(log(of[chosen])) for of in share),
-        tuple(log(1 - share[:, chosen].sum(axis=1))))
+        tuple(log(1 - share[:, chosen].sum(axis=1))), tuple(places.tolist()), tuple(map(tuple, told.tolist())))
 
 
 def tokens(text: Column) -> Column:

@@ -118,6 +118,27 @@ def test_rare_domains_leave_the_others_apart(spark):
     assert abs(sum(r.tokens * r.rate for r in got if langs.get(r.doc_id) == "en") / total - 0.5) < 0.05
 
 
+def test_many_domains_are_told_apart_by_their_words(spark):
+    """Twenty made-up topics in one language: nine words in ten are common to all, and so are the letters."""
+    chance = random.Random(11)
+    word = lambda: "".join(chance.choices("abcdefghijklmnop", k=6))
+    common = [word() for _ in range(500)]
+    topics = {f"topic{t}": [word() for _ in range(40)] for t in range(20)}
+    names = {i: f"topic{chance.randrange(20) if i % 3 else i % 20}" for i in range(100, 2100)}
+    rows = [(i, " ".join(chance.choice(topics[name] if chance.random() < 0.1 else common) for _ in range(80))) for i, name in names.items()]
+    known = {i: name for i, name in names.items() if i % 2}
+    docs = corpus(spark, rows).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, F.lit(list(known.values()))[
+        F.array_position(F.lit(list(known)), F.col("doc_id").cast("int")).cast("int") - 1]))
+    targets = {name: 1 + t % 3 for t, name in enumerate(topics)}
+    targets = {name: weight / sum(targets.values()) for name, weight in targets.items()}
+    got = domain_mixing.mix_documents(docs, targets=targets).collect()
+    unseen = [r.domain == names[r.doc_id] for r in got if r.doc_id not in known]
+    assert len(got) == len(rows) and sum(unseen) > 0.97 * len(unseen)
+    total = sum(r.tokens * r.rate for r in got)
+    for name, share in targets.items():
+        assert abs(sum(r.tokens * r.rate for r in got if names[r.doc_id] == name) / total - share) < 0.01
+
+
 def _plain_edits(item, text):
     """Fewest word edits between an item and any stretch of a text, cell by cell."""
     row = [0] * (len(text) + 1)
