@@ -62,9 +62,8 @@ def add_up(numbers: Column) -> Column:
 
 
 def word_hashes(text: Column) -> Column:
-    """Hash below ``WORD_HASHES`` of every lower-cased word; blanks and punctuation part words."""
-    signs = "\n\t\r.,;:!?\"()"
-    words = F.split(F.translate(F.lower(text), signs, " " * len(signs)), " ")
+    """Hash below ``WORD_HASHES`` of every lower-cased word, a run of letters."""
+    words = F.split(F.lower(text), r"[^\p{L}\p{M}]+")
     return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_HASHES)).cast("int"))
 
 
