@@ -10,7 +10,10 @@ bisected together, in arrays.
 
 The number of documents that link a pair of tokens is a corpus-wide count. Each
 batch of documents first counts its own pairs, so the shuffles carry a batch's
-distinct pairs and never its links. The counts then go back to the batches.
+distinct pairs and never its links. The counts then go back to the batches. A
+batch is stored as one row for each of its documents and meets its counts in a
+worker by itself, so a task's memory depends on the size of a batch and not on
+how many batches the task gets.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import SparkFiles, TaskContext
@@ -46,8 +50,8 @@ TOKEN_BITS = 21
 PAIR_BITS = 2 * TOKEN_BITS
 
 RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
-BATCH = ("batch long, pairs array<long>, docs array<long>, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
-         "n_links array<long>, groups_sha256 array<string>, n_pairs array<long>, pair_at array<int>, times array<long>")
+ALIGNED = ("batch long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+           "pair_at array<int>, times array<long>, pairs array<long>, docs array<long>")
 
 
 class ByteTokens:
@@ -224,15 +228,17 @@ def slices(texts: list[str | None], size: int = SLICE_BYTES) -> Iterator[tuple[i
         yield first, len(texts)
 
 
-def aligned_batches(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
-    """One row for each batch of documents: results by document, the batch's distinct pairs and who links them."""
+def aligned_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
+    """One row for each document: its results, its batch, which of the batch's distinct pairs it links and how often.
+
+    The distinct pairs, and how many documents of the batch link each, stand in the row of the batch's first document.
+    """
     context = docs.sparkSession.sparkContext
     for path in (byte_vocabulary, piece_model):
         context.addFile(path)
     names = Path(byte_vocabulary).name, Path(piece_model).name
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = None
         parts = (batch.slice(a, b - a) for batch in batches for a, b in slices(batch.column(1).to_pylist(), BATCH_BYTES))
         for number, batch in enumerate(parts):
             aligner, texts = _shared_aligner(*names), [t or "" for t in batch.column(1).to_pylist()]
@@ -242,20 +248,21 @@ def aligned_batches(docs: DataFrame, byte_vocabulary: str, piece_model: str) ->
                 results.append(counts)
                 keys.append(found + (first << PAIR_BITS))
                 times.append(often)
-            found = np.concatenate(keys or [np.zeros(0, np.int64)])
+            found = np.concatenate(keys)
             pairs, at, with_pair = np.unique(found & ((1 << PAIR_BITS) - 1), return_inverse=True, return_counts=True)
-            joined = lambda name: [x for counts in results for x in counts[name]]
+            joined = lambda name: pa.array([x for counts in results for x in counts[name]])
+            ends = np.cumsum(np.bincount(found >> PAIR_BITS, minlength=len(texts)))
+            by_document = lambda values: pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
+            in_first = lambda values: pa.ListArray.from_arrays(pa.array([0] + [len(values)] * len(texts), pa.int32()), values)
             row = {
-                "batch": (TaskContext.get().partitionId() << 32) + number, "pairs": pairs, "docs": with_pair, "doc_id": batch.column(0).to_pylist(),
+                "batch": pa.array(np.full(len(texts), (TaskContext.get().partitionId() << 32) + number)), "doc_id": batch.column(0),
                 **{n: joined(n) for n in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")},
-                "n_pairs": np.bincount(found >> PAIR_BITS, minlength=len(texts)), "pair_at": at.astype(np.int32),
-                "times": np.concatenate(times or [np.zeros(0, np.int64)]),
+                "pair_at": by_document(pa.array(at, pa.int32())), "times": by_document(pa.array(np.concatenate(times), pa.int64())),
+                "pairs": in_first(pa.array(pairs)), "docs": in_first(pa.array(with_pair)),
             }
-            types = {"batch": pa.int64(), "groups_sha256": pa.list_(pa.string()), "pair_at": pa.list_(pa.int32())}
-            schema = schema or pa.schema([(n, types.get(n, pa.list_(pa.int64()))) for n in row])
-            yield pa.RecordBatch.from_arrays([pa.array([v], schema.field(n).type) for n, v in row.items()], schema=schema)
+            yield pa.RecordBatch.from_pydict(row)
 
-    return docs.mapInArrow(of_batches, BATCH)
+    return docs.mapInArrow(of_batches, ALIGNED)
 
 
 def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -275,40 +282,37 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_col
     """
     folder = new_run_folder(docs.sparkSession, "align_tokens")
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    batches = write_and_reload(aligned_batches(rows, byte_vocabulary, piece_model), f"{folder}/batches")
+    return with_corpus_counts(write_and_reload(aligned_documents(rows, byte_vocabulary, piece_model), f"{folder}/aligned"), folder)
+
 
-    used = batches.select("batch", F.posexplode(F.arrays_zip("pairs", "docs")).alias("at", "x")).select("batch", "at", "x.pairs", "x.docs")
+def with_corpus_counts(aligned: DataFrame, folder: str) -> DataFrame:
+    """The result of :func:`align_tokens` from stored rows of :func:`aligned_documents`; the pairs' counts are kept under ``folder``."""
+    used = aligned.select("batch", F.posexplode(F.arrays_zip("pairs", "docs")).alias("at", "x")).select("batch", "at", "x.pairs", "x.docs")
     counts = write_and_reload(used.groupBy(F.col("pairs").alias("pair")).agg(F.sum("docs").alias("count")), f"{folder}/counts")
     token = F.shiftright("pair", TOKEN_BITS).alias("token")
     # At most one row for each token of the vocabulary, however large the corpus.
     highest = F.broadcast(counts.groupBy(token).agg(F.max("count").alias("highest")))
     judged = counts.select("*", token).join(highest, "token").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    answers = used.join(judged, used.pairs == judged.pair).groupBy("batch").agg(
-        F.sort_array(F.collect_list(F.struct("at", "count", "best"))).alias("answers"))
-    answered = batches.drop("pairs", "docs").join(answers, "batch", "left").select(
-        "*", F.coalesce("answers.count", F.array().cast("array<long>")).alias("count"),
-        F.coalesce("answers.best", F.array().cast("array<boolean>")).alias("best")).drop("answers")
-    return answered.mapInArrow(_summed, RESULT)
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up, for each document, what the corpus-wide counts say of its links."""
-    for table_ in batches:
-        for i in range(table_.num_rows):
-            row = {n: table_.column(n)[i] for n in table_.schema.names}
-            values = lambda n: row[n].values.to_numpy(zero_copy_only=False)
-            at, times = values("pair_at"), values("times")
-            ends = np.cumsum(values("n_pairs"))
-
-            def by_document(x: np.ndarray) -> np.ndarray:
-                running = np.concatenate([[0], np.cumsum(x, dtype=np.int64)])
-                return running[ends] - running[ends - values("n_pairs")]
-
-            n_best = by_document(times * values("best")[at]) if len(at) else np.zeros(len(ends), np.int64)
-            count_sum = by_document(times * values("count")[at]) if len(at) else np.zeros(len(ends), np.int64)
-            found = {"n_best": pa.array(n_best, pa.int64()), "count_sum": pa.array(count_sum, pa.int64())}
-            names = [field.split(" ")[0] for field in RESULT.split(", ")]
-            yield pa.RecordBatch.from_arrays([found[n] if n in found else row[n].values for n in names], names)
+    answers = used.join(judged, used.pairs == judged.pair).select(F.col("batch").alias("of_batch"), "at", "count", "best")
+    return aligned.drop("pairs", "docs").groupBy("batch").cogroup(answers.groupBy("of_batch")).applyInArrow(_summed, RESULT)
+
+
+def _summed(documents: pa.Table, answers: pa.Table) -> pa.Table:
+    """Add up, for each document of a batch, what the corpus-wide counts say of its links."""
+    at, times = (pc.list_flatten(documents[n]).to_numpy() for n in ("pair_at", "times"))
+    n_pairs = pc.list_value_length(documents["pair_at"]).to_numpy()
+    ends = np.cumsum(n_pairs, dtype=np.int64)
+
+    def total(name: str) -> pa.Array:
+        """Sum over each document's links of what ``name`` says of their pairs."""
+        by_pair = np.zeros(len(answers), np.int64)
+        by_pair[answers["at"].to_numpy()] = answers[name].to_numpy()
+        running = np.concatenate([[0], np.cumsum(times * by_pair[at])])
+        return pa.array(running[ends] - running[ends - n_pairs])
+
+    names = [field.split(" ")[0] for field in RESULT.split(", ")]
+    found = {"n_best": total("best"), "count_sum": total("count")}
+    return pa.table({n: found[n] if n in found else documents[n] for n in names})
 
 
 def documents_alignment(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import sentencepiece
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from gridmill.llm.token_alignment import align_tokens, linked_pairs, shared_cuts
+from gridmill.llm.token_alignment import align_tokens, aligned_documents, linked_pairs, shared_cuts
 from tests.llm.rows import ODD, corpus
 
 
@@ -64,6 +64,15 @@ def test_alignment_equals_the_plain_version(spark, vocabularies):
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
+def test_stored_rows_hold_one_document_each(spark, vocabularies):
+    texts = [(i, f"text number {i}") for i in range(50)]
+    rows = aligned_documents(corpus(spark, texts).coalesce(1), *vocabularies).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(50)) and len({r.batch for r in rows}) == 1
+    # The pairs of the whole batch stand in one row only.
+    assert [i for i, r in enumerate(rows) if r.pairs] == [0]
+    assert all(len(r.pair_at) == len(r.times) and max(r.pair_at) < len(rows[0].pairs) for r in rows)
+
+
 def test_no_documents(spark, vocabularies):
     assert align_tokens(corpus(spark, []), *vocabularies).collect() == []
 
