@@ -82,6 +82,20 @@ def test_tabs_convert_alone_under_the_callers_lineage(spark, tmp_path):
     assert len(glob.glob(os.path.join(done.path, "**", "part-*"), recursive=True)) == 2
 
 
+def test_the_list_of_tabs_is_worked_out_once(spark, tmp_path):
+    from gridmill.plans.convert import convert_tabs
+
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def listed(title):
+        worked_out.add(1)
+        return True
+
+    tabs = tab(spark).filter(F.udf(listed, "boolean").asNondeterministic()("tab_title"))
+    done = convert_tabs(grid(spark, [[s("Order Name")], [s("#1")]]), tabs, F.lit(RUN_TS), str(tmp_path / "out"))
+    assert done.records.count() == 1 and worked_out.value == 1
+
+
 def test_jsonl_load_rejects_bad_lines(spark, tmp_path):
     out = tmp_path / "bad"
     out.mkdir()
