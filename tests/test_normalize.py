@@ -156,3 +156,10 @@ def test_empty_cells_end_the_header(spark):
 def test_session_time_zone_is_utc(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert spark.range(1).select(F.lit(1)).count() == 1
+
+
+def test_lineage_text_is_rendered_for_tabs_not_rows(spark):
+    staged = N.normalize(grid(spark, [[s("Order Name")], [s("#1")]]), tab(spark)).select("row_hash")
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    # What stands above the join with the tabs is worked out for every row.
+    assert "date_format" in plan and "date_format" not in plan[: plan.index("Join")]
