@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridmill.operators import normalize as N
 from gridmill.operators.merge import MAIN_COLUMNS
-from gridmill.sources.jsonl import StagingLoadError, load_staging_jsonl, read_staging_jsonl, write_staging_jsonl
+from gridmill.sources.jsonl import StagingLoadError, load_staging_jsonl, read_staging_jsonl, write_staging_jsonl, written_lines
 from gridmill.sources.tables import write_main_partitioned
 from tests.helpers import UTC, cell, grid, s, tab
 
@@ -39,13 +39,13 @@ def test_jsonl_lines_are_canonical_and_round_trip(spark, tmp_path):
     tabs = records.select(*unit).union(records.select(F.lit("empty"), F.lit(RUN_TS), F.lit("order"))).distinct()
     counts = write_staging_jsonl(records, tabs, out)
     lines = []
-    for f in glob.glob(os.path.join(out, "**", "part-*"), recursive=True):
+    for f in glob.glob(os.path.join(written_lines(spark, out), "part-*")):
         with open(f, encoding="utf-8") as fh:
             lines += [line.rstrip("\n") for line in fh if line.strip()]
     assert len(lines) == 2
     modified = dt.datetime(2026, 6, 2, 1, 2, 3, 4)
     assert sorted(map(tuple, counts.collect())) == [("empty", RUN_TS.replace(tzinfo=None), "order", 0), ("file-1", modified, "order", 2)]
-    assert len(glob.glob(os.path.join(out, "**", "part-*"), recursive=True)) == 2
+    assert len(glob.glob(os.path.join(written_lines(spark, out), "part-*"))) == 1
     for line in lines:
         obj = json.loads(line)
         assert line == json.dumps(obj, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
@@ -53,10 +53,23 @@ def test_jsonl_lines_are_canonical_and_round_trip(spark, tmp_path):
         assert obj["ingested_at"] == "2026-06-26T00:00:00Z"
         assert obj["drive_modified_time"] == "2026-06-02T01:02:03.000004Z"
         assert obj["updated_ingestion_at"] is None
-    back = read_staging_jsonl(spark, out)
+    back = read_staging_jsonl(spark, written_lines(spark, out))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, records.collect()))
 
 
+def test_many_tabs_share_few_files_and_keep_their_lines_together(spark, tmp_path):
+    out, unit = str(tmp_path / "jsonl"), ("source_file_id", "drive_modified_time", "sheet_kind")
+    records = _records(spark).drop("source_file_id").crossJoin(spark.range(60).select(F.format_string("file-%02d", "id").alias("source_file_id")))
+    counts = write_staging_jsonl(records, records.select(*unit).distinct(), out)
+    assert sorted((r.source_file_id, r.rows_written) for r in counts.collect()) == [(f"file-{n:02d}", 2) for n in range(60)]
+    files = glob.glob(os.path.join(out, "**", "part-*"), recursive=True)
+    assert len(files) < 30
+    for name in glob.glob(os.path.join(written_lines(spark, out), "part-*")):
+        with open(name, encoding="utf-8") as lines:
+            places = [(o["source_file_id"], o["source_row_number"]) for o in map(json.loads, lines)]
+        assert places == sorted(places)
+
+
 def test_tabs_convert_alone_under_the_callers_lineage(spark, tmp_path):
     from gridmill.plans.convert import convert_tabs
 
@@ -79,7 +92,7 @@ def test_tabs_convert_alone_under_the_callers_lineage(spark, tmp_path):
             "source_yyyymm": "202606", "source_row_number": "2", "drive_modified_time": "2026-06-02T00:00:00Z"}
     text = json.dumps(full, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
     assert records[0].row_hash == hashlib.sha256(text.encode()).hexdigest()
-    assert len(glob.glob(os.path.join(done.path, "**", "part-*"), recursive=True)) == 2
+    assert len(glob.glob(os.path.join(done.path, "**", "part-*"), recursive=True)) == 1
 
 
 def test_the_list_of_tabs_is_worked_out_once(spark, tmp_path):
