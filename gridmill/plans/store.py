@@ -8,7 +8,8 @@ read in a single scan that prunes to the newest copy of each month.
 
 A run stopped at any point has no marker and nothing reads it; running again
 starts from the last complete state and, with the same run time, leaves exactly
-what the stopped run would have left. Nothing is overwritten or deleted.
+what the stopped run would have left. Rows that a stopped run had staged to the end are
+used again, not read and normalised anew. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from gridmill.feed import MAIN_SCHEMA, MANIFEST_SCHEMA, Feed, RunOptions
 from gridmill.operators.merge import MAIN_COLUMNS
-from gridmill.plans.ingest import LoadResult, in_slices, ingest
-from gridmill.runtime import folders, mark, marked
+from gridmill.plans.ingest import STAGED_SCHEMA, LoadResult, in_slices, ingest
+from gridmill.runtime import folders, mark, marked, run_timestamp
 
 SOURCES_SCHEMA = "run string, source string, sheet_kind string, source_yyyymm string"
 
@@ -64,6 +65,23 @@ class LoadStore:
             return main, self.feed.manifest_history
         return main, spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/runs/{last}/manifest")
 
+    def staged_before(self, planned: DataFrame, opts: RunOptions) -> DataFrame | None:
+        """The staging set of a run that stopped since the last complete one, if it had the same plan and run time.
+
+        A plan names each workbook version to read, and a version's cells never change.
+        """
+        spark, last = self.feed.spark, self.last_complete()
+        for run in reversed([r for r in self.runs() if last is None or r > last]):
+            folder = f"{self.root}/runs/{run}"
+            if not marked(spark, f"{folder}/staging/_SUCCESS"):
+                continue
+            staging = spark.read.schema(STAGED_SCHEMA).parquet(f"{folder}/staging")
+            before = spark.read.schema(planned.schema).parquet(f"{folder}/plan")
+            same_time = not staging.filter(F.col("ingested_at") == F.lit(run_timestamp(opts.run_ts))).isEmpty()
+            if same_time and planned.exceptAll(before).isEmpty() and before.exceptAll(planned).isEmpty():
+                return staging
+        return None
+
     def run(self, opts: RunOptions, stop_after: str | None = None, tag: str = "run",
             targets: DataFrame | None = None) -> LoadResult:
         """Run one load from the current state into a new run folder.
@@ -84,7 +102,8 @@ class LoadStore:
             spark.createDataFrame(entries, SOURCES_SCHEMA).coalesce(1).write.parquet(f"{folder}/main_sources")
 
         result = ingest(self.feed, opts, folder, main=main, manifest_history=manifest, targets=targets,
-                        stop_after=stop_after, on_main_written=record, main_out=f"{self.root}/main/run={name}")
+                        stop_after=stop_after, on_main_written=record, main_out=f"{self.root}/main/run={name}",
+                        staged_before=lambda planned: self.staged_before(planned, opts))
         if result.recorded:
             mark(spark, f"{folder}/complete")
         return result

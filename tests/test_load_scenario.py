@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridmill.feed import RunOptions, open_feed
-from gridmill.plans.ingest import ingest, run_report
+from gridmill.plans.ingest import LoadStopped, ingest, run_report
 from gridmill.plans.store import LoadStore
 from tests.feedkit import FeedBuilder
 from tests.helpers import cell, s
@@ -84,6 +85,26 @@ def test_manifest_transitions_over_seven_runs(spark, tmp_path):
         "success", 0, None)
 
 
+def test_a_restart_uses_what_a_stopped_run_had_staged(spark, tmp_path):
+    fb = FeedBuilder()
+    fb.version("f1", NAME, _t(2), {"注文": [HEADER, [s("A"), s("1"), s("x")], [s("B"), s("1"), s("x")]]})
+    feed = open_feed(spark, fb.write(spark))
+    store, smooth = LoadStore(feed, str(tmp_path / "stopped")), LoadStore(feed, str(tmp_path / "smooth"))
+    opts = RunOptions(run_ts=_t(3), mode="delta")
+    for point in ("staging", "main"):
+        with pytest.raises(LoadStopped):
+            store.run(opts, stop_after=point)
+    store.run(opts)
+    smooth.run(opts)
+    assert _state(store) == _state(smooth)
+    staged = lambda: [(tmp_path / "stopped" / "runs" / r / "staging").exists() for r in store.runs()]
+    assert staged() == [True, False, False]
+    # Another workbook version is another plan: nothing staged earlier fits it.
+    fb.version("f1", NAME, _t(4), {"注文": [HEADER, [s("C"), s("1"), s("x")]]})
+    LoadStore(open_feed(spark, fb.write(spark)), store.root).run(RunOptions(run_ts=_t(5), mode="delta"))
+    assert staged() == [True, False, False, True] and ("C", "1") in _state(store)[0]
+
+
 def test_failures_are_isolated(spark, tmp_path):
     fb = FeedBuilder()
     good = {"注文": [HEADER, [s("A"), s("1"), s("x")]], "出荷": [HEADER, [s("A"), s("1"), s("x")]]}
