@@ -163,3 +163,22 @@ def test_lineage_text_is_rendered_for_tabs_not_rows(spark):
     plan = staged._jdf.queryExecution().optimizedPlan().toString()
     # What stands above the join with the tabs is worked out for every row.
     assert "date_format" in plan and "date_format" not in plan[: plan.index("Join")]
+
+
+def test_rows_are_searched_for_escapes_once_not_for_every_cell(spark):
+    rows = [
+        [s("Order Name"), s("Flag"), s("Note"), s("Code")],
+        [s("#1"), cell("bool", "true"), s(" plain "), cell("error", "#VALUE!")],
+        [s('#"2"'), cell("bool", "false"), s("a\\b\x0b"), cell("error", "#VALUE!", 'raw "text"')],
+        [s("#3")],
+    ]
+    g = grid(spark, rows)
+    staged = N.normalize(N.distinct_rows(g), tab(spark))
+    assert [json.loads(r.raw_payload) for r in staged.orderBy("source_row_number").collect()] == [
+        {"order_name": "#1", "flag": True, "note": "plain", "code": "#VALUE!"},
+        {"order_name": '#"2"', "flag": False, "note": "a\\b", "code": 'raw "text"'},
+        {"order_name": "#3", "flag": None, "note": None, "code": None},
+    ]
+    plan = staged.select("raw_payload")._jdf.queryExecution().optimizedPlan().toString()
+    # What stands above the join with the tabs may run in the loop over a row's cells.
+    assert "array_join(cells" in plan and "array_join(cells" not in plan[: plan.index("Join")]
