@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmill.operators.normalize import TAB_KEY, kept_rows, rows_of_tabs
+from gridmill.operators.normalize import TAB_KEY, aligned_values, kept_rows, rows_of_tabs
 from gridmill.spec import DEFAULT_SPEC, FeedSpec
 
 LINE = ("order_name", "lineitem_id")
@@ -26,8 +26,9 @@ def order_lines(rows: DataFrame, tabs: DataFrame, spec: FeedSpec = DEFAULT_SPEC,
     """
     kept = kept_rows(rows, tabs, spec, with_all=with_values)
     line = F.struct(*[F.col(f"{name}_text").alias(name) for name in LINE])
+    values = [aligned_values(F.col("all_fields"), F.col("cells")).alias("all_values")] if with_values else []
     return kept.select(F.col("file_id").alias("source_file_id"), "sheet_kind", F.col("modified_time").alias("drive_modified_time"),
-                       line.alias("line"), *(["all_values"] if with_values else []))
+                       line.alias("line"), *values)
 
 
 def _cell_digest(name: Column, value: Column) -> Column:

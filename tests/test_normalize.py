@@ -182,3 +182,17 @@ def test_rows_are_searched_for_escapes_once_not_for_every_cell(spark):
     plan = staged.select("raw_payload")._jdf.queryExecution().optimizedPlan().toString()
     # What stands above the join with the tabs may run in the loop over a row's cells.
     assert "array_join(cells" in plan and "array_join(cells" not in plan[: plan.index("Join")]
+
+
+def test_rows_of_a_tab_meet_before_copies_are_dropped(spark):
+    g = grid(spark, [[s("A")]] + [[s(str(i))] for i in range(50)])
+    adaptive = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        rows = N.distinct_rows(g.unionByName(g))
+        # One task holds the tab, so the joins with its header and lineage don't shuffle the cells again.
+        assert rows.count() == 51
+        assert rows.filter("cells is not null").select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        spark.conf.set(adaptive, before)
