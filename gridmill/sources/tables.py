@@ -16,14 +16,17 @@ def write_main_partitioned(main: DataFrame, path: str) -> DataFrame:
 
     Range partitioning on the partition columns followed by the clustering
     columns keeps each task to a few adjacent table partitions while
-    splitting a very large date across several tasks. A NULL creation date
+    splitting a very large date across several tasks. The time goes into making
+    many small files, so the number of tasks is fixed: by the size of the data
+    adaptive execution would leave most cores idle. A NULL creation date
     goes to the default (NULL) partition. Returns the written table, read
     back (partition columns included).
     """
+    tasks = int(main.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (
         main.select(*MAIN_COLUMNS)
         .withColumn("created_date", F.to_date("created_at"))
-        .repartitionByRange(*PARTITION_COLUMNS, *CLUSTER_COLUMNS)
+        .repartitionByRange(tasks, *PARTITION_COLUMNS, *CLUSTER_COLUMNS)
         .sortWithinPartitions(*PARTITION_COLUMNS, *CLUSTER_COLUMNS)
     )
     laid_out.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)

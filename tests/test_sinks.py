@@ -137,3 +137,14 @@ def test_partitioned_main_write_reads_back_exactly(spark, tmp_path):
     assert sorted(map(tuple, written.select(*MAIN_COLUMNS).collect())) == sorted(map(tuple, records.collect()))
     dates = {r.created_date for r in written.select("created_date").collect()}
     assert dates == {dt.date(2026, 6, 26), None}
+
+
+def test_many_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    one = {c: F.lit(None) for c in MAIN_COLUMNS} | {"source": F.lit("pta"), "sheet_kind": F.lit("order")}
+    days = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 86_400)
+    main = spark.range(40).select(*[(days if c == "created_at" else one[c]).cast("timestamp" if c.endswith("_at") else "string").alias(c)
+                                    for c in MAIN_COLUMNS])
+    written = write_main_partitioned(main, str(tmp_path / "main"))
+    assert written.count() == 40
+    # However little data there is, the files are shared out among the tasks.
+    assert written.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count() > 4
