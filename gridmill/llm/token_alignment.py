@@ -8,6 +8,10 @@ text leads to a common end near it, and both halves are treated alike until a
 stretch has no shared cut inside and is a group. All stretches of one depth are
 bisected together, in arrays.
 
+No token of either kind goes on past a space that follows a visible character, so
+both texts are always cut there. A batch of documents therefore aligns each of its
+distinct words once, and a document's groups are those of its words in order.
+
 The number of documents that link a pair of tokens is a corpus-wide count. Each
 batch of documents first counts its own pairs, so the shuffles carry a batch's
 distinct pairs and never its links. The counts then go back to the batches. A
@@ -21,6 +25,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -43,6 +49,10 @@ from gridmill.runtime import new_run_folder, write_and_reload
 SLICE_BYTES = 1 << 20
 # So much text shares a list of distinct pairs; a worker holds the links of one such batch.
 BATCH_BYTES = 8 << 20
+# Where a word ends and the next one starts with the space. Words keep other white space, and a space at the end of a text.
+NEXT_WORD = re.compile(r"(?<=\S) (?!\Z)")
+# So many distinct words are encoded as one text.
+LINE_WORDS = 64
 # A group with more links than this is counted by its distinct tokens.
 LARGE_GROUP = 1 << 12
 # A pair of tokens is one number: that of A above that of B.
@@ -84,6 +94,8 @@ class PieceTokens:
         self.coder = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = ((n, self.coder.id_to_piece(n)) for n in range(self.coder.get_piece_size()))
         self.tokens = [bytes([int(p[3:5], 16)]) if self.coder.is_byte(n) else p.replace("▁", " ").encode() for n, p in pieces]
+        # Some models have tokens of several words; their texts can't be cut into words.
+        self.within_words = not any(b" " in token.lstrip(b" ") for token in self.tokens)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.coder.encode(texts, num_threads=1)
@@ -170,20 +182,58 @@ class Aligner:
         self.written = [b"%d," % n for n in range(len(byte_tokens.tokens))] + [b"%d|" % n for n in range(len(byte_tokens.tokens))]
         self.written += [b"%d," % n for n in range(len(piece_tokens.tokens))] + [b"%d;" % n for n in range(len(piece_tokens.tokens))]
 
-    def align(self, texts: list[str]) -> tuple[dict[str, np.ndarray | list], np.ndarray, np.ndarray]:
-        """Counts and group text hash of each text, and the keys and times of :func:`linked_pairs`."""
-        a, b = (c.encode(texts) for c in self.coders)
-        for i, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if not text or any(b"".join(map(c.tokens.__getitem__, ids)) != whole for c, ids in zip(self.coders, (a[i], b[i]))):
-                a[i] = b[i] = []
-        count_a, count_b = (np.array([len(ids) for ids in x], np.int64) for x in (a, b))
-        flat = lambda lists, n: np.fromiter(chain.from_iterable(lists), np.int64, n)
-        ids_a, ids_b = flat(a, count_a.sum()), flat(b, count_b.sum())
+    def align(self, texts: list[str]) -> tuple[dict[str, np.ndarray | list], pa.Table, pa.Table]:
+        """Counts and group text hash of each text, the pairs that each text links, and the distinct pairs of all.
+
+        The second holds ``text``, ``pair_at`` (in the third) and ``times``, in order of the texts; the third ``pairs``
+        and ``docs``, the number of texts that link each.
+        """
+        numbers = defaultdict()
+        numbers.default_factory = numbers.__len__
+        split = NEXT_WORD.split if self.coders[1].within_words else lambda text: [text]
+        of_text = [np.fromiter(map(numbers.__getitem__, split(text) if text else ()), np.int64) for text in texts]
+        # Words that end in a space, as some texts do, come last: they are the ones that can't be encoded together.
+        order = np.argsort(np.fromiter((word[-1] == " " for word in numbers), bool, len(numbers)), kind="stable")
+        place, distinct = np.argsort(order), list(numbers)
+        of_text = [place[found] for found in of_text]
+        words, written, word, pair, times = self._words([distinct[i] for i in order.tolist()])
+        of_text = [found if words["n_a"][found].all() else found[:0] for found in of_text]
+        ends = np.cumsum([len(found) for found in of_text])
+        starts, flat = np.concatenate([[0], ends[:-1]]), np.concatenate(of_text)
+        results = {}
+        for name, count in words.items():
+            running = np.concatenate([[0], np.cumsum(count[flat])])
+            results[name] = running[ends] - running[starts]
+        results["groups_sha256"] = [hashlib.sha256(b"".join(map(written.__getitem__, found.tolist()))[:-1]).hexdigest() if len(found) else ""
+                                    for found in of_text]
+
+        pairs, pair = np.unique(pair, return_inverse=True)
+        n_pairs = np.bincount(word, minlength=len(numbers))
+        first_pair = np.cumsum(n_pairs) - n_pairs
+        links = [text_pairs(of_text[a:b], n_pairs, first_pair, pair, times) for a, b in slices(texts)]
+        text, at, often = (np.concatenate(x) for x in zip(*((t + a, p, n) for (a, _), (t, p, n) in zip(slices(texts), links))))
+        return (results, pa.table({"text": text, "pair_at": pa.array(at, pa.int32()), "times": often}),
+                pa.table({"pairs": pairs, "docs": np.bincount(at, minlength=len(pairs))}))
+
+    def _words(self, words: list[str]) -> tuple[dict[str, np.ndarray], list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """Counts and written groups of each word; each word's distinct pairs, as word, pair and times in order of the words.
+
+        A word that a tokenizer doesn't keep byte for byte has no tokens.
+        """
+        parts = [(first, *self._slice(words[first:last])) for first, last in slices(words)]
+        none = np.zeros(0, np.int64)
+        joined = lambda arrays: np.concatenate([none, *arrays])
+        return ({name: joined(counts[name] for _, counts, *_ in parts) for name in ("n_a", "n_b", "n_groups", "n_links")},
+                [text for _, _, written, *_ in parts for text in written], joined((keys >> PAIR_BITS) + first for first, *_, keys, _ in parts),
+                joined(keys & ((1 << PAIR_BITS) - 1) for *_, keys, _ in parts), joined(times for *_, times in parts))
+
+    def _slice(self, texts: list[str]) -> tuple[dict[str, np.ndarray], list[bytes], np.ndarray, np.ndarray]:
+        """Counts and written groups of each text, and the keys and times of :func:`linked_pairs`."""
+        (ids_a, count_a), (ids_b, count_b) = self._together(texts) or self._each(texts)
         counts = {"n_a": count_a, "n_b": count_b}
         if not len(ids_a):
             zeros = np.zeros(len(texts), np.int64)
-            return counts | {"n_groups": zeros, "n_links": zeros, "groups_sha256": [""] * len(texts)}, zeros[:0], zeros[:0]
+            return counts | {"n_groups": zeros, "n_links": zeros}, [b""] * len(texts), zeros[:0], zeros[:0]
         ends_a, ends_b = np.cumsum(self.lengths[0][ids_a]), np.cumsum(self.lengths[1][ids_b])
         last_a, last_b = (np.cumsum(count)[count > 0] - 1 for count in (count_a, count_b))
         cuts = ends_a[shared_cuts(ends_a, ends_b, last_a, last_b)]
@@ -194,20 +244,66 @@ class Aligner:
         links = np.zeros(len(texts), np.int64)
         np.add.at(links, doc, n_a * n_b)
         counts["n_links"] = links
-        counts["groups_sha256"] = self._hashes(ids_a, ids_b, group_a, group_b, n_a, n_b, count_a + count_b)
-        return counts, *linked_pairs(ids_a, ids_b, n_a, n_b, doc)
+        return counts, self._written(ids_a, ids_b, group_a, group_b, n_a, n_b, count_a + count_b), *linked_pairs(ids_a, ids_b, n_a, n_b, doc)
+
+    def _together(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]] | None:
+        """Both kinds of tokens of all words and their number in each word, from lines of many words.
+
+        None if such lines can't be cut into the words again, or aren't kept byte for byte.
+        """
+        if not self.coders[1].within_words or words[-1][-1] == " ":
+            return None
+        lines = [" ".join(words[i : i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
+        whole = b" " + " ".join(lines).encode()
+        ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1)
+        found = []
+        for coder, lengths in zip(self.coders, self.lengths):
+            ids = list(chain.from_iterable(coder.encode(lines)))
+            if b"".join(map(coder.tokens.__getitem__, ids)) != whole:
+                return None
+            ids = np.array(ids, np.int64)
+            upto = np.searchsorted(np.cumsum(lengths[ids]), ends) + 1
+            found.append((ids, np.diff(upto, prepend=0)))
+        return found
+
+    def _each(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Both kinds of tokens of all texts and their number in each text; none for a text that isn't kept byte for byte."""
+        both = [c.encode(texts) for c in self.coders]
+        for i, text in enumerate(texts):
+            whole = b" " + text.encode()
+            if any(b"".join(map(c.tokens.__getitem__, ids[i])) != whole for c, ids in zip(self.coders, both)):
+                both[0][i] = both[1][i] = []
+        counts = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in both]
+        return [(np.fromiter(chain.from_iterable(ids), np.int64, n.sum()), n) for ids, n in zip(both, counts)]
 
-    def _hashes(self, ids_a, ids_b, group_a, group_b, n_a, n_b, count) -> list[str]:
-        """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
+    def _written(self, ids_a, ids_b, group_a, group_b, n_a, n_b, count) -> list[bytes]:
+        """Each text's groups, written as ``a1,a2|b1;a3|b2,b3;``."""
         size_a, size_b = len(self.coders[0].tokens), len(self.coders[1].tokens)
         upto_a, upto_b = np.cumsum(n_a), np.cumsum(n_b)
         order = np.empty(len(ids_a) + len(ids_b), np.int64)
         at_a, at_b = np.arange(len(ids_a)), np.arange(len(ids_b))
         order[at_a + (upto_b - n_b)[group_a]] = ids_a + size_a * (at_a == upto_a[group_a] - 1)
         order[at_b + upto_a[group_b]] = ids_b + 2 * size_a + size_b * (at_b == upto_b[group_b] - 1)
-        ends = np.cumsum(count)
-        return [hashlib.sha256(b"".join(map(self.written.__getitem__, order[e - n : e].tolist()))[:-1]).hexdigest() if n else ""
-                for e, n in zip(ends.tolist(), count.tolist())]
+        parts, ends = list(map(self.written.__getitem__, order.tolist())), np.cumsum(count)
+        return [b"".join(parts[a:b]) for a, b in zip((ends - count).tolist(), ends.tolist())]
+
+
+def text_pairs(of_text: list[np.ndarray], n_pairs: np.ndarray, first_pair: np.ndarray, pair: np.ndarray,
+               times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, pair and times of every distinct pair of each text, ascending, from the numbers of its words.
+
+    A word's ``n_pairs`` pairs stand in ``pair`` and ``times`` from ``first_pair`` on.
+    """
+    text = np.repeat(np.arange(len(of_text)), [len(found) for found in of_text])
+    used, often = np.unique((text << 32) | np.concatenate(of_text), return_counts=True)
+    text, word = used >> 32, used & 0xFFFFFFFF
+    n = n_pairs[word]
+    at = np.arange(n.sum()) + np.repeat(first_pair[word] - (np.cumsum(n) - n), n)
+    keys = np.repeat(text << 32, n) | pair[at]
+    order = np.argsort(keys)
+    keys, total = keys[order], (times[at] * np.repeat(often, n))[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts] >> 32, keys[starts] & 0xFFFFFFFF, np.add.reduceat(total, starts) if len(starts) else total
 
 
 @lru_cache(1)
@@ -241,24 +337,15 @@ def aligned_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str) -
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(a, b - a) for batch in batches for a, b in slices(batch.column(1).to_pylist(), BATCH_BYTES))
         for number, batch in enumerate(parts):
-            aligner, texts = _shared_aligner(*names), [t or "" for t in batch.column(1).to_pylist()]
-            results, keys, times = [], [], []
-            for first, last in slices(texts):
-                counts, found, often = aligner.align(texts[first:last])
-                results.append(counts)
-                keys.append(found + (first << PAIR_BITS))
-                times.append(often)
-            found = np.concatenate(keys)
-            pairs, at, with_pair = np.unique(found & ((1 << PAIR_BITS) - 1), return_inverse=True, return_counts=True)
-            joined = lambda name: pa.array([x for counts in results for x in counts[name]])
-            ends = np.cumsum(np.bincount(found >> PAIR_BITS, minlength=len(texts)))
-            by_document = lambda values: pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
-            in_first = lambda values: pa.ListArray.from_arrays(pa.array([0] + [len(values)] * len(texts), pa.int32()), values)
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            results, links, pairs = _shared_aligner(*names).align(texts)
+            ends = np.cumsum(np.bincount(links["text"], minlength=len(texts)))
+            listed = lambda offsets, values: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.combine_chunks())
             row = {
                 "batch": pa.array(np.full(len(texts), (TaskContext.get().partitionId() << 32) + number)), "doc_id": batch.column(0),
-                **{n: joined(n) for n in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")},
-                "pair_at": by_document(pa.array(at, pa.int32())), "times": by_document(pa.array(np.concatenate(times), pa.int64())),
-                "pairs": in_first(pa.array(pairs)), "docs": in_first(pa.array(with_pair)),
+                **{n: pa.array(results[n]) for n in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")},
+                **{n: listed(np.concatenate([[0], ends]), links[n]) for n in ("pair_at", "times")},
+                **{n: listed([0] + [len(pairs)] * len(texts), pairs[n]) for n in ("pairs", "docs")},
             }
             yield pa.RecordBatch.from_pydict(row)
 

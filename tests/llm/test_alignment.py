@@ -11,7 +11,7 @@ import sentencepiece
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from gridmill.llm.token_alignment import align_tokens, aligned_documents, linked_pairs, shared_cuts
+from gridmill.llm.token_alignment import Aligner, ByteTokens, PieceTokens, align_tokens, aligned_documents, linked_pairs, shared_cuts
 from tests.llm.rows import ODD, corpus
 
 
@@ -64,6 +64,26 @@ def test_alignment_equals_the_plain_version(spark, vocabularies):
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
+def test_each_distinct_word_is_encoded_once(vocabularies):
+    aligner, encoded = Aligner(ByteTokens(vocabularies[0]), PieceTokens(vocabularies[1])), [[], []]
+    for coder, seen in zip(aligner.coders, encoded):
+        coder.encode = lambda texts, seen=seen, encode=coder.encode: seen.extend(texts) or encode(texts)
+    results, *_ = aligner.align([f"the same words again and again in text {i}" for i in range(100)])
+    assert len(results["n_a"]) == 100 and min(results["n_a"]) >= 9
+    assert [sorted(" ".join(seen).split()) for seen in encoded] == [sorted({*"the same words again and in text".split(), *map(str, range(100))})] * 2
+
+
+def test_words_align_as_in_their_whole_text(vocabularies):
+    # Made-up texts with every kind of white space and some marks at the borders of words.
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "a", "the", "'s", "12", "!", "\u0301", "é", "日本", "<s>", "▁"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(parts[: 17 + i % 2], random.integers(0, 12))) for i in range(2000)]
+    byte_tokens, pieces = Tokenizer.from_file(vocabularies[0]), sentencepiece.SentencePieceProcessor(model_file=vocabularies[1])
+    written = [";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in plain_groups(t, byte_tokens, pieces)) for t in texts]
+    results, *_ = Aligner(ByteTokens(vocabularies[0]), PieceTokens(vocabularies[1])).align(texts)
+    assert results["groups_sha256"] == [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in written]
+
+
 def test_stored_rows_hold_one_document_each(spark, vocabularies):
     texts = [(i, f"text number {i}") for i in range(50)]
     rows = aligned_documents(corpus(spark, texts).coalesce(1), *vocabularies).collect()
