@@ -175,13 +175,18 @@ def leftovers(main: DataFrame, loaded: DataFrame, staged: DataFrame) -> DataFram
     ``loaded`` are the units that loaded, those without rows included, and
     ``staged`` their rows. Such a unit's main row is a leftover if no staged row
     has its hash, or if another main row with that hash was ingested earlier.
+
+    Whole rows are shuffled once, by unit, together with the staged hashes. The result
+    is still gathered by unit, so it can be written by month without another shuffle.
     """
     unit = ("source_file_id", "sheet_kind")
-    same = Window.partitionBy(*unit, "row_hash").orderBy("ingested_at", *[c for c in MAIN_COLUMNS if c != "ingested_at"])
-    held = staged.select(*unit, "row_hash").distinct().withColumn("held", F.lit(True))
-    marked = (main.withColumn("copy", F.row_number().over(same)).join(held, [*unit, "row_hash"], "left")
+    hashes = staged.select(*unit, "row_hash", F.lit(True).alias("staged"))
+    rows = main.withColumn("staged", F.lit(False)).unionByName(hashes, allowMissingColumns=True).repartition(*unit)
+    same = Window.partitionBy(*unit, "row_hash")
+    in_order = same.orderBy("staged", "ingested_at", *[c for c in MAIN_COLUMNS if c != "ingested_at"])
+    marked = (rows.select("*", F.row_number().over(in_order).alias("copy"), F.max("staged").over(same).alias("held")).filter(~F.col("staged"))
               .join(loaded.select(*unit).distinct().withColumn("loaded", F.lit(True)), list(unit), "left"))
-    leftover = F.col("loaded").isNotNull() & (F.col("held").isNull() | (F.col("copy") > 1))
+    leftover = F.col("loaded").isNotNull() & (~F.col("held") | (F.col("copy") > 1))
     return marked.select(*MAIN_COLUMNS, leftover.alias("leftover"))
 
 

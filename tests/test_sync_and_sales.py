@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from gridmill.feed import RunOptions, open_feed
 from gridmill.operators.audit import month_coverage, monthly_sales
-from gridmill.operators.merge import change_feed
+from gridmill.operators.merge import change_feed, leftovers
 from gridmill.plans.ingest import ingest
 from gridmill.plans.queries import _resolved
 from tests.feedkit import SCHEMAS, FeedBuilder
@@ -51,6 +53,23 @@ def test_full_load_removes_what_workbooks_no_longer_hold(spark, tmp_path):
     assert sorted(map(tuple, sync("again", 6, synced).main.collect()), key=repr) == sorted(map(tuple, synced.collect()), key=repr)
 
 
+def test_marked_rows_of_a_tab_stay_in_one_task(spark):
+    # Rows gathered by tab can be written by month without another shuffle.
+    line = lambda file, i: (None, "pta", "order", file, NAME, "202606", i, _t(1), f"h{i}", _t(1), None, str(i), "1", None, None, None, None, None)
+    main = spark.createDataFrame([line(file, i) for file in ("f1", "f2", "f3") for i in range(40)] + [line("f1", 0)], SCHEMAS["main_rows"])
+    staged = main.filter("source_row_number < 30")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        marked = leftovers(main, staged.filter("source_file_id != 'f3'"), staged).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len({(r.source_file_id, r.task) for r in marked}) == 3
+    assert sorted((r.source_file_id, r.source_row_number) for r in marked if r.leftover) == [
+        ("f1", 0), *[("f1", i) for i in range(30, 40)], *[("f2", i) for i in range(30, 40)]]
+
+
 def test_changes_tell_edits_from_saves(spark, tmp_path):
     fb = FeedBuilder()
     fb.version("f1", NAME, _t(2), {"注文": [HEADER, _line("A"), _line("B")]})
